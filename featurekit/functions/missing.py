@@ -9,12 +9,13 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 def present(df: DataFrame, name: str) -> Column:
     """The column's value, or NULL where it is missing. Spaces and the text "NaN" are values."""
-    column, data_type = F.col(name), df.schema[name].dataType
+    # Written as SQL because it is built for every column: one call to the JVM, not several dozen.
+    column, data_type = f"`{name}`", df.schema[name].dataType
     if isinstance(data_type, StringType):
-        return F.when(column != "", column)
+        return F.expr(f"if({column} = '', NULL, {column})")
     if isinstance(data_type, (DoubleType, FloatType)):
-        return F.nanvl(column, F.lit(None))
-    return column
+        return F.expr(f"nanvl({column}, NULL)")
+    return F.expr(column)
 
 
 def is_missing(df: DataFrame, name: str) -> Column:

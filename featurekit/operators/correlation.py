@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekit.functions.missing import present
-from featurekit.operators.reshape import stack_column_pairs
+from featurekit.operators.reshape import stack_by_position, stack_column_pairs
 from featurekit.sources.literals import literal_table
 
 
@@ -36,9 +36,7 @@ def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> Dat
     """Per ``column_name``: ``pairs``, its ``correlation`` with a 0/1 label, and its mean by label."""
     value, outcome = F.col("value"), F.col(label)
     moments = (
-        df.where(outcome.isNotNull())
-        .select(label, F.posexplode(F.array(*_as_doubles(df, columns))).alias("at", "value"))
-        .where(value.isNotNull())
+        stack_by_position(df.where(outcome.isNotNull()), _as_doubles(df, columns), [label])
         .groupBy("at")
         .agg(
             F.count("*").alias("pairs"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,15 +16,15 @@ from featurekit.operators.sketches import heavy_keys
 _SMALLEST_HOT_SHARE = 0.002
 
 
-def join_features(parent: DataFrame, features: Iterable[DataFrame], key: str) -> DataFrame:
-    """Left-join tables of one row per key onto the parent, which keeps exactly its rows.
+def join_features(
+    parent: DataFrame, features: Iterable[DataFrame], key: str, how: str = "left"
+) -> DataFrame:
+    """Join tables of one row per key onto the parent; with ``left`` it keeps exactly its rows.
 
     Rollups grow with the parent, so none is broadcast. They leave their aggregation partitioned
     by ``key``, and the whole chain of joins then shuffles only the parent, once.
     """
-    for table in features:
-        parent = parent.join(table, key, "left")
-    return parent
+    return reduce(lambda joined, table: joined.join(table, key, how), features, parent)
 
 
 def find_hot_keys(df: DataFrame, key: str) -> list[Any]:

@@ -38,6 +38,19 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return _stack(df, columns, keep, "double").where(value.isNotNull() & ~F.isnan(value))
 
 
+def stack_by_position(df: DataFrame, values: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
+    """One (``at``, ``value``) row per non-NULL one of ``values``, which stay as an array too.
+
+    The generated code does not grow with the number of columns, so this suits very wide tables.
+    """
+    # A plain explode would get a filter on the array's size, which computes every value twice.
+    return (
+        df.select(*keep, F.array(*values).alias("values"))
+        .select("*", F.posexplode_outer("values").alias("at", "value"))
+        .where(F.isnotnull("value"))
+    )
+
+
 def stack_column_pairs(
     df: DataFrame, values: Sequence[Column], keep: Sequence[str] = (), with_self: bool = False
 ) -> DataFrame:
@@ -46,15 +59,14 @@ def stack_column_pairs(
     Gives their positions ``a`` < ``b`` (or equal, ``with_self``), ``value_a`` and ``value_b``.
     Rows are never paired with each other, so the work is linear in the number of rows.
     """
-    start = F.col("a") + (0 if with_self else 1)
+    start = F.col("at") + (0 if with_self else 1)
     partners = F.slice("values", start + 1, len(values))
     return (
-        df.select(*keep, F.array(*values).alias("values"))
-        .select("*", F.posexplode("values").alias("a", "value_a"))
-        .where(F.col("value_a").isNotNull())
-        .select(*keep, "a", "value_a", F.posexplode(partners).alias("offset", "value_b"))
-        .where(F.col("value_b").isNotNull())
-        .select(*keep, "a", (start + F.col("offset")).alias("b"), "value_a", "value_b")
+        stack_by_position(df, values, keep)
+        .select(*keep, "at", "value", F.posexplode(partners).alias("offset", "partner"))
+        .where(F.isnotnull("partner"))
+        .select(*keep, "at", start + F.col("offset"), "value", "partner")
+        .toDF(*keep, "a", "b", "value_a", "value_b")
     )
 
 

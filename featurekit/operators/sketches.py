@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +20,7 @@ _QUANTILE_SKETCH_SIZE = 16_384
 # 2**14 registers give a relative standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
-
-class _Sketch(NamedTuple):
-    build: Callable[[Column], Column]
-    merge: Callable[[Column], Column]
+_Aggregate = Callable[[Column], Column]
 
 
 def estimate_quantiles(
@@ -52,7 +48,7 @@ def estimate_quantiles(
     quantiles = F.zip_with(
         wanted, estimates, lambda at, value: F.when(at < 1, value).otherwise(F.col("sketch.max"))
     )
-    return _sketch_columns(df, values, _Sketch(build, merge)).select(
+    return _sketch_columns(df, values, build, merge).select(
         "column_name", "present_count", quantiles.alias("quantiles")
     )
 
@@ -61,11 +57,11 @@ def estimate_distinct(df: DataFrame) -> DataFrame:
     """Per ``column_name``: the exact ``present_count`` and a ``distinct_estimate`` within 5%."""
     values = {name: present(df, name) for name in df.columns}
     hashes = {name: F.when(F.isnotnull(value), F.xxhash64(value)) for name, value in values.items()}
-    sketch = _Sketch(lambda value: F.hll_sketch_agg(value, _DISTINCT_SKETCH_BITS), F.hll_union_agg)
-    estimate = F.least(F.hll_sketch_estimate("sketch"), F.col("present_count"))
-    return _sketch_columns(df, hashes, sketch).select(
-        "column_name", "present_count", estimate.alias("distinct_estimate")
+    sketches = _sketch_columns(
+        df, hashes, lambda value: F.hll_sketch_agg(value, _DISTINCT_SKETCH_BITS), F.hll_union_agg
     )
+    estimate = F.least(F.hll_sketch_estimate("sketch"), F.col("present_count"))
+    return sketches.select("column_name", "present_count", estimate.alias("distinct_estimate"))
 
 
 def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
@@ -75,35 +71,46 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     is reported and none below half of it, which makes at most 2 / ``share`` rows. Rows without a
     key are not counted.
     """
-    tracked = F.lit(math.ceil(32 / share))
-    sketch = _Sketch(
+    tracked, reported = F.lit(math.ceil(32 / share)), F.lit(math.ceil(2 / share))
+    partial = _partial_sketches(
+        df.where(F.isnotnull(key)),
+        {"key": F.col(key)},
         lambda value: F.call_function("approx_top_k_accumulate", value, tracked),
-        lambda state: F.call_function("approx_top_k_combine", state, tracked),
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    merged = F.call_function("approx_top_k_combine", F.col("key_sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, reported)
+    # Grouped by a constant because Spark fails to combine no sketches, as an empty task would.
     return (
-        _sketch_columns(df.where(F.col(key).isNotNull()), {key: F.col(key)}, sketch)
-        .select("present_count", F.inline(F.when(F.col("present_count") > 0, top)))
-        .where(F.col("count") > 0.75 * share * F.col("present_count"))
-        .select("item", "count", "present_count")
-        .toDF(key, "rows_estimate", "table_rows")
+        partial.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("key_count").alias("table_rows"))
+        .select(F.inline("top").alias(key, "rows_estimate"), "table_rows")
+        .where(F.col("rows_estimate") > 0.75 * share * F.col("table_rows"))
     )
 
 
-def _sketch_columns(df: DataFrame, values: Mapping[str, Column], sketch: _Sketch) -> DataFrame:
+def _sketch_columns(
+    df: DataFrame, values: Mapping[str, Column], build: _Aggregate, merge: _Aggregate
+) -> DataFrame:
     """Per ``column_name``: the ``present_count`` and the merged ``sketch`` of its values."""
-    parts = df.select(
-        F.floor(F.spark_partition_id() / _MERGE_FAN_IN), *values.values()
-    ).toDF("_merge_group", *values)
-    partial = parts.groupBy("_merge_group").agg(
-        *(F.count(name).alias(f"{name}_count") for name in values),
-        *(sketch.build(F.col(name)).alias(f"{name}_sketch") for name in values),
-    )
     return aggregate_per_column(
-        partial,
+        _partial_sketches(df, values, build),
         list(values),
         lambda name: {
             "present_count": F.zeroifnull(F.sum(f"{name}_count")),
-            "sketch": sketch.merge(F.col(f"{name}_sketch")),
+            "sketch": merge(F.col(f"{name}_sketch")),
         },
     )
+
+
+def _partial_sketches(df: DataFrame, values: Mapping[str, Column], build: _Aggregate) -> DataFrame:
+    """Per group of input splits: ``<name>_count`` and ``<name>_sketch`` for each of the values."""
+    group = F.floor(F.spark_partition_id() / _MERGE_FAN_IN)
+    return (
+        df.select(group, *values.values())
+        .toDF("_merge_group", *values)
+        .groupBy("_merge_group")
+        .agg(
+            *(F.count(name).alias(f"{name}_count") for name in values),
+            *(build(F.col(name)).alias(f"{name}_sketch") for name in values),
+        )
+    )

@@ -23,10 +23,12 @@ from featurekit.plans.features import build_feature_table
 from featurekit.plans.tables import APPLICANT_ID, LABEL, TARGET, UNLABELLED
 from featurekit.sources.csv import read_typed_csv, write_sorted_csv
 from featurekit.sources.files import is_finished, write_json
-from featurekit.sources.scratch import materialize, new_folder
+from featurekit.sources.scratch import checkpoint, new_folder
 
 # The tree depths and numbers of bins that tuning chooses from.
-TUNING_GRID = settings_grid(depths=(4, 5, 6, 7), bins=(16, 32, 48))
+TREE_DEPTHS = (4, 5, 6, 7)
+BIN_COUNTS = (16, 32, 48)
+TUNING_GRID = settings_grid(TREE_DEPTHS, BIN_COUNTS)
 
 PREVIEW_ROWS = 20
 REASONS_PER_APPLICANT = 4
@@ -34,7 +36,7 @@ REASONS_PER_APPLICANT = 4
 
 def stored_feature_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The wide table's labelled rows and its rows to be scored, computed once for many passes."""
-    return split_on_label(materialize(build_feature_table(spark, data_dir)), LABEL, UNLABELLED)
+    return split_on_label(checkpoint(build_feature_table(spark, data_dir)), LABEL, UNLABELLED)
 
 
 def tune_model(train: DataFrame, folder: str, grid: Sequence[Boosting] = TUNING_GRID) -> None:
@@ -83,7 +85,7 @@ def train_and_score(
 ) -> DataFrame:
     """Tune on the encoded train split, and score the test split with the model as saved."""
     folder = output_dir or new_folder(spark, "scoring")
-    write_encoded_splits(materialize(build_feature_table(spark, data_dir)), f"{folder}/encoded")
+    write_encoded_splits(checkpoint(build_feature_table(spark, data_dir)), f"{folder}/encoded")
     train, test = read_encoded_splits(spark, f"{folder}/encoded")
     tune_model(train, f"{folder}/model", grid)
     model = ScoringModel.load(spark, f"{folder}/model")

@@ -15,6 +15,7 @@ from featurekit.operators.rows import split_on_label, union_all
 from featurekit.plans.cleaning import with_label
 from featurekit.plans.features import build_feature_table
 from featurekit.plans.ratios import blank_employment_placeholder
+from featurekit.plans.scoring import BIN_COUNTS
 from featurekit.plans.tables import (
     APPLICATIONS,
     LABEL,
@@ -27,9 +28,6 @@ from featurekit.plans.tables import (
     load_tables,
 )
 
-# The numbers of bins that model tuning chooses from.
-BIN_COUNTS = (16, 32, 48)
-
 
 def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate of every value of every text column, and its lift over the overall rate."""

@@ -1,4 +1,4 @@
-"""CSV files with a header, in a dialect that brings any one-line text back unchanged."""
+"""CSV files with a header, in a dialect that keeps any text without line breaks or NULs."""
 
 from __future__ import annotations
 

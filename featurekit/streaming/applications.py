@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featurekit.models.boosting import Boosting, ScoringModel
 from featurekit.operators.impute import FillValues
+from featurekit.operators.joins import join_features
 from featurekit.plans.cleaning import reshape_table
 from featurekit.plans.features import history_features, load_cleaned
 from featurekit.plans.history import rollup_pos_cash
@@ -28,7 +29,7 @@ from featurekit.plans.tables import (
 )
 from featurekit.sources.files import is_finished
 from featurekit.sources.parquet import write_parquet
-from featurekit.sources.scratch import materialize
+from featurekit.sources.scratch import checkpoint
 from featurekit.streaming.runner import append_batches, read_appended, start
 
 _FILL_VALUES, _ROLLUPS, _MODEL, _OUTPUT = "fill_values.json", "rollups.parquet", "model", "output"
@@ -49,16 +50,15 @@ def store_scoring(
     """Store fill values, all history rollups and a fitted model, unless they are there already."""
     if is_finished(spark, f"{folder}/{_MODEL}"):
         return
-    rollups, *others = history_features(load_cleaned(spark, data_dir, HISTORY))
-    for other in others:
-        rollups = rollups.join(other, APPLICANT_ID, "full")
+    first, *others = history_features(load_cleaned(spark, data_dir, HISTORY))
+    rollups = join_features(first, others, APPLICANT_ID, how="full")
     rollups = write_parquet(rollups, f"{folder}/{_ROLLUPS}", overwrite=True)
 
     train = reshape_table(TRAIN, load_table(spark, data_dir, TRAIN))
     fill_values = FillValues.fit(train, ids_and_label(train))
     fill_values.save(spark, f"{folder}/{_FILL_VALUES}")
     labelled = _enrich(train.where(F.isnotnull(LABEL)), fill_values, rollups)
-    model = ScoringModel.fit(materialize(labelled), APPLICANT_ID, boosting)
+    model = ScoringModel.fit(checkpoint(labelled), APPLICANT_ID, boosting)
     model.save(spark, f"{folder}/{_MODEL}")
 
 
