@@ -1,0 +1 @@
+"""Tests of featurekit. TEST_DATA_DIR names the folder that holds the sample tables."""

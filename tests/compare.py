@@ -54,6 +54,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
         assert not differences, f"row {got_row[:3]}: (got, expected) by column {differences}"
 
 
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last written, to show that a rerun left it alone."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _same(got: Any, wanted: Any) -> bool:
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(map(_same, got, wanted))
