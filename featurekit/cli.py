@@ -32,7 +32,7 @@ from featurekit.plans.card_rollup import StoredCardRollup
 from featurekit.plans.pipeline import STAGE_OUTPUTS, run_pipeline
 from featurekit.sources.parquet import write_parquet
 from featurekit.streaming import applications, intake, rollups
-from featurekit.streaming.runner import read_inbox, wait_for
+from featurekit.streaming.runner import RunOptions, read_inbox, wait_for
 
 _JOB_MODULES = (
     profiles,
@@ -118,7 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("state_dir", help="folder for the stream's checkpoint and output")
     stream.add_argument("--data-dir", help="the static tables, for the streams that use some")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    stream.add_argument("--state-partitions", type=int, help="default: the shuffle partitions")
     return parser
 
 
@@ -166,19 +167,20 @@ def _run_stream(options: argparse.Namespace) -> None:
     spark = _session()
     types = tables.COLUMN_TYPES[_STREAM_INPUTS[name]]
     rows = read_inbox(spark, options.inbox, types, options.files_per_batch)
+    running = RunOptions(options.interval, options.state_partitions)
     if name == "intake":
-        queries = intake.start_intake(rows, folder, options.interval)
+        queries = intake.start_intake(rows, folder, running)
     elif name == "card-profile":
-        queries = rollups.start_card_profile(rows, folder, options.interval)
+        queries = rollups.start_card_profile(rows, folder, running)
     elif name == "payment-rollup":
-        queries = rollups.start_payment_rollup(rows, folder, options.interval)
+        queries = rollups.start_payment_rollup(rows, folder, running)
     elif name == "bureau-rollup":
         bureau = tables.load_table(spark, data_dir, tables.BUREAU)
-        queries = rollups.start_bureau_rollup(rows, bureau, folder, options.interval)
+        queries = rollups.start_bureau_rollup(rows, bureau, folder, running)
     elif name == "prepare":
         applications.store_preparation(spark, data_dir, folder)
-        queries = applications.start_preparation(rows, folder, options.interval)
+        queries = applications.start_preparation(rows, folder, running)
     else:
         applications.store_scoring(spark, data_dir, folder)
-        queries = applications.start_scoring(rows, folder, options.interval)
+        queries = applications.start_scoring(rows, folder, running)
     wait_for(queries)

@@ -15,6 +15,7 @@ from featurekit.functions.summaries import (
     statistic,
     summarise,
 )
+from featurekit.operators.joins import join_stored
 from featurekit.operators.rollup import output_name
 
 _SUMMARY_SUFFIX = "_summary"
@@ -37,7 +38,7 @@ def merge_into_stored(delivered: DataFrame, stored: DataFrame, key: str) -> Data
     new = delivered.select(key, F.struct("row_count", *summaries).alias("_new"))
     merged = {name: merge_summaries(F.col(name), F.col(f"_new.{name}")) for name in summaries}
     merged["row_count"] = F.zeroifnull("row_count") + F.col("_new.row_count")
-    return new.join(stored, key, "left").withColumns(merged).select(*stored.columns)
+    return join_stored(new, stored, key).withColumns(merged).select(*stored.columns)
 
 
 def expand_summaries(stored: DataFrame, functions: Sequence[str], prefix: str = "") -> DataFrame:

@@ -27,6 +27,16 @@ def join_features(
     return reduce(lambda joined, table: joined.join(table, key, how), features, parent)
 
 
+def join_stored(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored table onto a batch of arrivals; both have one row per key.
+
+    A left join cannot broadcast its left side, so it would shuffle the whole stored table for
+    every batch. A semi-join goes first, which Spark broadcasts while the batch's keys are under
+    its size threshold. Beyond that, both joins share one shuffle of the stored table.
+    """
+    return arrivals.join(stored.join(arrivals.select(key), key, "left_semi"), key, "left")
+
+
 def find_hot_keys(df: DataFrame, key: str) -> list[Any]:
     """The keys that would fill a shuffle partition on their own, from one scan of that column."""
     share = max(1 / _shuffle_partitions(df), _SMALLEST_HOT_SHARE)

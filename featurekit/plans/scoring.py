@@ -22,7 +22,7 @@ from featurekit.plans.encoding import read_encoded_splits, write_encoded_splits
 from featurekit.plans.features import build_feature_table
 from featurekit.plans.tables import APPLICANT_ID, LABEL, TARGET, UNLABELLED
 from featurekit.sources.csv import read_typed_csv, write_sorted_csv
-from featurekit.sources.files import is_finished, write_json
+from featurekit.sources.files import is_finished, list_names, write_json
 from featurekit.sources.scratch import checkpoint, new_folder
 
 # The tree depths and numbers of bins that tuning chooses from.
@@ -87,9 +87,9 @@ def train_and_score(
     folder = output_dir or new_folder(spark, "scoring")
     write_encoded_splits(checkpoint(build_feature_table(spark, data_dir)), f"{folder}/encoded")
     train, test = read_encoded_splits(spark, f"{folder}/encoded")
-    tune_model(train, f"{folder}/model", grid)
-    model = ScoringModel.load(spark, f"{folder}/model")
-    write_score_file(score(model, test), f"{folder}/scores.csv")
+    model_dir = _next_model_folder(spark, folder)
+    tune_model(train, model_dir, grid)
+    write_score_file(score(ScoringModel.load(spark, model_dir), test), f"{folder}/scores.csv")
     return read_score_file(spark, f"{folder}/scores.csv")
 
 
@@ -116,8 +116,9 @@ def saved_model_rescore(
     folder = output_dir or new_folder(spark, "rescore")
     labelled, unlabelled = stored_feature_splits(spark, data_dir)
     fitted = ScoringModel.fit(labelled, APPLICANT_ID, boosting)
-    fitted.save(spark, f"{folder}/model")
-    rescored = score(ScoringModel.load(spark, f"{folder}/model"), unlabelled)
+    model_dir = _next_model_folder(spark, folder)
+    fitted.save(spark, model_dir)
+    rescored = score(ScoringModel.load(spark, model_dir), unlabelled)
     write_score_file(rescored, f"{folder}/scores.csv")
     return (
         fitted.predict(unlabelled)
@@ -150,3 +151,9 @@ def score_reason_codes(
             floor_at_zero(F.col(PREDICTION)).alias(TARGET),
         )
     )
+
+
+def _next_model_folder(spark: SparkSession, folder: str) -> str:
+    """A new ``models/<number>``: a rerun replaces the scores but keeps the models behind them."""
+    numbers = [int(name) for name in list_names(spark, f"{folder}/models") if name.isdigit()]
+    return f"{folder}/models/{max(numbers, default=0) + 1:04d}"

@@ -54,6 +54,10 @@ class KeyedTable:
             raise FileNotFoundError(f"No finished version of the table in {self.folder}")
         return self._overlay(*self._load(versions))
 
+    def read_last_written(self) -> DataFrame:
+        """What the last upsert wrote: its own rows, or the full table if it compacted."""
+        return self.spark.read.parquet(self._current()[-1].path)
+
     def upsert(self, rows: DataFrame, change_id: str) -> bool:
         """Replace or insert ``rows``, which hold each key at most once.
 
@@ -104,15 +108,16 @@ class KeyedTable:
         reader = self.spark.read.schema(full.schema)
         return [full, *(reader.parquet(version.path) for version in versions[1:])]
 
-    def _overlay(self, *layers: DataFrame) -> DataFrame:
-        """Each key's row from the last layer that has it. A key has at most one row per layer."""
-        if len(layers) == 1:
-            return layers[0]
-        numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_layer"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_layer", "_age")
-        )
+    def _overlay(self, full: DataFrame, *changes: DataFrame) -> DataFrame:
+        """Each key's newest row. While the changed keys are few, ``full`` is not shuffled."""
+        if not changes:
+            return full
+        numbered = (rows.withColumn("_number", F.lit(at)) for at, rows in enumerate(changes))
+        changed = reduce(DataFrame.unionByName, numbered)
+        # As fields of a struct, NULL keys match each other.
+        key = F.struct(*self.keys)
+        unchanged = full.join(changed.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+        if len(changes) > 1:
+            newest = F.max("_number").over(Window.partitionBy(*self.keys))
+            changed = changed.withColumn("_newest", newest).where("_number = _newest")
+        return unchanged.unionByName(changed.select(full.columns))

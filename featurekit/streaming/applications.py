@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featurekit.models.boosting import Boosting, ScoringModel
 from featurekit.operators.impute import FillValues
-from featurekit.operators.joins import join_features
+from featurekit.operators.joins import join_features, join_stored
 from featurekit.plans.cleaning import reshape_table
 from featurekit.plans.features import history_features, load_cleaned
 from featurekit.plans.history import rollup_pos_cash
@@ -30,7 +30,7 @@ from featurekit.plans.tables import (
 from featurekit.sources.files import is_finished
 from featurekit.sources.parquet import write_parquet
 from featurekit.sources.scratch import checkpoint
-from featurekit.streaming.runner import append_batches, read_appended, start
+from featurekit.streaming.runner import RunOptions, append_batches, read_appended, start
 
 _FILL_VALUES, _ROLLUPS, _MODEL, _OUTPUT = "fill_values.json", "rollups.parquet", "model", "output"
 
@@ -63,33 +63,33 @@ def store_scoring(
 
 
 def start_preparation(
-    applications: DataFrame, folder: str, interval: str | None = None
+    applications: DataFrame, folder: str, options: RunOptions = RunOptions()
 ) -> list[StreamingQuery]:
     """Append each application's ratios, from filled values, and its loan snapshot features."""
     fill_values, rollups = _load_enrichment(applications.sparkSession, folder)
     columns = [APPLICANT_ID, "days_employed", *RATIOS, *rollups.drop(APPLICANT_ID).columns]
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return _enrich(batch, fill_values, _rollups_for(batch, rollups)).select(columns)
+        return _enrich(batch, fill_values, rollups).select(columns)
 
     inputs = applications.select(APPLICANT_ID, *RATIO_INPUTS)
     write = append_batches(f"{folder}/{_OUTPUT}", prepare)
-    return [start(inputs, write, f"{folder}/checkpoint", interval)]
+    return [start(inputs, write, f"{folder}/checkpoint", options)]
 
 
 def start_scoring(
-    applications: DataFrame, folder: str, interval: str | None = None
+    applications: DataFrame, folder: str, options: RunOptions = RunOptions()
 ) -> list[StreamingQuery]:
     """Append each application's score, whatever values, categories or history it lacks."""
     fill_values, rollups = _load_enrichment(applications.sparkSession, folder)
     model = ScoringModel.load(applications.sparkSession, f"{folder}/{_MODEL}")
 
     def prepare(batch: DataFrame) -> DataFrame:
-        enriched = _enrich(batch, fill_values, _rollups_for(batch, rollups))
+        enriched = _enrich(batch, fill_values, rollups)
         return score(model, enriched).select(APPLICANT_ID, TARGET)
 
     write = append_batches(f"{folder}/{_OUTPUT}", prepare)
-    return [start(applications, write, f"{folder}/checkpoint", interval)]
+    return [start(applications, write, f"{folder}/checkpoint", options)]
 
 
 def read_output(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,13 +103,4 @@ def _load_enrichment(spark: SparkSession, folder: str) -> tuple[FillValues, Data
 
 
 def _enrich(applications: DataFrame, fill_values: FillValues, rollups: DataFrame) -> DataFrame:
-    return with_ratios(fill_values.transform(applications)).join(rollups, APPLICANT_ID, "left")
-
-
-def _rollups_for(batch: DataFrame, rollups: DataFrame) -> DataFrame:
-    """Only the batch's applicants.
-
-    A left join cannot broadcast its small left side and would shuffle all stored rollups in every
-    batch. This semi-join can, and Spark does so while the batch is under its size threshold.
-    """
-    return rollups.join(batch.select(APPLICANT_ID), APPLICANT_ID, "left_semi")
+    return join_stored(with_ratios(fill_values.transform(applications)), rollups, APPLICANT_ID)

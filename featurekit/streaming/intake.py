@@ -5,32 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from featurekit.operators.rows import latest_per_key
 from featurekit.plans.deliveries import (
-    FIELDS,
-    RECENCY,
     accepted_lines,
+    latest_applications,
     parse_deliveries,
     rejected_lines,
 )
 from featurekit.plans.tables import APPLICANT_ID
 from featurekit.sources.keyed_table import KeyedTable
-from featurekit.streaming.runner import append_batches, read_appended, start, upsert_batches
+from featurekit.streaming.runner import RunOptions, append_batches, read_appended, start, upsert_batches
 
 
-def start_intake(lines: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
+def start_intake(lines: DataFrame, folder: str, options: RunOptions = RunOptions()) -> list[StreamingQuery]:
     """Keep each applicant's latest application, and quarantine the bad lines.
 
     "Latest" goes by the time of delivery, not by the order of reading, so an old file that turns
     up late never replaces a newer application. ``versions`` counts an applicant's accepted lines.
     """
     parsed = parse_deliveries(lines)
-    latest = latest_per_key(accepted_lines(parsed).select(*FIELDS, *RECENCY), APPLICANT_ID, RECENCY)
+    latest = latest_applications(accepted_lines(parsed)).drop("received_at")
     store = upsert_batches(stored_applications(lines.sparkSession, folder))
     quarantine = append_batches(f"{folder}/quarantine")
     return [
-        start(latest.drop("received_at"), store, f"{folder}/checkpoint/applications", interval),
-        start(rejected_lines(parsed), quarantine, f"{folder}/checkpoint/quarantine", interval),
+        start(latest, store, f"{folder}/checkpoint/applications", options),
+        start(rejected_lines(parsed), quarantine, f"{folder}/checkpoint/quarantine", options),
     ]
 
 

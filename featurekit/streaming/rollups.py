@@ -15,7 +15,7 @@ from featurekit.operators.profile import gaps_by_group
 from featurekit.plans.history import bureau_features, credit_month_features, payment_features
 from featurekit.plans.tables import APPLICANT_ID, CREDIT_ID, ids_and_label
 from featurekit.sources.keyed_table import KeyedTable
-from featurekit.streaming.runner import start, upsert_batches
+from featurekit.streaming.runner import RunOptions, start, upsert_batches
 
 
 def stored_features(spark: SparkSession, folder: str) -> KeyedTable:
@@ -29,15 +29,15 @@ def stored_profile(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def start_payment_rollup(
-    payments: DataFrame, folder: str, interval: str | None = None
+    payments: DataFrame, folder: str, options: RunOptions = RunOptions()
 ) -> list[StreamingQuery]:
     """Keep each applicant's 29 payment features current."""
     write = upsert_batches(stored_features(payments.sparkSession, folder))
-    return [start(payment_features(payments), write, f"{folder}/checkpoint", interval)]
+    return [start(payment_features(payments), write, f"{folder}/checkpoint", options)]
 
 
 def start_bureau_rollup(
-    months: DataFrame, bureau: DataFrame, folder: str, interval: str | None = None
+    months: DataFrame, bureau: DataFrame, folder: str, options: RunOptions = RunOptions()
 ) -> list[StreamingQuery]:
     """Keep the 21 features of outside credits current as months arrive; ``bureau`` is static.
 
@@ -53,22 +53,27 @@ def start_bureau_rollup(
 
     def write(changed: DataFrame, batch_id: int) -> None:
         store_credits(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        per_credit = credits.read()
-        changed_ids = per_credit.where(F.col("batch_id") == batch_id).select(CREDIT_ID)
+        written = credits.read_last_written()
+        changed_ids = written.where(F.col("batch_id") == batch_id).select(CREDIT_ID)
         owners = lookup_join(bureau, changed_ids, CREDIT_ID, "left_semi", hot_credits)
-        owner_ids = owners.select(APPLICANT_ID).distinct()
-        owned = lookup_join(bureau, owner_ids, APPLICANT_ID, "left_semi", hot_applicants)
-        with_months = lookup_join(owned, per_credit, CREDIT_ID, "inner", hot_credits)
-        features.upsert(bureau_features(with_months), f"batch-{batch_id}")
+        owner_ids = owners.select(APPLICANT_ID).distinct().persist()
+        try:
+            # Once it knows their size, Spark can broadcast few owners and leave bureau unshuffled.
+            owner_ids.count()
+            owned = lookup_join(bureau, owner_ids, APPLICANT_ID, "left_semi", hot_applicants)
+            with_months = lookup_join(owned, credits.read(), CREDIT_ID, "inner", hot_credits)
+            features.upsert(bureau_features(with_months), f"batch-{batch_id}")
+        finally:
+            owner_ids.unpersist()
 
-    return [start(credit_month_features(months), write, f"{folder}/checkpoint", interval)]
+    return [start(credit_month_features(months), write, f"{folder}/checkpoint", options)]
 
 
 def start_card_profile(
-    cards: DataFrame, folder: str, interval: str | None = None
+    cards: DataFrame, folder: str, options: RunOptions = RunOptions()
 ) -> list[StreamingQuery]:
     """Keep missing counts and means current per month and column, to spot a broken feed."""
     columns = cards.drop("months_balance", *ids_and_label(cards)).columns
     profile = gaps_by_group(cards, "months_balance", columns)
     write = upsert_batches(stored_profile(cards.sparkSession, folder))
-    return [start(profile, write, f"{folder}/checkpoint", interval)]
+    return [start(profile, write, f"{folder}/checkpoint", options)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,9 @@ from featurekit.sources.keyed_table import KeyedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTINGS = {
+# State has a row per applicant or credit and never expires, so it would outgrow the default
+# store on the executors' heap. These apply unless the session has its own choice.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,6 +25,19 @@ _STATE_STORE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """How a stream runs.
+
+    With an ``interval`` such as "5 minutes" it keeps running. Without one it works off what has
+    arrived and ends, which suits a scheduled job. ``state_partitions`` replaces the session's
+    number of shuffle partitions; every batch commits each of them, and the first run fixes them.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+
 def read_inbox(
     spark: SparkSession, folder: str, types: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
@@ -33,15 +49,16 @@ def read_inbox(
 
 
 def start(
-    stream: DataFrame, write_batch: BatchWriter, checkpoint: str, interval: str | None = None
+    stream: DataFrame, write_batch: BatchWriter, checkpoint: str, options: RunOptions
 ) -> StreamingQuery:
-    """Pass each batch's new or changed rows to ``write_batch``.
-
-    With an ``interval`` such as "5 minutes" the query keeps running. Without one it works off what
-    has arrived and ends, which suits a scheduled job.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
+    """Start a query that passes each batch's new or changed rows to ``write_batch``."""
+    spark = stream.sparkSession
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    # A query copies the session's settings when it starts.
+    with temporary_settings(spark, settings):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)
@@ -99,17 +116,16 @@ def read_appended(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, unless the session chooses a state store itself.
-
-    State has a row per applicant or credit and never expires, which would outgrow the default
-    store's place on the executors' heap. A query copies the settings when it starts.
-    """
-    unset = [name for name in _STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_STORE_SETTINGS[name])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -2,12 +2,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from featurekit.plans.tables import ALL_TABLES, HISTORY
+from featurekit.streaming.runner import temporary_settings
 from tests.made_up import awkward_tables, write_csv_files, write_tables
 
 
@@ -60,16 +60,5 @@ def cluster_plans(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with _overridden(spark, settings):
+    with temporary_settings(spark, settings):
         yield
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)

@@ -21,7 +21,7 @@ from featurekit.plans.tables import (
     load_table,
 )
 from featurekit.streaming import applications, intake, rollups
-from featurekit.streaming.runner import read_inbox, start, wait_for
+from featurekit.streaming.runner import RunOptions, read_inbox, start, wait_for
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import awkward_tables, write_rows
 
@@ -119,5 +119,5 @@ def test_a_failing_batch_is_raised_and_the_sessions_settings_are_left_alone(spar
     write_rows(tmp_path / "inbox" / "0.parquet", CARDS, [])
     stream = read_inbox(spark, f"{tmp_path}/inbox", COLUMN_TYPES[CARDS])
     with pytest.raises(StreamingQueryException, match="the sink is down"):
-        wait_for([start(stream, fail, f"{tmp_path}/checkpoint", interval="1 second")])
+        wait_for([start(stream, fail, f"{tmp_path}/checkpoint", RunOptions("1 second", 3))])
     assert spark.conf.getAll == settings
