@@ -9,7 +9,6 @@ from dataclasses import dataclass, replace
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurekit.concurrency import Item, Result, map_concurrently
 from featurekit.models.vectorizer import FEATURES, Vectorizer

@@ -1,4 +1,4 @@
-"""Judge scores and single columns against a 0/1 label, exactly and without a global window."""
+"""Measure scores and single columns against a 0/1 label, exactly and without a global window."""
 
 from __future__ import annotations
 

@@ -62,7 +62,7 @@ def boost_stumps(
     """
     width = parts + 1
     if len(columns) * width > _MOST_BINS:
-        raise ValueError(f"A scorecard takes at most {_MOST_BINS // width} columns of {parts} parts")
+        raise ValueError(f"At most {_MOST_BINS // width} columns can be cut into {parts} parts")
     labelled = df.where(F.isnotnull(label))
     quantiles = exact_quantiles(labelled, sorted(columns), parts)
     thresholds = {name: sorted(set(cuts)) for name, cuts in quantiles.items() if cuts}

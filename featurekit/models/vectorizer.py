@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from featurekit.functions.missing import present
 from featurekit.operators.columns import column_roles
 from featurekit.operators.encode import ONE_HOT_SUFFIX, Categories, vector_sizes
 from featurekit.operators.impute import FillValues
-from featurekit.sources.files import exists, read_json, write_json
+from featurekit.sources.files import read_json, write_json
 
 FEATURES = "features"
 
@@ -32,11 +34,10 @@ class Vectorizer:
     def fit(cls, df: DataFrame, exclude: Collection[str] = ()) -> Vectorizer:
         """Learn from all columns but ``exclude``. Gaps get the column's mean, or 0 without one."""
         roles = column_roles(df, exclude)
-        means = FillValues.fit(_as_doubles(df.select(roles.numerical), roles.numerical)).values
         categories = Categories.fit(df, roles.categorical) if roles.categorical else None
         widths = dict.fromkeys(roles.numerical, 1) | vector_sizes(df.drop(*exclude))
         widths |= {name: categories.sizes[name] for name in roles.categorical}
-        return cls(widths, FillValues({name: means[name] or 0.0 for name in means}), categories)
+        return cls(widths, _mean_fills(df, roles.numerical), categories)
 
     @property
     def entry_columns(self) -> list[str]:
@@ -59,7 +60,8 @@ class Vectorizer:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the feature order, fill values and categories, replacing earlier ones."""
-        write_json(spark, f"{folder}/feature_order.json", self.widths)
+        layout = {"widths": self.widths, "has_categories": self.categories is not None}
+        write_json(spark, f"{folder}/feature_order.json", layout)
         self.fill_values.save(spark, f"{folder}/fill_values.json")
         if self.categories:
             self.categories.save(f"{folder}/categories.parquet", overwrite=True)
@@ -67,15 +69,23 @@ class Vectorizer:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Vectorizer:
         """Read what ``save`` wrote."""
+        layout = read_json(spark, f"{folder}/feature_order.json")
         dictionary = f"{folder}/categories.parquet"
         return cls(
-            read_json(spark, f"{folder}/feature_order.json"),
+            layout["widths"],
             FillValues.load(spark, f"{folder}/fill_values.json"),
-            Categories.load(spark, dictionary) if exists(spark, dictionary) else None,
+            Categories.load(spark, dictionary) if layout["has_categories"] else None,
         )
 
 
+def _mean_fills(df: DataFrame, columns: Sequence[str]) -> FillValues:
+    if not columns:
+        return FillValues({})
+    means = df.agg(*(F.avg(present(df, name)) for name in columns)).collect()[0]
+    return FillValues({name: mean or 0.0 for name, mean in zip(columns, means)})
+
+
 def _as_doubles(df: DataFrame, columns: Collection[str]) -> DataFrame:
-    return df.selectExpr(
-        *(f"double(`{name}`) AS `{name}`" if name in columns else f"`{name}`" for name in df.columns)
-    )
+    """Widen whole numbers, so that they can take a mean with its fraction."""
+    narrow = [name for name, type_name in df.dtypes if name in columns and type_name != "double"]
+    return df.withColumns({name: F.expr(f"double(`{name}`)") for name in narrow})

@@ -33,7 +33,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Per ``column_name``: ``pairs``, its ``correlation`` with a 0/1 label, and its mean by label."""
+    """Per ``column_name``: ``pairs``, ``correlation`` with a 0/1 label, and the mean by label."""
     value, outcome = F.col("value"), F.col(label)
     moments = (
         stack_by_position(df.where(outcome.isNotNull()), _as_doubles(df, columns), [label])

@@ -86,11 +86,15 @@ class Categories:
                 outputCols=[name + ONE_HOT_SUFFIX for name in varied],
             )
             encoded = encoder.fit(indexed).transform(indexed)
-        no_entries = array_to_vector(F.array().cast("array<double>"))
-        empty = {name + ONE_HOT_SUFFIX: no_entries for name in columns if name not in varied}
-        return encoded.withColumns(empty).select(
-            *indexed.columns, *(name + ONE_HOT_SUFFIX for name in columns)
+        # MLlib refuses a column without categories; its block is simply empty.
+        empty = array_to_vector(F.array().cast("array<double>"))
+        blocks = (
+            name + ONE_HOT_SUFFIX
+            if name in varied
+            else empty.alias(name + ONE_HOT_SUFFIX, metadata={"ml_attr": {"num_attrs": 0}})
+            for name in columns
         )
+        return encoded.select(*indexed.columns, *blocks)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the text columns with one-hot vectors, which follow the other columns."""
@@ -126,23 +130,29 @@ class Categories:
             (F.col("column_name") == name) & (F.col("category_index") >= len(self._commonest[name]))
         ).selectExpr("value AS _value", "0 AS _scatter", "category_index AS _rare_index")
         return (
-            df.withColumn("_lookup", F.struct(wanted.alias("_value"), scatter.alias("_scatter")))
-            .join(rare.select(F.struct("_value", "_scatter").alias("_lookup"), "_rare_index"),
-                  "_lookup", "left")
+            df.withColumns({"_value": wanted, "_scatter": scatter})
+            .join(rare, ["_value", "_scatter"], "left")
             .withColumn(index, F.coalesce(index, "_rare_index"))
-            .drop("_lookup", "_rare_index")
+            .select(df.columns)
         )
 
 
 def vector_sizes(df: DataFrame) -> dict[str, int]:
     """The number of entries of each vector column, from the metadata that encoding left on it."""
-    return {
-        field.name: field.metadata.get("ml_attr", {}).get("num_attrs", 0)
-        for field in df.schema
-        if isinstance(field.dataType, VectorUDT)
+    sizes = {
+        name: df.schema[name].metadata.get("ml_attr", {}).get("num_attrs")
+        for name in _vector_columns(df)
     }
+    unknown = [name for name, size in sizes.items() if size is None]
+    if unknown:
+        raise ValueError(f"Declare the size of these vector columns with VectorSizeHint: {unknown}")
+    return sizes
 
 
 def vectors_as_arrays(df: DataFrame) -> DataFrame:
     """Turn ML vectors into plain arrays, which tools other than Spark can read."""
-    return df.withColumns({name: vector_to_array(F.col(name)) for name in vector_sizes(df)})
+    return df.withColumns({name: vector_to_array(F.col(name)) for name in _vector_columns(df)})
+
+
+def _vector_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, VectorUDT)]

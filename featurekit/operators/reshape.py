@@ -38,7 +38,9 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return _stack(df, columns, keep, "double").where(value.isNotNull() & ~F.isnan(value))
 
 
-def stack_by_position(df: DataFrame, values: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
+def stack_by_position(
+    df: DataFrame, values: Sequence[Column], keep: Sequence[str] = ()
+) -> DataFrame:
     """One (``at``, ``value``) row per non-NULL one of ``values``, which stay as an array too.
 
     The generated code does not grow with the number of columns, so this suits very wide tables.

@@ -52,7 +52,9 @@ FROM instalments GROUP BY sk_id_curr
 
 REPAYMENT_THROUGH_LOANS = f"""
 WITH loans AS (SELECT DISTINCT sk_id_prev, sk_id_curr, amt_credit FROM {present(PREVIOUS)}),
-paid AS (SELECT sk_id_prev, 1 AS seen, sum(amt_payment) AS paid FROM {present(PAYMENTS)} GROUP BY 1),
+paid AS (
+    SELECT sk_id_prev, 1 AS seen, sum(amt_payment) AS paid FROM {present(PAYMENTS)} GROUP BY 1
+),
 arrears AS (
     SELECT sk_id_prev, max(sk_dpd) AS worst
     FROM (
@@ -72,7 +74,9 @@ RECENT_WINDOWS = f"""
 SELECT windows.sk_id_curr, window_months, count(months_balance) AS row_count,
     {statistics(POS_CASH, "pos_", months_balance="max mean", sk_dpd="max mean")},
     {statistics(POS_CASH, "pos_", sk_dpd_def="max mean")}
-FROM (SELECT DISTINCT sk_id_curr, unnest([3, 12, 36]) AS window_months FROM pos_cash_balance) windows
+FROM (
+    SELECT DISTINCT sk_id_curr, unnest([3, 12, 36]) AS window_months FROM pos_cash_balance
+) windows
 LEFT JOIN pos_cash_balance snapshots
     ON snapshots.sk_id_curr = windows.sk_id_curr AND months_balance BETWEEN -window_months AND 0
 GROUP BY ALL

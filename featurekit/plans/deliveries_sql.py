@@ -40,17 +40,20 @@ PARSED_LINES = f"""(
         WHEN len(fields) IS DISTINCT FROM 12 THEN 'bad_shape'
         WHEN fields[1] = '' THEN 'no_id'
         WHEN {" OR ".join(_is_unfit(*field) for field in _NUMBERED)} THEN 'bad_number'
-        ELSE 'accepted' END AS verdict
+        ELSE 'accepted' END AS status
     FROM (SELECT *, {", ".join(_typed(*field) for field in _NUMBERED)} FROM {_SPLIT_LINES})
 )"""
 
 INFERRED_TYPES = f"""
 WITH header AS (SELECT fields FROM {_SPLIT_LINES} WHERE line_no = 1 ORDER BY line_id LIMIT 1),
-names AS (SELECT generate_subscripts(fields, 1) AS place, unnest(fields) AS column_name FROM header),
+names AS (
+    SELECT generate_subscripts(fields, 1) AS place, unnest(fields) AS column_name FROM header
+),
 classes AS (
     SELECT place, CASE WHEN field = '' THEN 'empty'
         WHEN regexp_full_match(field, '{_WHOLE}') AND try_cast(field AS INT) NOTNULL THEN 'int'
-        WHEN regexp_full_match(field, '{_WHOLE}') AND try_cast(field AS BIGINT) NOTNULL THEN 'bigint'
+        WHEN regexp_full_match(field, '{_WHOLE}') AND try_cast(field AS BIGINT) NOTNULL
+            THEN 'bigint'
         WHEN regexp_full_match(field, '{_REAL}') THEN 'double' ELSE 'string' END AS class
     FROM (
         SELECT generate_subscripts(fields, 1) AS place, unnest(fields) AS field FROM {_SPLIT_LINES}
@@ -71,25 +74,25 @@ FROM counted
 """
 
 ACCEPTED_LINES = f"""
-SELECT line_id, file_name, {each("@", FIELDS)} FROM {PARSED_LINES} WHERE verdict = 'accepted'
+SELECT line_id, file_name, {each("@", FIELDS)} FROM {PARSED_LINES} WHERE status = 'accepted'
 """
 
 REJECTED_LINES = f"""
-SELECT line_id, file_name, line_no, line_text, verdict AS reason FROM {PARSED_LINES}
-WHERE verdict NOT IN ('header', 'blank', 'accepted')
+SELECT line_id, file_name, line_no, line_text, status AS reason FROM {PARSED_LINES}
+WHERE status NOT IN ('header', 'blank', 'accepted')
 """
 
-LINES_BY_VERDICT = f"""
-SELECT file_name, count(*) AS line_count, count(*) FILTER (verdict = 'header') AS headers,
-    {each("count(*) FILTER (verdict = '@') AS @", ["blank", "bad_shape", "no_id", "bad_number"])},
-    count(*) FILTER (verdict = 'accepted') AS accepted,
-    count(DISTINCT sk_id_curr) FILTER (verdict = 'accepted') AS applicants
+LINES_BY_STATUS = f"""
+SELECT file_name, count(*) AS line_count, count(*) FILTER (status = 'header') AS headers,
+    {each("count(*) FILTER (status = '@') AS @", ["blank", "bad_shape", "no_id", "bad_number"])},
+    count(*) FILTER (status = 'accepted') AS accepted,
+    count(DISTINCT sk_id_curr) FILTER (status = 'accepted') AS applicants
 FROM {PARSED_LINES} GROUP BY file_name
 """
 
 LATEST_APPLICATIONS = f"""
 SELECT {each("@", FIELDS)}, line_id, count(*) OVER (PARTITION BY sk_id_curr) AS versions
-FROM {PARSED_LINES} WHERE verdict = 'accepted'
+FROM {PARSED_LINES} WHERE status = 'accepted'
 QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY received_at DESC, line_id DESC) = 1
 """
 

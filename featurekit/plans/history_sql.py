@@ -3,7 +3,9 @@
 from featurekit.plans.tables import BUREAU, BUREAU_MONTHS, CARDS, PAYMENTS, POS_CASH, PREVIOUS
 from featurekit.plans.tables_sql import each, numbers, present, statistics, texts
 
-CARD_STATISTICS = statistics(CARDS, "card_", **dict.fromkeys(numbers(CARDS), "min max mean var sum"))
+CARD_STATISTICS = statistics(
+    CARDS, "card_", **dict.fromkeys(numbers(CARDS), "min max mean var sum")
+)
 
 
 def without_nan(table: str) -> str:

@@ -32,7 +32,7 @@ GROUP BY table_name, row_count
 """
 
 _ALL_CELLS = union(
-    f"SELECT '{table}' AS table_name, * FROM {cells(present(table), COLUMN_TYPES[table], 'VARCHAR')}"
+    cells(present(table), COLUMN_TYPES[table], "VARCHAR", f"'{table}' AS table_name,")
     for table in ALL_TABLES
 )
 

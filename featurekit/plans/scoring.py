@@ -133,8 +133,8 @@ def score_reason_codes(
     """Up to four features per scored applicant that raised their risk most, strongest first.
 
     ``contribution`` is what the feature added to ``base_value``, the prediction for an average
-    applicant. ``feature_value`` is NULL where the model worked with a filled gap. An applicant
-    whose risk nothing raised keeps one row without a feature.
+    applicant. ``feature_value`` is the wide table's, so NULL means absent history or an undefined
+    ratio. An applicant whose risk nothing raised keeps one row without a feature.
     """
     labelled, unlabelled = stored_feature_splits(spark, data_dir)
     model = ScoringModel.fit(labelled, APPLICANT_ID, boosting)

@@ -30,7 +30,7 @@ GROUP BY feature
 
 CORRELATION_MATRIX = f"""
 WITH applications AS MATERIALIZED {with_ratios(LABELLED_APPLICATIONS)},
-cells AS {cells("applications", numbers(TRAIN), "DOUBLE", "sk_id_curr, coalesce(label, -1) AS tag,")}
+cells AS {cells("applications", numbers(TRAIN), "DOUBLE", "sk_id_curr, ifnull(label, -1) AS tag,")}
 SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.value + b.value) AS pairs,
     nullif(corr(a.value, b.value), 'NaN'::DOUBLE) AS correlation
 FROM cells a JOIN cells b USING (sk_id_curr, tag)

@@ -72,7 +72,7 @@ def export_parquet(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def rename_colliding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earlier applications, with ``prev_`` before each name that the current application has too."""
+    """Earlier applications, with ``prev_`` before each name that applications have too."""
     previous, current = load_table(spark, data_dir, PREVIOUS), load_table(spark, data_dir, TRAIN)
     shared = current.drop(APPLICANT_ID).columns
     return previous.withColumnsRenamed({name: f"prev_{name}" for name in shared})

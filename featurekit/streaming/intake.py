@@ -13,10 +13,18 @@ from featurekit.plans.deliveries import (
 )
 from featurekit.plans.tables import APPLICANT_ID
 from featurekit.sources.keyed_table import KeyedTable
-from featurekit.streaming.runner import RunOptions, append_batches, read_appended, start, upsert_batches
+from featurekit.streaming.runner import (
+    RunOptions,
+    append_batches,
+    read_appended,
+    start,
+    upsert_batches,
+)
 
 
-def start_intake(lines: DataFrame, folder: str, options: RunOptions = RunOptions()) -> list[StreamingQuery]:
+def start_intake(
+    lines: DataFrame, folder: str, options: RunOptions = RunOptions()
+) -> list[StreamingQuery]:
     """Keep each applicant's latest application, and quarantine the bad lines.
 
     "Latest" goes by the time of delivery, not by the order of reading, so an old file that turns

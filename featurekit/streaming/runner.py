@@ -104,9 +104,9 @@ def append_batches(
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all finished batches in a folder that ``append_batches`` writes."""
-    prefix = "batch="
-    batch_ids = [name[len(prefix) :] for name in list_names(spark, folder) if name.startswith(prefix)]
-    paths = [f"{folder}/{prefix}{batch_id}" for batch_id in sorted(map(int, batch_ids))]
+    names = (name for name in list_names(spark, folder) if name.startswith("batch="))
+    batch_ids = sorted(int(name.removeprefix("batch=")) for name in names)
+    paths = [f"{folder}/batch={batch_id}" for batch_id in batch_ids]
     # Batches are written one after another, so only the last can be unfinished.
     if paths and not is_finished(spark, paths[-1]):
         paths.pop()

@@ -37,7 +37,7 @@ ARROW_TYPES = {
 # points and UTF-16.
 TEXTS = [
     *(None, "", " ", "NaN", "Open", "open", "Settled", "late1", "Late2", "#1"),
-    *('say "no", twice', "back\\slash\\", "café", "café", "Ａ", "\U0001f600"),
+    *('say "no", twice', "back\\slash\\", "caf\u00e9", "cafe\u0301", "\uff21", "\U0001f600"),
 ]
 
 GOOD_FIELDS = {

@@ -44,7 +44,7 @@ def test_the_report_counts_cells_and_unknown_columns_are_cleaned_too(spark, tmp_
     assert list(record["missing_values"].values()) == [0, 1, 2, 3, 1]
 
 
-def test_neither_a_finished_output_nor_a_foreign_file_is_overwritten(spark, raw_csv_dir, cleaned_dir):
+def test_finished_outputs_and_foreign_files_are_kept(spark, raw_csv_dir, cleaned_dir):
     for output_dir in (cleaned_dir, raw_csv_dir):
         with pytest.raises(FileExistsError):
             clean_file(spark, raw_csv_dir, output_dir, BUREAU)

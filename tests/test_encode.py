@@ -1,6 +1,8 @@
 import math
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from featurekit.models.vectorizer import Vectorizer
 from featurekit.operators.encode import Categories, category_dictionary, vectors_as_arrays
@@ -10,7 +12,7 @@ from tests.compare import assert_rows
 SCHEMA = "id int, kind string, blank string, count int, nothing double"
 
 # "z" is commonest, and the other three tie. By UTF-16 units the last two would swap places.
-RANKED = ["z", "a", "Ａ", "\U0001f600"]
+RANKED = ["z", "a", "\uff21", "\U0001f600"]
 
 
 @pytest.fixture
@@ -23,7 +25,8 @@ def train(spark):
 @pytest.fixture
 def test(spark):
     kinds = [*RANKED, "unseen", "", None]
-    return literal_table(spark, [(at, kind, "new", None, None) for at, kind in enumerate(kinds)], SCHEMA)
+    rows = [(at, kind, "new", None, None) for at, kind in enumerate(kinds)]
+    return literal_table(spark, rows, SCHEMA)
 
 
 def one_hot(index):
@@ -61,3 +64,8 @@ def test_encoding_first_gives_the_same_vectors(train):
     encoded = Categories.fit(train, ["kind", "blank"]).transform(train)
     direct, staged = (Vectorizer.fit(df, ["id"]).transform(df) for df in (train, encoded))
     assert_rows(vectors_as_arrays(staged), vectors_as_arrays(direct).collect())
+
+
+def test_a_vector_of_unknown_size_is_not_silently_left_out(train):
+    with pytest.raises(ValueError, match="embedding"):
+        Vectorizer.fit(train.select(array_to_vector(F.array("nothing")).alias("embedding")))

@@ -38,7 +38,11 @@ def test_filling_keeps_types_and_present_values_and_is_idempotent(gappy):
     assert filled.dtypes == gappy.dtypes
     assert_rows(
         filled.where("id IS NULL OR id < 3"),
-        [(1, -1, 1.0, "b", None, None), (2, -2, 2.0, "b", None, None), (None, -1, 2.0, "a", None, None)],
+        [
+            (1, -1, 1.0, "b", None, None),
+            (2, -2, 2.0, "b", None, None),
+            (None, -1, 2.0, "a", None, None),
+        ],
     )
     assert_rows(FillValues.fit(filled, ["id"]).transform(filled), filled.collect())
 

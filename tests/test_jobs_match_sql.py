@@ -56,7 +56,7 @@ SQL_OF_JOB = {
     deliveries.csv_infer_schema: deliveries_sql.INFERRED_TYPES,
     deliveries.csv_typed_ingest: deliveries_sql.ACCEPTED_LINES,
     deliveries.csv_rejected_lines: deliveries_sql.REJECTED_LINES,
-    deliveries.csv_delivery_audit: deliveries_sql.LINES_BY_VERDICT,
+    deliveries.csv_delivery_audit: deliveries_sql.LINES_BY_STATUS,
     deliveries.upsert_applications: deliveries_sql.MERGED_APPLICATIONS,
     profiles.table_shapes: profiles_sql.TABLE_SHAPES,
     profiles.missing_profile: profiles_sql.MISSING_COUNTS,

@@ -46,7 +46,7 @@ def test_every_fault_of_the_input_is_named_before_anything_is_written(spark, tmp
     assert not (tmp_path / "out").exists()
 
 
-def test_a_job_runs_from_the_command_line_on_raw_csv_files(spark, raw_csv_dir, awkward_dir, tmp_path):
+def test_the_command_line_runs_a_job_on_csv_files(spark, raw_csv_dir, awkward_dir, tmp_path):
     main(["job", "rollup_pos_cash", raw_csv_dir, "--output-dir", str(tmp_path)])
     result = spark.read.parquet(f"{tmp_path}/result.parquet")
     assert_matches_sql(result, POS_CASH_FEATURES, awkward_dir)

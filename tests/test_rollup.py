@@ -20,12 +20,12 @@ def children(spark):
 
 def test_named_custom_and_first_aggregates(children):
     spec = {"amount": ["sum", "var", Aggregate("range", lambda value: F.max(value) - F.min(value))]}
-    result = rollup(children, ["parent"], spec, "own", first_text_by=["child"])
-    assert result.columns[1:] == ["own_amount_sum", "own_amount_var", "own_amount_range", "own_note_first"]
+    result = rollup(children, ["parent"], spec, "p", first_text_by=["child"])
+    assert result.columns[1:] == ["p_amount_sum", "p_amount_var", "p_amount_range", "p_note_first"]
     assert_rows(result, [(1, 8.0, 8.0, 4.0, None), (2, None, None, None, "")])
 
 
-@pytest.mark.parametrize(("functions", "message"), [(["avg"], "Unknown"), (["max", "max"], "twice")])
+@pytest.mark.parametrize(("functions", "message"), [(["avg"], "Unknown"), (["max"] * 2, "twice")])
 def test_a_bad_spec_is_refused(children, functions, message):
     with pytest.raises(ValueError, match=message):
         rollup(children, ["parent"], {"amount": functions})

@@ -48,20 +48,24 @@ def test_default_settings():
     }
 
 
-def test_tuned_scores(spark, sample_dir, labels, external_scores):
-    rows = scoring.train_and_score(spark, sample_dir, grid=QUICK_GRID).collect()
+def test_tuned_scores_replace_earlier_ones(spark, sample_dir, labels, external_scores, tmp_path):
+    (tmp_path / "models" / "0007").mkdir(parents=True)
+    spark.range(3).write.csv(f"{tmp_path}/scores.csv")
+    rows = scoring.train_and_score(spark, sample_dir, str(tmp_path), QUICK_GRID).collect()
     assert_plausible(rows, labels, external_scores)
+    assert sorted(path.name for path in tmp_path.glob("models/*")) == ["0007", "0008"]
 
 
-def test_saved_model_preview_and_reasons_agree(spark, sample_dir, labels, external_scores, tmp_path):
+def test_all_views_of_the_scores_agree(spark, sample_dir, labels, external_scores, tmp_path):
     rows = sorted(scoring.saved_model_rescore(spark, sample_dir, str(tmp_path), QUICK).collect())
     assert_plausible(rows, labels, external_scores)
     assert all(row.reloaded_prediction == row.prediction for row in rows)
     scores = {row.sk_id_curr: max(row.prediction, 0) for row in rows}
-    assert scoring.read_score_file(spark, f"{tmp_path}/scores.csv").collect() == list(scores.items())
+    written = scoring.read_score_file(spark, f"{tmp_path}/scores.csv")
+    assert written.collect() == list(scores.items())
 
     assert sorted(scoring.preview_scores(spark, sample_dir, QUICK).collect()) == [
-        (at, row.sk_id_curr, row.prediction, row.target) for at, row in enumerate(rows[:20], start=1)
+        (at, row.sk_id_curr, row.prediction, row.target) for at, row in enumerate(rows[:20], 1)
     ]
 
     reasons = scoring.score_reason_codes(spark, sample_dir, QUICK).collect()
@@ -85,7 +89,8 @@ def test_the_grid_reports_the_errors_of_out_of_fold_scores(spark, sample_dir, la
     defaulted, repaid = ([r.prediction for r in rows if r.label == label] for label in (1, 0))
     assert fmean((a > b) + (a == b) / 2 for a in defaulted for b in repaid) > 0.65
 
-    grid = {row.max_depth: row for row in studies.cross_validate_grid(spark, sample_dir, QUICK_GRID).collect()}
+    settings = studies.cross_validate_grid(spark, sample_dir, QUICK_GRID).collect()
+    grid = {row.max_depth: row for row in settings}
     squared = [[(r.prediction - r.label) ** 2 for r in rows if r.fold == fold] for fold in range(3)]
     assert grid[3].fold_rmse == pytest.approx([math.sqrt(fmean(own)) for own in squared])
     assert grid[3].baseline_rmse == pytest.approx(fmean(constant_rmse(labels, f) for f in range(3)))
