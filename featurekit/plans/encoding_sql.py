@@ -4,7 +4,7 @@ from featurekit.plans.cleaning_sql import cleaned
 from featurekit.plans.features_sql import FEATURE_TABLE
 from featurekit.plans.ratios_sql import LABELLED_APPLICATIONS
 from featurekit.plans.tables import PREVIOUS, TEST, TRAIN
-from featurekit.plans.tables_sql import cells, each, kept, numbers, texts
+from featurekit.plans.tables_sql import cells, each, kept, numbers, or_null_row, texts
 
 APPLICATION_TEXT = kept(texts(TRAIN))
 
@@ -35,15 +35,17 @@ SELECT sk_id_curr, if(label = -23, 'test', 'train') AS split,
 FROM wide, {ranked_values("wide", _WIDE_TEXT)} WHERE label IS NOT NULL
 """
 
+_APPLICATIONS = or_null_row(LABELLED_APPLICATIONS)
+
 CATEGORY_DICTIONARY = f"""
-WITH cells AS {cells(LABELLED_APPLICATIONS, APPLICATION_TEXT, "VARCHAR")}
+WITH cells AS {cells(_APPLICATIONS, APPLICATION_TEXT, "VARCHAR", "sk_id_curr,")}
 SELECT column_name,
     (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1)::INT
         AS category_index,
     value, count(*) AS row_count
 FROM cells WHERE value IS NOT NULL GROUP BY column_name, value
 UNION ALL
-SELECT column_name, count(DISTINCT value)::INT, NULL, count(*) - count(value)
+SELECT column_name, count(DISTINCT value)::INT, NULL, count(sk_id_curr) - count(value)
 FROM cells GROUP BY column_name
 """
 

@@ -2,11 +2,11 @@
 
 from featurekit.plans.tables import ALL_TABLES, APPLICATIONS, COLUMN_TYPES, TEST
 from featurekit.plans.tables_sql import (
-    cells,
     cells_of_all_tables,
     each,
     kept,
     numbers,
+    or_null_row,
     present,
     texts,
     union,
@@ -31,10 +31,7 @@ JOIN {_COLUMNS} USING (table_name)
 GROUP BY table_name, row_count
 """
 
-_ALL_CELLS = union(
-    cells(present(table), COLUMN_TYPES[table], "VARCHAR", f"'{table}' AS table_name,")
-    for table in ALL_TABLES
-)
+_ALL_CELLS = cells_of_all_tables(COLUMN_TYPES.get, "VARCHAR", present)
 
 MISSING_COUNTS = f"""
 SELECT table_name, column_name, role, count(*) - count(value) AS missing_count,
@@ -47,21 +44,20 @@ COLUMN_MEANS = f"""
 SELECT table_name, column_name, count(*) FILTER (NOT isnan(value)) AS present_count,
     avg(value) FILTER (NOT isnan(value)) AS mean_value,
     if(data_type = 'INTEGER', trunc(mean_value), mean_value) AS fill_value
-FROM {cells_of_all_tables(numbers, "DOUBLE")} JOIN {_COLUMNS} USING (table_name, column_name)
+FROM {cells_of_all_tables(numbers, "DOUBLE", or_null_row)}
+JOIN {_COLUMNS} USING (table_name, column_name)
 GROUP BY table_name, column_name, data_type
 """
 
-_VALUE_COUNTS = f"""(
-    SELECT table_name, column_name, value, count(*) AS row_count
-    FROM {cells_of_all_tables(texts, "VARCHAR")} GROUP BY ALL
-)"""
-
 COLUMN_MODES = f"""
 SELECT table_name, column_name,
     first(value ORDER BY row_count DESC, value) FILTER (value <> '') AS mode_value,
     max(if(value <> '', row_count, 0)) AS mode_count,
     sum(if(value <> '', row_count, 0))::BIGINT AS present_count
-FROM {_VALUE_COUNTS} GROUP BY table_name, column_name
+FROM (
+    SELECT *, count(*) AS row_count FROM {cells_of_all_tables(texts, "VARCHAR", or_null_row)}
+    GROUP BY ALL
+) GROUP BY table_name, column_name
 """
 
 VALUE_FREQUENCIES = f"""
@@ -70,7 +66,7 @@ SELECT table_name, column_name,
         PARTITION BY table_name, column_name ORDER BY row_count DESC, value NULLS FIRST
     ))::INT AS position,
     value, row_count
-FROM {_VALUE_COUNTS}
+FROM (SELECT *, count(*) AS row_count FROM {cells_of_all_tables(texts, "VARCHAR")} GROUP BY ALL)
 """
 
 _GAP_NAMES = each("if(@ IS NULL, ['@'], [])", kept(COLUMN_TYPES[TEST]))

@@ -3,7 +3,7 @@
 from featurekit.plans.features_sql import FEATURE_TABLE
 from featurekit.plans.ratios_sql import LABELLED_APPLICATIONS, with_ratios
 from featurekit.plans.tables import TEST, TRAIN
-from featurekit.plans.tables_sql import cells, numbers, present, texts
+from featurekit.plans.tables_sql import cells, numbers, or_null_row, present, texts
 
 KNOWN_OUTCOMES = f"known AS (FROM {present(TRAIN)} WHERE target IS NOT NULL)"
 
@@ -70,7 +70,7 @@ GROUP BY column_name
 
 BEST_SPLITS = f"""
 WITH {KNOWN_OUTCOMES},
-cells AS {cells("known", numbers(TRAIN), "DOUBLE", "target,")},
+cells AS {cells(or_null_row("known"), numbers(TRAIN), "DOUBLE", "target,")},
 sides AS (
     SELECT DISTINCT column_name, value, count(*) OVER up_to AS n_left,
         sum(target::DOUBLE) OVER up_to AS s_left,

@@ -53,10 +53,17 @@ def cells(source: str, columns: Iterable[str], as_type: str, also: str = "") ->
     )
 
 
-def cells_of_all_tables(columns_of: Callable[[str], list[str]], as_type: str) -> str:
-    """``cells`` of every table exactly as stored, with its table_name."""
+def or_null_row(source: str) -> str:
+    """The source's rows, or one of NULLs if it has none, so that its columns still form groups."""
+    return f"(SELECT stored.* FROM (SELECT 1) LEFT JOIN {source} AS stored ON true)"
+
+
+def cells_of_all_tables(
+    columns_of: Callable[[str], Iterable[str]], as_type: str, source_of: Callable[[str], str] = str
+) -> str:
+    """``cells`` of every table, with its table_name."""
     return union(
-        f"SELECT '{table}' AS table_name, * FROM {cells(table, columns_of(table), as_type)}"
+        cells(source_of(table), columns_of(table), as_type, f"'{table}' AS table_name,")
         for table in ALL_TABLES
         if columns_of(table)
     )

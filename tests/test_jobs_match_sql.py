@@ -28,7 +28,9 @@ from featurekit.plans import (
     steps,
     steps_sql,
 )
+from featurekit.plans.tables import COLUMN_TYPES
 from tests.compare import assert_matches_sql
+from tests.made_up import write_tables
 
 SQL_OF_JOB = {
     cleaning.impute_test_from_train: cleaning_sql.TEST_FILLED_FROM_TRAIN,
@@ -120,6 +122,14 @@ HISTORY_REPORTS = [
     audits.history_coverage,
 ]
 
+COLUMN_REPORTS = [
+    profiles.column_means,
+    profiles.column_modes,
+    encoding.category_index,
+    screening.best_split_per_feature,
+    scorecards.evaluate_scores,
+]
+
 
 def name_of(job):
     return job.__name__
@@ -139,3 +149,11 @@ def test_on_awkward_tables(spark, awkward_dir, job):
 @pytest.mark.parametrize("job", HISTORY_REPORTS, ids=name_of)
 def test_without_any_history(spark, no_history_dir, job):
     assert_matches_sql(job(spark, no_history_dir), SQL_OF_JOB[job], no_history_dir)
+
+
+@pytest.mark.parametrize("job", COLUMN_REPORTS, ids=name_of)
+def test_empty_tables_still_get_a_row_per_column(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, dict.fromkeys(COLUMN_TYPES, []))
+    result = job(spark, data_dir)
+    assert not result.isEmpty()
+    assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
