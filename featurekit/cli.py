@@ -166,6 +166,9 @@ def _run_stream(options: argparse.Namespace) -> None:
         raise SystemExit(f"The {name} stream needs --data-dir")
     spark = _session()
     types = tables.COLUMN_TYPES[_STREAM_INPUTS[name]]
+    if name == "score":
+        # The model learns from every training column, declared or not.
+        types = dict(tables.load_table(spark, data_dir, tables.TRAIN).drop(tables.TARGET).dtypes)
     rows = read_inbox(spark, options.inbox, types, options.files_per_batch)
     running = RunOptions(options.interval, options.state_partitions)
     if name == "intake":

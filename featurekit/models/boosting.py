@@ -22,7 +22,7 @@ _HISTOGRAM_MEMORY_MB = 1024
 
 # Every tree level is a Spark job, so tasks must be worth launching: a few partitions are started
 # at the smaller size, and more only when they would exceed the larger (128 MB of binned values).
-_SMALL_PARTITION_CELLS = 2_000_000
+_SMALL_PARTITION_CELLS = 4_000_000
 _SMALL_PARTITIONS = 8
 _LARGE_PARTITION_CELLS = 32_000_000
 

@@ -16,6 +16,8 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # How NumPy and C libraries spell it. "NaN" is read, and written, either way.
+    "nanValue": "nan",
 }
 
 # About 300 MB of ids and scores: the most that one task should sort and write.
@@ -58,7 +60,7 @@ def read_typed_csv(spark: SparkSession, path: str, types: Mapping[str, str]) ->
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a folder of CSV part files in parallel, each with the header."""
-    df.write.csv(path, mode="overwrite" if overwrite else "errorifexists", **_DIALECT)
+    df.write.options(**_DIALECT).csv(path, mode="overwrite" if overwrite else "errorifexists")
 
 
 def write_sorted_csv(

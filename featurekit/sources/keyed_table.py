@@ -29,7 +29,7 @@ class KeyedTable:
 
     Every upsert writes a new numbered folder, and readers only see folders that Spark finished,
     so a stop leaves either the old or the new table whole. An upsert writes just its own rows;
-    after ``compact_after`` of those, the next one writes the full table to keep reads short.
+    after ``compact_after`` of those, the full table is written anew to keep reads short.
     Nothing is overwritten or deleted.
     """
 
@@ -38,10 +38,6 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 16
 
-    def exists(self) -> bool:
-        """Whether any upsert has finished."""
-        return bool(self._current())
-
     def has_applied(self, change_id: str) -> bool:
         """Whether an upsert under this id has finished."""
         attempts = (version for version in self._versions() if version.change_id == change_id)
@@ -67,13 +63,10 @@ class KeyedTable:
             raise ValueError(f"A change id holds letters, digits, '_', '.' and '-': {change_id!r}")
         if self.has_applied(change_id):
             return False
-        current = self._current()
-        compact = len(current) > self.compact_after
-        if compact:
-            rows = self._overlay(*self._load(current), rows)
-        kind = "full" if compact or not current else "changes"
-        number = 1 + max((version.number for version in self._versions()), default=0)
-        rows.write.parquet(f"{self.folder}/{number:08d}-{kind}-{change_id}")
+        self._write(rows, "changes" if self._current() else "full", change_id)
+        # Compacting from what is stored evaluates the rows just once, as a stream's state needs.
+        if len(self._current()) > self.compact_after:
+            self._write(self.read(), "full", change_id)
         return True
 
     def superseded(self) -> list[str]:
@@ -84,6 +77,10 @@ class KeyedTable:
         oldest_in_use = min((version.number for version in self._current()), default=0)
         return [version.path for version in self._versions() if version.number < oldest_in_use]
 
+    def _write(self, rows: DataFrame, kind: str, change_id: str) -> None:
+        number = 1 + max((version.number for version in self._versions()), default=0)
+        rows.write.parquet(f"{self.folder}/{number:08d}-{kind}-{change_id}")
+
     def _versions(self) -> list[_Version]:
         """Every version that was started, oldest first."""
         matches = map(_VERSION_NAME.fullmatch, list_names(self.spark, self.folder))

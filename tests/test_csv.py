@@ -1,3 +1,4 @@
+import math
 from itertools import product
 
 import pytest
@@ -24,6 +25,12 @@ def test_columns_follow_the_header_and_undeclared_ones_are_inferred(spark, tmp_p
     assert_rows(df, [(1.5, "007", "a"), (None, "8", None)])
 
 
+@pytest.mark.parametrize("declared", [{}, {"amount": "double"}])
+def test_both_spellings_of_nan_are_read(spark, tmp_path, declared):
+    (tmp_path / "in.csv").write_text("AMOUNT\nNaN\nnan\n1.5\n")
+    assert_rows(read_csv(spark, f"{tmp_path}/in.csv", declared), [[math.nan], [math.nan], [1.5]])
+
+
 @pytest.mark.parametrize("content", ["A,B\n1,two\n", "B,A\n1,2\n"])
 def test_a_bad_value_or_header_fails_the_read(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)

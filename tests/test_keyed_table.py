@@ -18,14 +18,16 @@ def rows(spark, values):
     return literal_table(spark, values.items(), "key int, value int")
 
 
-def test_it_behaves_like_a_dictionary_across_compactions(spark, table):
+def test_it_behaves_like_a_dictionary_across_compactions(spark, table, tmp_path):
     rng, expected = random.Random(3), {}
     for step in range(7):
         changes = dict.fromkeys(rng.sample([None, *range(6)], 3), rng.choice([step, None]))
         assert table.upsert(rows(spark, changes), f"step-{step}")
         expected |= changes
         assert_rows(table.read(), expected.items())
-    assert len(table.superseded()) == 6
+    *older, newest = sorted(map(str, tmp_path.iterdir()))
+    assert table.superseded() == older
+    assert all(newest in path for path in table.read().inputFiles())
 
 
 def test_a_repeated_change_is_ignored_even_after_compaction(spark, table):

@@ -41,7 +41,9 @@ def test_a_stopped_pipeline_resumes_and_scores_everyone(spark, raw_csv_dir, awkw
 def test_every_fault_of_the_input_is_named_before_anything_is_written(spark, tmp_path):
     tables = {table: awkward_tables()[table] for table in ALL_TABLES if table != BUREAU}
     tables[PAYMENTS] = [{"sk_id_curr": 1, "amt_instalment": 2.0}]
-    with pytest.raises(ValueError, match=r"no bureau\.csv.*installments_payments\.csv lacks"):
+    tables[TEST] = [row | {"hobby": "chess"} for row in tables[TEST]]
+    faults = "application_train.csv lacks hobby.*no bureau.csv.*installments_payments.csv lacks"
+    with pytest.raises(ValueError, match=faults):
         run_pipeline(spark, write_csv_files(tmp_path / "in", tables), f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 

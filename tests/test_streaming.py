@@ -20,8 +20,9 @@ from featurekit.plans.tables import (
     TEST,
     load_table,
 )
+from featurekit.sources.keyed_table import KeyedTable
 from featurekit.streaming import applications, intake, rollups
-from featurekit.streaming.runner import RunOptions, read_inbox, start, wait_for
+from featurekit.streaming.runner import RunOptions, read_inbox, start, upsert_batches, wait_for
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import awkward_tables, write_rows
 
@@ -111,6 +112,18 @@ def test_scores_do_not_depend_on_batch_boundaries(spark, awkward_dir, job_dir, f
     assert sorted(applications.read_output(spark, job_dir).collect()) == sorted(in_parts * 2)
 
 
+def test_a_stateful_stream_runs_through_compactions(spark, job_dir, feed, awkward_dir):
+    table = KeyedTable(spark, f"{job_dir}/counts", ["months_balance"], compact_after=1)
+
+    def count_months(cards):
+        counts = cards.groupBy("months_balance").count()
+        return [start(counts, upsert_batches(table), f"{job_dir}/checkpoint", RunOptions())]
+
+    feed(CARDS, count_months, lose_output="counts/*full-batch-1")
+    at_once = load_table(spark, awkward_dir, CARDS).groupBy("months_balance").count()
+    assert_rows(table.read(), at_once.collect())
+
+
 def test_a_failing_batch_is_raised_and_the_sessions_settings_are_left_alone(spark, tmp_path):
     def fail(batch, batch_id):
         raise RuntimeError("the sink is down")
