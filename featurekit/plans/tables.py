@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,11 +111,31 @@ def find_csv(spark: SparkSession, folder: str, table: str) -> str:
     raise FileNotFoundError(f"{folder} holds no {table}.csv")
 
 
-def load_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def has_table(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether the folder holds the table, in either format."""
+    return exists(spark, f"{folder}/{table}.parquet") or _has_csv(spark, folder, table)
+
+
+def load_csv(
+    spark: SparkSession, folder: str, table: str, known: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read ``<table>.csv``. True and false become 1 and 0, and so are cleaned like other numbers.
+
+    A column that is neither declared nor ``known`` gets the same type in both application files.
+    """
+    others = [other for other in APPLICATIONS if table in APPLICATIONS and other != table]
+    siblings = [find_csv(spark, folder, name) for name in others if _has_csv(spark, folder, name)]
+    types = COLUMN_TYPES[table] | dict(known or {})
+    return _flags_as_numbers(read_csv(spark, find_csv(spark, folder, table), types, siblings))
+
+
+def load_table(
+    spark: SparkSession, folder: str, table: str, known: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read ``<table>.parquet`` from the folder, or ``<table>.csv`` if there is none."""
     if exists(spark, f"{folder}/{table}.parquet"):
-        return spark.read.parquet(f"{folder}/{table}.parquet")
-    return read_csv(spark, find_csv(spark, folder, table), COLUMN_TYPES[table])
+        return _flags_as_numbers(spark.read.parquet(f"{folder}/{table}.parquet"))
+    return load_csv(spark, folder, table, known)
 
 
 def load_tables(
@@ -140,3 +160,12 @@ def report_per_table(
 ) -> DataFrame:
     """Stack the same report on several tables, with each one's name in ``table_name``."""
     return union_tagged(load_tables(spark, folder, tables, report), "table_name")
+
+
+def _has_csv(spark: SparkSession, folder: str, table: str) -> bool:
+    return f"{table}.csv" in map(str.lower, list_names(spark, folder))
+
+
+def _flags_as_numbers(df: DataFrame) -> DataFrame:
+    flags = {name: df[name].cast("int") for name, type_name in df.dtypes if type_name == "boolean"}
+    return df.withColumns(flags) if flags else df

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurekit.sources.scratch import materialize
+from featurekit.sources.files import extend_file, list_names, mark_finished
+from featurekit.sources.scratch import materialize, new_folder
 
 # Quotes are doubled inside a field, a backslash is ordinary, and spaces belong to the value.
 _DIALECT = {
@@ -20,8 +20,8 @@ _DIALECT = {
     "nanValue": "nan",
 }
 
-# About 300 MB of ids and scores: the most that one task should sort and write.
-ROWS_PER_SORTED_FILE = 10_000_000
+# Inferred number types from narrow to wide; any other mix of numbers needs a double.
+_WHOLE_NUMBERS = ("int", "bigint")
 
 
 def schema_of(types: Mapping[str, str]) -> str:
@@ -35,21 +35,39 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv(
-    spark: SparkSession, path: str, declared: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    declared: Mapping[str, str] | None = None,
+    siblings: Sequence[str] = (),
 ) -> DataFrame:
     """Read the columns that the header names, in lower case.
 
-    Columns take their ``declared`` type and the rest are inferred. Inference reads the whole
-    input once more, so it only runs when some column is not declared.
+    Columns take their ``declared`` type and the rest are inferred, together with the ``siblings``
+    that are to be stacked with this input. Inference reads them all once more, so it only runs
+    when some column is not declared.
     """
     types = dict(declared or {})
     names = read_header(spark, path)
-    if not types.keys() >= set(names):
-        inferred = spark.read.csv(path, inferSchema=True, **_DIALECT)
-        types = {name.lower(): type_name for name, type_name in inferred.dtypes} | types
+    if undeclared := [name for name in names if name not in types]:
+        types |= infer_types(spark, [path, *siblings], undeclared)
     return read_typed_csv(spark, path, {name: types[name] for name in names})
 
 
+def infer_types(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> dict[str, str]:
+    """For each column, one type that fits its values in all the files that have any."""
+    files = [spark.read.csv(path, inferSchema=True, **_DIALECT) for path in paths]
+    schemas = [{name.lower(): type_name for name, type_name in df.dtypes} for df in files]
+
+    def settle(name: str) -> str:
+        found = [(df, types[name]) for df, types in zip(files, schemas) if name in types]
+        if len({type_name for _, type_name in found}) > 1:
+            # A column without values is inferred as text, which says nothing about it.
+            found = [item for item in found if not item[0].dropna(subset=f"`{name}`").isEmpty()]
+        return _common_type({type_name for _, type_name in found})
+
+    return {name: settle(name) for name in names}
+
+
 def read_typed_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read files that have exactly these columns.
 
@@ -63,14 +81,35 @@ def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
     df.write.options(**_DIALECT).csv(path, mode="overwrite" if overwrite else "errorifexists")
 
 
-def write_sorted_csv(
-    df: DataFrame, path: str, key: str, rows_per_file: int = ROWS_PER_SORTED_FILE
-) -> None:
-    """Overwrite ``path`` with one CSV file sorted by ``key``.
+def write_sorted_csv(df: DataFrame, path: str, key: str, in_parts: bool = False) -> None:
+    """Overwrite the folder ``path`` with one CSV file sorted by ``key``, however many the rows.
 
-    More rows than ``rows_per_file`` go into several files, which continue each other in the order
-    of their names. Either way the rows are computed once, in parallel, before they are sorted.
+    They are computed, sorted and formatted in parallel, and only the last copy of the finished
+    bytes is serial. ``in_parts`` saves that copy: it leaves several files, each with the header,
+    that continue each other in the order of their names.
     """
-    rows = materialize(df)
-    files = max(1, math.ceil(rows.count() / rows_per_file))
-    write_csv(rows.repartitionByRange(files, key).sortWithinPartitions(key), path, overwrite=True)
+    spark, ordered = df.sparkSession, materialize(df).orderBy(key)
+    if in_parts:
+        write_csv(ordered, path, overwrite=True)
+        return
+    parts = f"{new_folder(spark, 'sorted')}/parts"
+    ordered.write.options(**_DIALECT).csv(parts, header=False)
+    unfinished = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    ordered.limit(0).write.options(**_DIALECT, **unfinished).csv(path, mode="overwrite")
+    (header_file,) = _csv_files(spark, path)
+    extend_file(spark, header_file, _csv_files(spark, parts))
+    mark_finished(spark, path)
+
+
+def _csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The part files in the order of their numbers, which may outgrow their padding."""
+    names = (name for name in list_names(spark, folder) if name.endswith(".csv"))
+    return [f"{folder}/{name}" for name in sorted(names, key=len)]
+
+
+def _common_type(types: set[str]) -> str:
+    if len(types) == 1:
+        return next(iter(types))
+    if types and all(name.startswith((*_WHOLE_NUMBERS, "decimal", "double")) for name in types):
+        return _WHOLE_NUMBERS[-1] if types == set(_WHOLE_NUMBERS) else "double"
+    return "string"

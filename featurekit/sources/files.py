@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -49,18 +51,27 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
+    return json.loads(_read_bytes(spark, path))
+
+
+def extend_file(spark: SparkSession, path: str, sources: Iterable[str]) -> None:
+    """Add other files to the end of a small one. They stream through a buffer, unparsed."""
+    start = _read_bytes(spark, path)
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as target:
+        target.write(start)
+        for source_system, source in (locate(spark, source) for source in sources):
+            with closing(source_system.open(source)) as stream:
+                stream.transferTo(target)
+
+
+def _read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes()
 
 
 def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = locate(spark, path)
-    stream = file_system.create(location)
-    try:
+    with closing(file_system.create(location)) as stream:
         stream.write(content)
-    finally:
-        stream.close()

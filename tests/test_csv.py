@@ -44,11 +44,35 @@ def test_an_existing_output_is_kept_unless_overwriting_is_asked_for(spark, tmp_p
         write_csv(spark.range(2), f"{tmp_path}/out")
 
 
-@pytest.mark.parametrize(("rows_per_file", "files"), [(100, 1), (30, 4)])
-def test_sorted_files_continue_each_other(spark, tmp_path, rows_per_file, files):
+@pytest.mark.parametrize(
+    ("first", "second", "settled"),
+    [
+        ("12\nX", "12", "string"),
+        ("1", "1.5", "double"),
+        ("1", "5000000000", "bigint"),
+        ("7", "", "int"),
+    ],
+)
+def test_files_that_belong_together_get_one_type(spark, tmp_path, first, second, settled):
+    paths = [tmp_path / "first.csv", tmp_path / "second.csv"]
+    for path, values in zip(paths, (first, second)):
+        path.write_text("ID,CODE\n" + "".join(f"1,{value}\n" for value in values.split("\n")))
+    for path, sibling in (paths, paths[::-1]):
+        assert read_csv(spark, str(path), siblings=[str(sibling)]).dtypes[1] == ("code", settled)
+
+
+def test_no_rows_still_make_a_sorted_file_with_its_header(spark, tmp_path):
+    write_sorted_csv(spark.range(0).toDF("ID"), f"{tmp_path}/out", "ID")
+    assert [path.read_text() for path in tmp_path.glob("out/*.csv")] == ["ID\n"]
+
+
+@pytest.mark.usefixtures("cluster_plans")
+@pytest.mark.parametrize(("in_parts", "files"), [(False, 1), (True, 8)])
+def test_a_parallel_sort_makes_one_file_unless_parts_are_wanted(spark, tmp_path, in_parts, files):
     shuffled = spark.range(100, numPartitions=5).select((F.col("id") * 37 % 100).alias("ID"))
     write_sorted_csv(spark.range(3).toDF("ID"), f"{tmp_path}/out", "ID")
-    write_sorted_csv(shuffled, f"{tmp_path}/out", "ID", rows_per_file)
+    write_sorted_csv(shuffled, f"{tmp_path}/out", "ID", in_parts)
+    assert read_typed_csv(spark, f"{tmp_path}/out", {"id": "int"}).count() == 100
     parts = [path.read_text().split() for path in sorted(tmp_path.glob("out/*.csv"))]
     assert [part[0] for part in parts] == ["ID"] * files
     assert [int(line) for part in parts for line in part[1:]] == list(range(100))
