@@ -54,5 +54,6 @@ def _as_doubles(df: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 
 def _pearson(x: str, y: str) -> Column:
-    """NULL for a constant side, where Spark's own ``corr`` fails on a division by zero."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    """NULL for a constant side. Its deviation can't show that: merging tasks leaves it above 0."""
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
