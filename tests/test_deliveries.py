@@ -9,7 +9,8 @@ from featurekit.plans.history import card_features
 from featurekit.plans.tables import CARDS, DELIVERED_LINES, TEST, load_table
 from featurekit.sources.keyed_table import KeyedTable
 from featurekit.sources.literals import literal_table
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, file_times
+from tests.made_up import awkward_tables, write_tables
 
 
 def test_every_line_is_skipped_accepted_or_quarantined_once(spark, awkward_dir, tmp_path):
@@ -28,6 +29,21 @@ def test_rerunning_an_upsert_changes_nothing(spark, awkward_dir, tmp_path):
         assert_matches_sql(merged, deliveries_sql.MERGED_APPLICATIONS, awkward_dir)
 
 
+def test_different_deliveries_into_one_folder_all_count(spark, awkward_dir, tmp_path):
+    tables, output = awkward_tables(), tmp_path / "out"
+    for half in range(2):
+        lines = {DELIVERED_LINES: tables[DELIVERED_LINES][half::2]}
+        data_dir = write_tables(tmp_path / str(half), tables | lines)
+        deliveries.upsert_applications(spark, data_dir, str(output))
+    written = file_times(output)
+    merged = deliveries.upsert_applications(spark, str(tmp_path / "0"), str(output))
+    assert file_times(output) == written
+    expected = f"SELECT * EXCLUDE (outcome) FROM ({deliveries_sql.MERGED_APPLICATIONS})"
+    assert_matches_sql(merged.drop("outcome"), expected, awkward_dir)
+    quarantined = spark.read.parquet(*map(str, output.glob("delivery-*/quarantine.parquet")))
+    assert_matches_sql(quarantined, deliveries_sql.REJECTED_LINES, awkward_dir)
+
+
 def test_an_older_file_merged_later_does_not_replace_newer_rows(spark, awkward_dir, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["sk_id_curr"])
     deliveries.start_applicant_table(table, load_table(spark, awkward_dir, TEST))
