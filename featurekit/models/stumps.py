@@ -1,16 +1,14 @@
 """An additive scorecard: boosted one-split trees on fixed quantile thresholds.
 
-A stump's effect on the residuals of any bin depends only on how many rows that bin shares with
-the stump's two sides. So Spark cross-tabulates the binned columns once, and all stumps follow
-exactly from that table, whose size is set by the columns and bins. The rows are read twice in
-all, not once or more per stump.
+A stump's effect on the residuals of any bin depends only on how many rows that bin shares with the
+stump's two sides. So the binned rows are stored once, and a column is cross-tabulated with all the
+others when it first wins; its later stumps need no pass at all. Each pass is linear in the width.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +18,10 @@ from pyspark.sql import functions as F
 from featurekit.models.metrics import GAIN_TOLERANCE
 from featurekit.operators.binning import assign_bins
 from featurekit.operators.ordering import exact_quantiles
-from featurekit.operators.reshape import stack_column_pairs
+from featurekit.sources.scratch import materialize
 
-# The cross table has a row and a column per bin; this many make 128 MB.
-_MOST_BINS = 4_096
+# A pass also counts the runners-up, which are likely to win soon.
+_COLUMNS_PER_PASS = 8
 
 
 class Stump(NamedTuple):
@@ -36,16 +34,6 @@ class Stump(NamedTuple):
     rmse: float
 
 
-@dataclass(frozen=True)
-class _CrossTable:
-    """Sums over the rows, by bin. Bin b of the column at position c is number c * width + b."""
-
-    width: int
-    shared_rows: np.ndarray
-    label_sums: np.ndarray
-    label_squares: float
-
-
 def boost_stumps(
     df: DataFrame,
     columns: Sequence[str],
@@ -60,69 +48,72 @@ def boost_stumps(
     left, and all other rows, with missing values, go right. Ties go to the first column by name,
     then to the lowest threshold. The result is empty if no threshold separates any rows.
     """
-    width = parts + 1
-    if len(columns) * width > _MOST_BINS:
-        raise ValueError(f"At most {_MOST_BINS // width} columns can be cut into {parts} parts")
     labelled = df.where(F.isnotnull(label))
     quantiles = exact_quantiles(labelled, sorted(columns), parts)
     thresholds = {name: sorted(set(cuts)) for name, cuts in quantiles.items() if cuts}
     if not thresholds:
         return []
-    table = _cross_tabulate(labelled, thresholds, label, width)
-    return list(_boost(table, thresholds, stumps, step))
-
-
-def _cross_tabulate(
-    df: DataFrame, thresholds: Mapping[str, Sequence[float]], label: str, width: int
-) -> _CrossTable:
-    """Count the rows in every two bins. A column's last bin holds its missing values."""
-    bins = [F.nvl(name, F.lit(width - 1)) + at * width for at, name in enumerate(thresholds)]
-    outcome = F.col(label).cast("double")
-    cells = (
-        stack_column_pairs(assign_bins(df, thresholds), bins, [label], with_self=True)
-        .groupBy("value_a", "value_b")
-        .agg(F.count("*"), F.sum(outcome), F.sum(outcome * outcome))
-        .toArrow()
-    )
-    a, b, rows, sums, squares = (column.to_numpy() for column in cells.columns)
-    shared_rows = np.zeros((len(bins) * width,) * 2)
-    shared_rows[a, b] = shared_rows[b, a] = rows
-    label_sums = np.bincount(a[a == b], sums[a == b], len(shared_rows))
-    return _CrossTable(width, shared_rows, label_sums, squares[b < width].sum())
+    # Missing values share the last bin, which lies to the right of every threshold.
+    bins = F.array(*(F.expr(f"nvl(`{name}`, {parts - 1})") for name in thresholds))
+    binned = assign_bins(labelled, thresholds).select(bins, F.col(label).cast("double"))
+    return list(_boost(materialize(binned.toDF("bins", "label")), thresholds, parts, stumps, step))
 
 
 def _boost(
-    table: _CrossTable, thresholds: Mapping[str, Sequence[float]], stumps: int, step: float
+    binned: DataFrame,
+    thresholds: Mapping[str, Sequence[float]],
+    parts: int,
+    stumps: int,
+    step: float,
 ) -> Iterator[Stump]:
-    bin_rows = table.shared_rows.diagonal()
-    rows = bin_rows[: table.width].sum()
-    splits, left_bins = [], []
-    for at, (name, cuts) in enumerate(thresholds.items()):
-        for last_bin, threshold in enumerate(cuts):
-            goes_left = np.zeros(len(bin_rows))
-            goes_left[at * table.width : at * table.width + last_bin + 1] = 1
-            if goes_left @ bin_rows < rows:
-                splits.append((name, threshold))
-                left_bins.append(goes_left)
-    if not splits:
+    """Arrays have a cell per split: by column, and by the last bin that goes left."""
+    names, shape, label = list(thresholds), (len(thresholds), parts), F.col("label")
+    cells = binned.select("*", F.posexplode("bins").alias("column", "bin"))
+    sums = cells.groupBy("column", "bin").agg(F.count("*"), F.sum(label), F.sum(label * label))
+    left_rows, left_labels, left_squares = _as_arrays(sums, shape).cumsum(axis=-1)
+    rows, mean = left_rows[0, -1], left_labels[0, -1] / left_rows[0, -1]
+    squared_error, right_rows = left_squares[0, -1] - rows * mean * mean, rows - left_rows
+    has_threshold = np.arange(parts) < np.array([[len(cuts)] for cuts in thresholds.values()])
+    is_split = has_threshold & (right_rows > 0)
+    if not is_split.any():
         return
 
-    left = np.array(left_bins)
-    left_rows = left @ bin_rows
-    right_rows = rows - left_rows
-    left_of_both = left @ table.shared_rows @ left.T
-    mean = table.label_sums[: table.width].sum() / rows
-    squared_error = table.label_squares - rows * mean * mean
     # Residuals add up to 0 throughout, so each right side holds minus what its left side does.
-    left_residuals = left @ table.label_sums - mean * left_rows
+    left_residuals = left_labels - mean * left_rows
+    scale = 1 / left_rows + 1 / np.maximum(right_rows, 1)
+    left_of_both: dict[int, np.ndarray] = {}
     for _ in range(stumps):
-        gains = left_residuals**2 * (1 / left_rows + 1 / right_rows)
-        best = np.flatnonzero(gains >= gains.max() - GAIN_TOLERANCE)[0]
+        gains = np.where(is_split, left_residuals**2 * scale, -math.inf)
+        column, last_bin = best = tuple(
+            np.argwhere(gains >= gains.max() - GAIN_TOLERANCE)[0].tolist()
+        )
+        if column not in left_of_both:
+            ranking = dict.fromkeys([column, *np.argsort(-gains.max(axis=1)).tolist()])
+            wanted = [at for at in ranking if at not in left_of_both][:_COLUMNS_PER_PASS]
+            left_of_both |= zip(wanted, _cross_tabulate(cells, wanted, shape))
         left_step = step * left_residuals[best] / left_rows[best]
         right_step = -step * left_residuals[best] / right_rows[best]
-        shared = left_of_both[best]
+        shared = left_of_both[column][last_bin]
         left_residuals -= left_step * shared + right_step * (left_rows - shared)
         squared_error = max(squared_error - step * (2 - step) * gains[best], 0.0)
-        yield Stump(
-            *splits[best], float(left_step), float(right_step), math.sqrt(squared_error / rows)
-        )
+        split = names[column], thresholds[names[column]][last_bin]
+        yield Stump(*split, float(left_step), float(right_step), math.sqrt(squared_error / rows))
+
+
+def _cross_tabulate(cells: DataFrame, wanted: Sequence[int], shape: tuple[int, int]) -> np.ndarray:
+    """For each split of the wanted columns and each split of all, the rows left of both."""
+    own = F.posexplode(F.array(*(F.col("bins")[at] for at in wanted))).alias("wanted", "own_bin")
+    counts = cells.select(own, "column", "bin").groupBy(
+        "wanted", "own_bin", "column", "bin"
+    ).count()
+    (shared,) = _as_arrays(counts, (len(wanted), shape[1], *shape))
+    return shared.cumsum(axis=1).cumsum(axis=3)
+
+
+def _as_arrays(sums: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Collect a table of positions, followed by measures, as one array per measure."""
+    columns = [column.to_numpy() for column in sums.toArrow().columns]
+    arrays = np.zeros((len(columns) - len(shape), *shape))
+    for array, values in zip(arrays, columns[len(shape) :]):
+        array[tuple(columns[: len(shape)])] = values
+    return arrays

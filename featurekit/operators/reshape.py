@@ -53,22 +53,20 @@ def stack_by_position(
     )
 
 
-def stack_column_pairs(
-    df: DataFrame, values: Sequence[Column], keep: Sequence[str] = (), with_self: bool = False
-) -> DataFrame:
+def stack_column_pairs(df: DataFrame, values: Sequence[Column]) -> DataFrame:
     """Pair up the non-NULL ``values`` of each single row, to feed an aggregate by column pair.
 
-    Gives their positions ``a`` < ``b`` (or equal, ``with_self``), ``value_a`` and ``value_b``.
-    Rows are never paired with each other, so the work is linear in the number of rows.
+    Gives their positions ``a`` < ``b``, ``value_a`` and ``value_b``. Rows are never paired with
+    each other, so the work is linear in the number of rows.
     """
-    start = F.col("at") + (0 if with_self else 1)
+    start = F.col("at") + 1
     partners = F.slice("values", start + 1, len(values))
     return (
-        stack_by_position(df, values, keep)
-        .select(*keep, "at", "value", F.posexplode(partners).alias("offset", "partner"))
+        stack_by_position(df, values)
+        .select("at", "value", F.posexplode(partners).alias("offset", "partner"))
         .where(F.isnotnull("partner"))
-        .select(*keep, "at", start + F.col("offset"), "value", "partner")
-        .toDF(*keep, "a", "b", "value_a", "value_b")
+        .select("at", start + F.col("offset"), "value", "partner")
+        .toDF("a", "b", "value_a", "value_b")
     )
 
 

@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,10 +14,10 @@ from featurekit.sources.literals import literal_table
 from tests.compare import assert_rows
 
 
-def boost_row_by_row(table):
+def boost_row_by_row(table, columns=numbers(TRAIN), stumps=100):
     """The plain algorithm, which visits every row for every split of every stump."""
     labels, splits = table["target"].to_numpy(), {}
-    for name in sorted(numbers(TRAIN)):
+    for name in sorted(columns):
         values = np.sort(table[name].dropna().to_numpy(float))
         for cut in range(1, 16 if len(values) else 0):
             threshold = float(values[math.ceil(cut * len(values) / 16) - 1])
@@ -23,7 +25,7 @@ def boost_row_by_row(table):
             if not left.all():
                 splits[name, threshold] = left
     residuals = labels - labels.mean()
-    for number in range(1, 101):
+    for number in range(1, stumps + 1):
         gains = {
             split: sum(residuals[side].sum() ** 2 / side.sum() for side in (left, ~left))
             for split, left in splits.items()
@@ -42,6 +44,16 @@ def test_the_cross_table_gives_the_same_scorecard_as_the_rows(spark, request, ta
     assert_rows(boosted_stumps(spark, data_dir), boost_row_by_row(train))
 
 
+def test_a_table_of_300_columns(spark):
+    chance = np.random.default_rng(0)
+    table = pd.DataFrame(chance.random((150, 300)).round(2)).add_prefix("x")
+    columns = list(table)
+    table["target"] = (table["x7"] + table["x299"] + chance.random(150) > 1.8).astype(int)
+    stumps = boost_stumps(spark.createDataFrame(pa.table(table)), columns, "target", stumps=20)
+    numbered = [(number, *stump) for number, stump in enumerate(stumps, start=1)]
+    assert_rows(numbered, boost_row_by_row(table, columns, stumps=20))
+
+
 def test_equal_columns_tie_by_name_and_missing_values_go_right(spark):
     rows = [(1.0, 1.0, 0), (1.0, 1.0, 0), (None, math.nan, 1)]
     df = literal_table(spark, rows, "b double, a double, label int")
