@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from featurekit.operators.reshape import named
 from featurekit.operators.sketches import heavy_keys
 
-# Keeps the list of hot keys, which goes into the plan, to a thousand at most.
-_SMALLEST_HOT_SHARE = 0.002
+# The share of one partition in 30,000, which is as fine as Spark's largest sketch can resolve.
+_SMALLEST_HOT_SHARE = 1 / 30_000
 
 
 def join_features(
