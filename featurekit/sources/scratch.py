@@ -24,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="featurekit-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -34,7 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     folder = f"{shared_folder(spark)}/featurekit-{purpose}-{uuid.uuid4().hex}"
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(spark, folder)
     return folder
 
 
@@ -44,6 +45,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, keeping its partitions and their row order."""
+    """Compute ``df`` once and cut its lineage, keeping its partitions and their row order.
+
+    Like a scratch table, the checkpoint is removed when the application ends.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    _remove_at_exit(df.sparkSession, written.get())
+    return stored
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.deleteOnExit(location)

@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -36,6 +38,22 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(Path(shared_folder(spark)).name in path for path in files)
 
 
+def test_nothing_is_left_in_the_shared_folder_after_exit(tmp_path):
+    script = f"""
+from pyspark.sql import SparkSession
+from featurekit.sources.scratch import checkpoint, materialize
+settings = {{"spark.checkpoint.dir": "{tmp_path}", "spark.ui.enabled": "false"}}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+assert checkpoint(materialize(spark.range(3))).count() == 3
+"""
+    (tmp_path / "not-ours").touch()
+    # The output stays open until the JVM has ended too.
+    options = {"capture_output": True, "check": True, "timeout": 300}
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], **options)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["not-ours"]
+    assert not list(tmp_path.rglob("rdd-*"))
+
+
 def test_concurrent_work_keeps_its_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "risk")
