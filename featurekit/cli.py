@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featurekit.models.boosting import Boosting
 from featurekit.models.validation import settings_grid
 from featurekit.plans import (
+    arrears,
     audits,
     behaviour,
     cleaning,
@@ -19,6 +20,7 @@ from featurekit.plans import (
     encoding,
     features,
     history,
+    peers,
     profiles,
     ratios,
     scorecards,
@@ -42,6 +44,8 @@ _JOB_MODULES = (
     ratios,
     history,
     behaviour,
+    arrears,
+    peers,
     features,
     encoding,
     screening,
@@ -99,6 +103,12 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument("--depths", type=int, nargs="+", default=scoring.TREE_DEPTHS)
     pipeline.add_argument("--bins", type=int, nargs="+", default=scoring.BIN_COUNTS)
     pipeline.add_argument("--trees", type=int, default=Boosting.trees)
+    pipeline.add_argument("--partitions", type=int, help="training tasks; default: one per core")
+
+    score = command("score", _score)
+    score.add_argument("model_dir", help="folder of a tuned model, such as a pipeline's 'model'")
+    score.add_argument("data_dir", help="folder with the applications to score and their history")
+    score.add_argument("output_dir", help="folder for scores.csv and the quarantine")
 
     command("jobs", _list_jobs)
 
@@ -129,10 +139,17 @@ def _session() -> SparkSession:
 
 def _run_pipeline(options: argparse.Namespace) -> None:
     """Run or resume all stages, from raw CSV files to the score file."""
-    grid = settings_grid(options.depths, options.bins, Boosting(trees=options.trees))
+    base = Boosting(trees=options.trees, partitions=options.partitions)
+    grid = settings_grid(options.depths, options.bins, base)
     run_pipeline(_session(), options.input_dir, options.output_dir, options.stop_after, grid)
 
 
+def _score(options: argparse.Namespace) -> None:
+    """Score new applicants with the model of an earlier run, fitting nothing."""
+    folders = options.model_dir, options.data_dir, options.output_dir
+    scoring.score_with_saved_model(_session(), *folders)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the batch jobs."""
     for name, job in batch_jobs().items():
@@ -145,7 +162,7 @@ def _run_job(options: argparse.Namespace) -> None:
     writes = "output_dir" in inspect.signature(job).parameters
     result = job(_session(), options.data_dir, *([options.output_dir] if writes else []))
     if options.output_dir:
-        write_parquet(result, f"{options.output_dir}/result.parquet")
+        write_parquet(result, f"{options.output_dir}/result.parquet", overwrite=True)
     else:
         result.show()
 

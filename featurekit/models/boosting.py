@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from featurekit.concurrency import Item, Result, map_concurrently
 from featurekit.models.vectorizer import FEATURES, Vectorizer
-from featurekit.sources.files import is_finished, mark_finished
+from featurekit.sources.files import is_finished, mark_finished, read_json, write_json
 from featurekit.sources.scratch import checkpoint
 
 LABEL, PREDICTION = "label", "prediction"
@@ -20,25 +20,25 @@ LABEL, PREDICTION = "label", "prediction"
 # Lets all nodes of a tree level share one pass over the rows.
 _HISTOGRAM_MEMORY_MB = 1024
 
-# Every tree level is a Spark job, so tasks must be worth launching: a few partitions are started
-# at the smaller size, and more only when they would exceed the larger (128 MB of binned values).
-_SMALL_PARTITION_CELLS = 4_000_000
-_SMALL_PARTITIONS = 8
-_LARGE_PARTITION_CELLS = 32_000_000
-
 # Beyond this many fits at once, scheduling their jobs takes longer than running them.
 _MOST_CONCURRENT_FITS = 12
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown. The loss is always squared error."""
+    """How trees are grown. The loss is always squared error.
+
+    The rows are spread over ``partitions`` tasks: by default one per core of the cluster, and at
+    least two. MLlib samples each partition to place its bins, so like the seed this number shapes
+    the trees. It is saved with a model; give it again to repeat a fit on another cluster.
+    """
 
     max_depth: int = 5
     max_bins: int = 32
     trees: int = 100
     step: float = 0.1
     seed: int = 123456
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -51,20 +51,18 @@ class TrainingSet:
     partitions: int
 
     @classmethod
-    def prepare(cls, labelled: DataFrame, key: str, vectorizer: Vectorizer) -> TrainingSet:
+    def prepare(
+        cls, labelled: DataFrame, key: str, vectorizer: Vectorizer, partitions: int | None = None
+    ) -> TrainingSet:
         """Vectorize and checkpoint the rows.
 
-        Their layout follows from the data alone, so the sample that MLlib draws to place its
-        bins, and with it the model, does not depend on how the input happened to be split.
+        They are dealt into ``partitions`` by key and sorted, so the model does not depend on how
+        the input happened to be split.
         """
         entry_columns = vectorizer.entry_columns
-        cells = labelled.count() * len(entry_columns)
-        if not cells:
+        if not entry_columns or labelled.isEmpty():
             raise ValueError("There are no labelled rows with features to learn from")
-        partitions = max(
-            min(math.ceil(cells / _SMALL_PARTITION_CELLS), _SMALL_PARTITIONS),
-            math.ceil(cells / _LARGE_PARTITION_CELLS),
-        )
+        partitions = partitions or max(labelled.sparkSession.sparkContext.defaultParallelism, 2)
         arranged = labelled.repartition(partitions, key).sortWithinPartitions(key)
         rows = checkpoint(vectorizer.transform(arranged).select(key, LABEL, FEATURES))
         return cls(rows, key, entry_columns, partitions)
@@ -82,6 +80,8 @@ class TrainingSet:
 
     def fit(self, boosting: Boosting) -> GBTRegressionModel:
         """Grow the trees. MLlib checkpoints its running predictions in the shared folder."""
+        if boosting.partitions not in (None, self.partitions):
+            raise ValueError(f"These rows were prepared for {self.partitions} partitions")
         return GBTRegressor(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -98,7 +98,7 @@ class TrainingSet:
     def run_fits(self, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
         """Run a fit per item, as many at once as it takes to keep the cores busy.
 
-        Each fit caches its own binned copy of the rows, so large data gets fewer at a time.
+        Each fit caches its own binned copy of the rows, so more partitions mean fewer at a time.
         """
         spark = self.rows.sparkSession
         to_fill_cores = math.ceil(3 * spark.sparkContext.defaultParallelism / self.partitions)
@@ -111,12 +111,22 @@ class ScoringModel:
 
     vectorizer: Vectorizer
     trees: GBTRegressionModel
+    boosting: Boosting
 
     @classmethod
     def fit(cls, labelled: DataFrame, key: str, boosting: Boosting) -> ScoringModel:
         """Learn ``label`` from every other column but the key."""
         vectorizer = Vectorizer.fit(labelled, exclude=(key, LABEL))
-        return cls(vectorizer, TrainingSet.prepare(labelled, key, vectorizer).fit(boosting))
+        training = TrainingSet.prepare(labelled, key, vectorizer, boosting.partitions)
+        return cls.fit_prepared(training, vectorizer, boosting)
+
+    @classmethod
+    def fit_prepared(
+        cls, training: TrainingSet, vectorizer: Vectorizer, boosting: Boosting
+    ) -> ScoringModel:
+        """Learn from rows that ``vectorizer`` has prepared already."""
+        settled = replace(boosting, partitions=training.partitions)
+        return cls(vectorizer, training.fit(boosting), settled)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Replace the feature columns with the raw ``prediction``."""
@@ -127,6 +137,7 @@ class ScoringModel:
         if is_finished(spark, folder):
             raise FileExistsError(f"{folder} already holds a model")
         self.vectorizer.save(spark, folder)
+        write_json(spark, f"{folder}/boosting.json", asdict(self.boosting))
         self.trees.write().overwrite().save(f"{folder}/trees")
         mark_finished(spark, folder)
 
@@ -135,4 +146,8 @@ class ScoringModel:
         """Read a model from its folder alone."""
         if not is_finished(spark, folder):
             raise FileNotFoundError(f"{folder} holds no finished model")
-        return cls(Vectorizer.load(spark, folder), GBTRegressionModel.load(f"{folder}/trees"))
+        return cls(
+            Vectorizer.load(spark, folder),
+            GBTRegressionModel.load(f"{folder}/trees"),
+            Boosting(**read_json(spark, f"{folder}/boosting.json")),
+        )

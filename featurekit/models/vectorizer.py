@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.functions.missing import present
@@ -24,20 +24,31 @@ class Vectorizer:
 
     ``widths`` lists the feature columns in vector order with their numbers of entries: first the
     numbers, then columns that already were vectors, then a one-hot block per text column.
+
+    Unless ``exact``, numbers are rounded to single precision. The last digits of a sum depend on
+    how its rows were partitioned, and a tree that split on them would not score reproducibly.
     """
 
     widths: dict[str, int]
     fill_values: FillValues
     categories: Categories | None
+    exact: bool = False
 
     @classmethod
-    def fit(cls, df: DataFrame, exclude: Collection[str] = ()) -> Vectorizer:
-        """Learn from all columns but ``exclude``. Gaps get the column's mean, or 0 without one."""
-        roles = column_roles(df, exclude)
+    def fit(cls, df: DataFrame, exclude: Collection[str] = (), exact: bool = False) -> Vectorizer:
+        """Learn from all columns but ``exclude``. Gaps get the column's mean, or 0 without one.
+
+        Booleans count as 1 and 0. A column that is no number, text or vector either is refused.
+        """
+        flags = [name for name, type_name in df.dtypes if type_name == "boolean"]
+        df = _as_doubles(df.drop(*exclude), flags)
+        roles, vectors = column_roles(df), vector_sizes(df)
+        if unusable := [f"{n} ({t})" for n, t in df.dtypes if n in roles.excluded - vectors.keys()]:
+            raise ValueError(f"Convert or exclude these columns: {', '.join(unusable)}")
         categories = Categories.fit(df, roles.categorical) if roles.categorical else None
-        widths = dict.fromkeys(roles.numerical, 1) | vector_sizes(df.drop(*exclude))
+        widths = dict.fromkeys(roles.numerical, 1) | vectors
         widths |= {name: categories.sizes[name] for name in roles.categorical}
-        return cls(widths, _mean_fills(df, roles.numerical), categories)
+        return cls(widths, _mean_fills(df, roles.numerical), categories, exact)
 
     @property
     def entry_columns(self) -> list[str]:
@@ -47,6 +58,8 @@ class Vectorizer:
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the feature columns with ``features``. No row is dropped for its gaps."""
         prepared = self.fill_values.transform(_as_doubles(df, self.fill_values.values))
+        if not self.exact:
+            prepared = prepared.withColumns({n: _rounded(n) for n in self.fill_values.values})
         text = self.categories.sizes if self.categories else {}
         if self.categories:
             prepared = self.categories.transform(prepared)
@@ -61,7 +74,7 @@ class Vectorizer:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the feature order, fill values and categories, replacing earlier ones."""
         layout = {"widths": self.widths, "has_categories": self.categories is not None}
-        write_json(spark, f"{folder}/feature_order.json", layout)
+        write_json(spark, f"{folder}/feature_order.json", layout | {"exact": self.exact})
         self.fill_values.save(spark, f"{folder}/fill_values.json")
         if self.categories:
             self.categories.save(f"{folder}/categories.parquet", overwrite=True)
@@ -75,6 +88,7 @@ class Vectorizer:
             layout["widths"],
             FillValues.load(spark, f"{folder}/fill_values.json"),
             Categories.load(spark, dictionary) if layout["has_categories"] else None,
+            layout.get("exact", True),
         )
 
 
@@ -86,6 +100,12 @@ def _mean_fills(df: DataFrame, columns: Sequence[str]) -> FillValues:
 
 
 def _as_doubles(df: DataFrame, columns: Collection[str]) -> DataFrame:
-    """Widen whole numbers, so that they can take a mean with its fraction."""
+    """Widen whole numbers and booleans, so that they can take a mean with its fraction."""
     narrow = [name for name, type_name in df.dtypes if name in columns and type_name != "double"]
     return df.withColumns({name: F.expr(f"double(`{name}`)") for name in narrow})
+
+
+def _rounded(name: str) -> Column:
+    """Single precision within its range; a variance that is only rounding noise becomes 0."""
+    size, value = f"abs(`{name}`)", f"`{name}`"
+    return F.expr(f"if({size} < 1e-9, 0, if({size} < 1e38, double(float({value})), {value}))")

@@ -13,7 +13,6 @@ from featurekit.operators.columns import column_roles, drop_matching, move_last
 from featurekit.operators.impute import FillValues, Gaps, measure_gaps
 from featurekit.plans.tables import (
     ALL_TABLES,
-    COLUMN_TYPES,
     LABEL,
     TARGET,
     TEST,
@@ -21,9 +20,10 @@ from featurekit.plans.tables import (
     UNLABELLED,
     find_csv,
     ids_and_label,
+    load_csv,
     load_table,
 )
-from featurekit.sources.csv import read_csv, read_typed_csv, write_csv
+from featurekit.sources.csv import read_typed_csv, write_csv
 from featurekit.sources.files import exists, is_finished, read_json, write_json
 from featurekit.sources.literals import literal_table
 from featurekit.sources.scratch import new_folder
@@ -44,6 +44,13 @@ class CleaningReport(NamedTuple):
     missing_left: int
 
 
+class CleanedTable(NamedTuple):
+    """A table's cleaned rows, and the values that filled their gaps."""
+
+    rows: DataFrame
+    fill_values: FillValues
+
+
 _REPORT_SCHEMA = """
     table_name string, row_count bigint, columns_in int, columns_out int,
     numbers_filled bigint, texts_filled bigint, missing_left bigint
@@ -64,10 +71,11 @@ def reshape_table(table: str, raw: DataFrame) -> DataFrame:
     return raw
 
 
-def clean_table(table: str, raw: DataFrame) -> DataFrame:
+def clean_table(table: str, raw: DataFrame) -> CleanedTable:
     """Reshape a table and fill its gaps from its own rows. Ids and labels are never filled."""
     shaped = reshape_table(table, raw)
-    return FillValues.fit(shaped, ids_and_label(shaped)).transform(shaped)
+    fill_values = FillValues.fit(shaped, ids_and_label(shaped))
+    return CleanedTable(fill_values.transform(shaped), fill_values)
 
 
 def clean_file(spark: SparkSession, input_dir: str, output_dir: str, table: str) -> CleaningReport:
@@ -76,9 +84,8 @@ def clean_file(spark: SparkSession, input_dir: str, output_dir: str, table: str)
     ``<table>.json`` beside the output records its column types, each column's missing values and
     what filled them. A finished output is never overwritten; a half-written one is redone.
     """
-    source, target = find_csv(spark, input_dir, table), f"{output_dir}/{table}.csv"
     _require_unfinished(spark, output_dir, table)
-    raw = read_csv(spark, source, COLUMN_TYPES[table])
+    raw, target = load_csv(spark, input_dir, table), f"{output_dir}/{table}.csv"
     shaped = reshape_table(table, raw)
     gaps = measure_gaps(shaped, ids_and_label(shaped))
     report = _report(table, raw, shaped, gaps)
@@ -120,6 +127,13 @@ def read_cleaned(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     return read_typed_csv(spark, path, types)
 
 
+def read_cleaned_table(spark: SparkSession, output_dir: str, table: str) -> CleanedTable:
+    """Read a cleaned table together with the values that filled it."""
+    rows = read_cleaned(spark, output_dir, table)
+    record = read_json(spark, f"{output_dir}/{table}.json")
+    return CleanedTable(rows, FillValues(record["fill_values"]))
+
+
 def impute_test_from_train(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -35,6 +35,19 @@ SELECT sk_id_curr, if(label = -23, 'test', 'train') AS split,
 FROM wide, {ranked_values("wide", _WIDE_TEXT)} WHERE label IS NOT NULL
 """
 
+_NUMBERS = f"COLUMNS(* EXCLUDE (label, {each('@', _WIDE_TEXT)}))"
+
+SPLIT_SHAPES = f"""
+WITH wide AS MATERIALIZED ({FEATURE_TABLE}), gaps AS (
+    SELECT label, list_sum([*COLUMNS(* EXCLUDE (label))]) AS gaps
+    FROM (SELECT label, ({_NUMBERS} IS NULL)::INT FROM wide)
+), datasets(dataset, column_count) AS (VALUES ('wide', 153), ('train', 153), ('test', 152))
+SELECT dataset, count(gaps) AS row_count, column_count,
+    count(gaps) - count(label) AS null_label_rows, coalesce(sum(gaps), 0)::BIGINT AS null_numbers
+FROM datasets LEFT JOIN gaps ON dataset = 'wide' OR (label = -23) = (dataset = 'test')
+GROUP BY ALL
+"""
+
 _APPLICATIONS = or_null_row(LABELLED_APPLICATIONS)
 
 CATEGORY_DICTIONARY = f"""

@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurekit.concurrency import map_concurrently
 from featurekit.operators.columns import column_roles
 from featurekit.operators.joins import join_features
 from featurekit.plans import history
-from featurekit.plans.cleaning import clean_table
+from featurekit.plans.cleaning import CleanedTable, clean_table
 from featurekit.plans.ratios import RATIO_INPUTS, with_ratios
 from featurekit.plans.tables import (
     ALL_TABLES,
@@ -25,7 +26,7 @@ from featurekit.plans.tables import (
     TARGET,
     TEST,
     TRAIN,
-    load_tables,
+    load_table,
 )
 
 # The columns that the features name. All others are optional.
@@ -58,13 +59,22 @@ def feature_table(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     return join_features(applications, history_features(cleaned), APPLICANT_ID)
 
 
+def clean_tables(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = ALL_TABLES
+) -> dict[str, CleanedTable]:
+    """Clean raw tables without writing them, reading only the columns that features use."""
+
+    def clean(table: str) -> CleanedTable:
+        return clean_table(table, feature_inputs(table, load_table(spark, data_dir, table)))
+
+    return dict(zip(tables, map_concurrently(spark, clean, tables)))
+
+
 def load_cleaned(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = ALL_TABLES
 ) -> dict[str, DataFrame]:
-    """Clean raw tables without writing them, reading only the columns that features use."""
-    return load_tables(
-        spark, data_dir, tables, lambda table, raw: clean_table(table, _feature_inputs(table, raw))
-    )
+    """The rows of ``clean_tables``."""
+    return {table: cleaned.rows for table, cleaned in clean_tables(spark, data_dir, tables).items()}
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +85,8 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(load_cleaned(spark, data_dir))
 
 
-def _feature_inputs(table: str, raw: DataFrame) -> DataFrame:
+def feature_inputs(table: str, raw: DataFrame) -> DataFrame:
+    """The columns of a table that features are made from."""
     if table in (TRAIN, TEST, CARDS):
         return raw
     text = column_roles(raw).categorical if table == PREVIOUS else []

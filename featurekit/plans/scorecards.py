@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from featurekit.models.logistic import LogisticScorecard
 from featurekit.models.metrics import score_bands, separation
 from featurekit.models.stumps import boost_stumps
 from featurekit.models.validation import baseline_errors
 from featurekit.operators.columns import column_roles
-from featurekit.plans.tables import APPLICANT_ID, TARGET, TRAIN, ids_and_label, load_table
+from featurekit.plans.scoring import next_model_folder, stored_feature_splits
+from featurekit.plans.tables import APPLICANT_ID, LABEL, TARGET, TRAIN, ids_and_label, load_table
 from featurekit.sources.literals import literal_table
+from featurekit.sources.scratch import new_folder
 
 # Scores bought from outside, from 0 to 1; lower is riskier.
 EXTERNAL_SCORES = ("ext_source_1", "ext_source_2", "ext_source_3")
@@ -42,6 +46,25 @@ def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, rows, _STUMP_SCHEMA)
 
 
+def logistic_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each unlabelled applicant's default probability by a saved, penalised logistic regression.
+
+    It uses the wide table's numbers and the application's own text. The probability is NULL, and
+    nothing is saved, unless some labelled applicants defaulted and some repaid.
+    """
+    labelled, unlabelled = stored_feature_splits(spark, data_dir)
+    history_text = (name for name in column_roles(labelled).categorical if name.endswith("_first"))
+    labelled = labelled.where(F.col(LABEL).isin(0, 1)).drop(*history_text)
+    if labelled.select(LABEL).distinct().count() < 2:
+        return unlabelled.select(APPLICANT_ID, F.lit(None).cast("double").alias("probability"))
+    model_dir = next_model_folder(spark, output_dir or new_folder(spark, "logistic"))
+    LogisticScorecard.fit(labelled, APPLICANT_ID).save(spark, model_dir)
+    scorecard = LogisticScorecard.load(spark, model_dir)
+    return scorecard.predict(unlabelled).select(APPLICANT_ID, "probability")
+
+
 def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RMSE, exact area under the ROC curve and separation of each external score."""
     train = load_table(spark, data_dir, TRAIN)

@@ -8,22 +8,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekit.concurrency import map_concurrently
 from featurekit.functions.arithmetic import floor_at_zero
 from featurekit.models.boosting import PREDICTION, Boosting, ScoringModel, TrainingSet
-from featurekit.models.explain import top_contributions
+from featurekit.models.explain import top_contributions, value_of
 from featurekit.models.validation import best_trial, cross_validate, settings_grid
 from featurekit.models.vectorizer import Vectorizer
-from featurekit.operators.rows import first_rows, split_on_label
-from featurekit.plans.encoding import read_encoded_splits, write_encoded_splits
-from featurekit.plans.features import build_feature_table
-from featurekit.plans.tables import APPLICANT_ID, LABEL, TARGET, UNLABELLED
+from featurekit.operators.rows import blank_missing, first_rows, split_on_label, union_tagged
+from featurekit.plans.cleaning import reshape_table
+from featurekit.plans.deliveries import FIELDS, ingest, latest_applications
+from featurekit.plans.encoding import read_categories, read_encoded_splits, write_encoded_splits
+from featurekit.plans.features import build_feature_table, clean_tables, feature_table
+from featurekit.plans.recipe import Recipe
+from featurekit.plans.tables import (
+    APPLICANT_ID,
+    DELIVERED_LINES,
+    LABEL,
+    TARGET,
+    TEST,
+    UNLABELLED,
+    has_table,
+    load_table,
+    load_tables,
+)
 from featurekit.sources.csv import read_typed_csv, write_sorted_csv
 from featurekit.sources.files import is_finished, list_names, write_json
-from featurekit.sources.scratch import checkpoint, new_folder
+from featurekit.sources.scratch import materialize, new_folder
 
 # The tree depths and numbers of bins that tuning chooses from.
 TREE_DEPTHS = (4, 5, 6, 7)
@@ -36,19 +52,22 @@ REASONS_PER_APPLICANT = 4
 
 def stored_feature_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The wide table's labelled rows and its rows to be scored, computed once for many passes."""
-    return split_on_label(checkpoint(build_feature_table(spark, data_dir)), LABEL, UNLABELLED)
+    return split_on_label(materialize(build_feature_table(spark, data_dir)), LABEL, UNLABELLED)
 
 
-def tune_model(train: DataFrame, folder: str, grid: Sequence[Boosting] = TUNING_GRID) -> None:
+def tune_model(
+    train: DataFrame, recipe: Recipe, folder: str, grid: Sequence[Boosting] = TUNING_GRID
+) -> None:
     """Cross-validate every setting, refit the best on all rows and save it in ``folder``.
 
-    ``tuning.json`` beside the model lists the errors of all settings.
+    The ``recipe`` that made the rows is saved with it, so the folder is all that a later run needs.
+    ``tuning.json`` there lists the errors of all settings.
     """
     spark = train.sparkSession
     if is_finished(spark, folder):
         raise FileExistsError(f"{folder} already holds a model")
     vectorizer = Vectorizer.fit(train, exclude=(APPLICANT_ID, LABEL))
-    training = TrainingSet.prepare(train, APPLICANT_ID, vectorizer)
+    training = TrainingSet.prepare(train, APPLICANT_ID, vectorizer, grid[0].partitions)
     trials = cross_validate(training, grid)
     best = best_trial(trials)
     tuning = [
@@ -56,7 +75,8 @@ def tune_model(train: DataFrame, folder: str, grid: Sequence[Boosting] = TUNING_
         for trial in trials
     ]
     write_json(spark, f"{folder}/tuning.json", tuning)
-    ScoringModel(vectorizer, training.fit(best.boosting)).save(spark, folder)
+    recipe.save(spark, folder)
+    ScoringModel.fit_prepared(training, vectorizer, best.boosting).save(spark, folder)
 
 
 def score(model: ScoringModel, applicants: DataFrame) -> DataFrame:
@@ -85,14 +105,42 @@ def train_and_score(
 ) -> DataFrame:
     """Tune on the encoded train split, and score the test split with the model as saved."""
     folder = output_dir or new_folder(spark, "scoring")
-    write_encoded_splits(checkpoint(build_feature_table(spark, data_dir)), f"{folder}/encoded")
+    cleaned = clean_tables(spark, data_dir)
+    wide = feature_table({table: rows for table, (rows, _) in cleaned.items()})
+    write_encoded_splits(materialize(wide), f"{folder}/encoded")
     train, test = read_encoded_splits(spark, f"{folder}/encoded")
-    model_dir = _next_model_folder(spark, folder)
-    tune_model(train, model_dir, grid)
+    model_dir = next_model_folder(spark, folder)
+    recipe = Recipe.of(cleaned, read_categories(spark, f"{folder}/encoded"))
+    tune_model(train, recipe, model_dir, grid)
     write_score_file(score(ScoringModel.load(spark, model_dir), test), f"{folder}/scores.csv")
     return read_score_file(spark, f"{folder}/scores.csv")
 
 
+def score_with_saved_model(
+    spark: SparkSession, model_dir: str, data_dir: str, output_dir: str
+) -> DataFrame:
+    """Score applicants with the tuned model of an earlier run, and overwrite ``scores.csv``.
+
+    Nothing is fitted and no labelled application is read, so a score depends only on the model and
+    on that applicant's own rows. ``source`` is ``test`` for the applications to be scored. If the
+    folder has delivered lines, their new applicants are scored too, as ``delivered``, and bad lines
+    go to ``delivery/quarantine.parquet``. An absent model, table or column fails before any write.
+    """
+    model, recipe = ScoringModel.load(spark, model_dir), Recipe.load(spark, model_dir)
+    tables = recipe.load_inputs(spark, data_dir)
+    applications = tables[TEST].withColumn("_source", F.lit("test"))
+    if has_table(spark, data_dir, DELIVERED_LINES):
+        accepted = ingest(load_table(spark, data_dir, DELIVERED_LINES), f"{output_dir}/delivery")
+        new = latest_applications(accepted).join(applications, APPLICANT_ID, "left_anti")
+        delivered = new.select(*FIELDS, F.lit("delivered").alias("_source"))
+        applications = applications.unionByName(delivered, allowMissingColumns=True)
+    predicted = model.predict(recipe.encode(tables | {TEST: applications}))
+    target = floor_at_zero(F.col(PREDICTION)).alias(TARGET)
+    scores = materialize(predicted.select(APPLICANT_ID, F.col("_source").alias("source"), target))
+    write_score_file(scores, f"{output_dir}/scores.csv")
+    return scores
+
+
 def batch_score(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Score every unlabelled applicant with one untuned model, writing nothing."""
     labelled, unlabelled = stored_feature_splits(spark, data_dir)
@@ -116,7 +164,7 @@ def saved_model_rescore(
     folder = output_dir or new_folder(spark, "rescore")
     labelled, unlabelled = stored_feature_splits(spark, data_dir)
     fitted = ScoringModel.fit(labelled, APPLICANT_ID, boosting)
-    model_dir = _next_model_folder(spark, folder)
+    model_dir = next_model_folder(spark, folder)
     fitted.save(spark, model_dir)
     rescored = score(ScoringModel.load(spark, model_dir), unlabelled)
     write_score_file(rescored, f"{folder}/scores.csv")
@@ -127,33 +175,86 @@ def saved_model_rescore(
     )
 
 
+def calibrate_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Turn scores into default probabilities, by isotonic regression on held-out scores.
+
+    Labelled applicants are scored by trees that never saw them, and the others by trees fitted on
+    all. ``probability`` is the non-decreasing function of the former's scores that is closest to
+    their labels, linear in between. It is saved with the model, as ``calibration``.
+    """
+    labelled, unlabelled = stored_feature_splits(spark, data_dir)
+    vectorizer = Vectorizer.fit(labelled, exclude=(APPLICANT_ID, LABEL))
+    training = TrainingSet.prepare(labelled, APPLICANT_ID, vectorizer, boosting.partitions)
+    fits = (
+        partial(cross_validate, training, [boosting]),
+        partial(ScoringModel.fit_prepared, training, vectorizer, boosting),
+    )
+    (trial,), model = map_concurrently(spark, lambda fit: fit(), fits)
+    unknown = model.predict(unlabelled).withColumn(LABEL, F.lit(None))
+    splits = {"train": trial.out_of_fold().select(unknown.columns), "test": unknown}
+    floored = floor_at_zero(F.col(PREDICTION)).alias("score")
+    scores = materialize(
+        union_tagged(splits, "split").select(APPLICANT_ID, "split", LABEL, floored)
+    )
+    if trial.mean_rmse is None:
+        return scores.withColumn("probability", F.lit(None).cast("double"))
+    regression = IsotonicRegression(
+        featuresCol="score", labelCol=LABEL, predictionCol="probability"
+    )
+    calibration = regression.fit(scores.where(F.col("split") == "train"))
+    model_dir = next_model_folder(spark, output_dir or new_folder(spark, "calibrated"))
+    calibration.save(f"{model_dir}/calibration")
+    model.save(spark, model_dir)
+    return calibration.transform(scores)
+
+
 def score_reason_codes(
     spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Up to four features per scored applicant that raised their risk most, strongest first.
 
     ``contribution`` is what the feature added to ``base_value``, the prediction for an average
-    applicant. ``feature_value`` is the wide table's, so NULL means absent history or an undefined
-    ratio. An applicant whose risk nothing raised keeps one row without a feature.
+    applicant. ``feature_value`` is what the applicant's own records give, with nothing filled.
+    ``was_filled`` says that the model saw another value, because some or all of it was missing.
+    An applicant whose risk nothing raised keeps one row without a feature.
     """
     labelled, unlabelled = stored_feature_splits(spark, data_dir)
     model = ScoringModel.fit(labelled, APPLICANT_ID, boosting)
+    columns = list(model.vectorizer.widths)
+    raw = load_tables(spark, data_dir, then=lambda name, df: blank_missing(reshape_table(name, df)))
+    _, unfilled = split_on_label(materialize(feature_table(raw)), LABEL, UNLABELLED)
+    given, seen = F.col("_given"), F.col("value")
+    # Sums of the same rows may differ in their last digits.
+    gap = F.abs(given.try_cast("double") - seen.try_cast("double"))
+    is_own = (given == seen) | (gap <= 1e-9 * (1 + F.abs(seen.try_cast("double"))))
+    reason = {
+        "feature": F.col("column_name"),
+        "feature_value": given,
+        "was_filled": ~F.coalesce(is_own, F.lit(False)),
+        "contribution": F.col("contribution"),
+    }
     raised = F.col("contribution") > 0
-    reason = {"feature": "column_name", "feature_value": "value", "contribution": "contribution"}
     return (
         top_contributions(model, unlabelled, APPLICANT_ID, REASONS_PER_APPLICANT)
         .where(raised | (F.col("position") == 1))
+        .join(unfilled.select(APPLICANT_ID, F.struct(*columns).alias("_cells")), APPLICANT_ID)
+        .withColumn("_given", value_of("_cells", columns, F.col("column_name")))
         .select(
             APPLICANT_ID,
             "position",
-            *(F.when(raised, F.col(source)).alias(name) for name, source in reason.items()),
+            *(F.when(raised, value).alias(name) for name, value in reason.items()),
             "base_value",
             floor_at_zero(F.col(PREDICTION)).alias(TARGET),
         )
     )
 
 
-def _next_model_folder(spark: SparkSession, folder: str) -> str:
+def next_model_folder(spark: SparkSession, folder: str) -> str:
     """A new ``models/<number>``: a rerun replaces the scores but keeps the models behind them."""
     numbers = [int(name) for name in list_names(spark, f"{folder}/models") if name.isdigit()]
     return f"{folder}/models/{max(numbers, default=0) + 1:04d}"

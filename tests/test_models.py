@@ -121,3 +121,34 @@ def test_elimination_keeps_the_informative_columns_and_stops_when_it_loses_one(t
     assert [len(step.columns) for step in steps] == [5, 2, 1]
     assert [step.is_accepted for step in steps] == [True, True, False]
     assert steps[1].columns == ["kind", "size"]
+
+
+def test_elimination_takes_a_smaller_step_when_halving_loses_too_much(spark):
+    # The label is the majority of three bits, and the other two columns are noise.
+    rows = [
+        (n, int((n % 8).bit_count() > 1), *(n >> bit & 1 for bit in range(5))) for n in range(192)
+    ]
+    table = literal_table(spark, rows, "id int, label int, a int, b int, c int, y int, z int")
+    training = TrainingSet.prepare(table, "id", Vectorizer.fit(table, ["id", "label"]))
+    steps = eliminate_backward(training, Boosting(max_depth=3, trees=1))
+    assert [(len(step.columns), step.is_accepted) for step in steps[:2]] == [(5, True), (2, False)]
+    assert sorted([step for step in steps if step.is_accepted][-1].columns) == ["a", "b", "c"]
+
+
+def test_training_is_parallel_by_default_and_its_layout_is_saved(spark, labelled, model, tmp_path):
+    assert model.boosting.partitions == max(spark.sparkContext.defaultParallelism, 2)
+    boosting = Boosting(max_depth=1, trees=1, partitions=3)
+    ScoringModel.fit(labelled, "id", boosting).save(spark, str(tmp_path))
+    assert ScoringModel.load(spark, str(tmp_path)).boosting == boosting
+    training = TrainingSet.prepare(labelled, "id", model.vectorizer, partitions=5)
+    assert training.rows.rdd.getNumPartitions() == 5
+    with pytest.raises(ValueError, match="5 partitions"):
+        training.fit(boosting)
+
+
+def test_booleans_are_features_and_unusable_types_are_named(spark):
+    table = spark.range(3).selectExpr("id", "nullif(id, 2) = 1 AS flag", "current_date() AS day")
+    with pytest.raises(ValueError, match=r"day \(date\)"):
+        Vectorizer.fit(table, ["id"])
+    rows = Vectorizer.fit(table, ["id", "day"]).transform(table).orderBy("id").collect()
+    assert [list(row.features) for row in rows] == [[0], [1], [0.5]]

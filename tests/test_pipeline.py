@@ -1,5 +1,9 @@
 import json
 import math
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -8,9 +12,10 @@ from featurekit.models.boosting import Boosting
 from featurekit.plans.features_sql import FEATURE_TABLE
 from featurekit.plans.history_sql import POS_CASH_FEATURES
 from featurekit.plans.pipeline import read_scores, run_pipeline
-from featurekit.plans.tables import ALL_TABLES, BUREAU, PAYMENTS, TEST
+from featurekit.plans.scoring import score_with_saved_model
+from featurekit.plans.tables import ALL_TABLES, BUREAU, DELIVERED_LINES, PAYMENTS, TEST, TRAIN
 from tests.compare import assert_matches_sql, file_times
-from tests.made_up import awkward_tables, write_csv_files
+from tests.made_up import awkward_tables, write_csv_files, write_tables
 
 QUICK_GRID = [Boosting(max_depth=2, trees=2), Boosting(max_depth=3, trees=2)]
 
@@ -38,6 +43,52 @@ def test_a_stopped_pipeline_resumes_and_scores_everyone(spark, raw_csv_dir, awkw
     assert min(tuning, key=lambda trial: sum(trial["fold_rmse"]))["is_best"]
 
 
+@pytest.fixture(scope="module")
+def extended_run(spark, tmp_path_factory):
+    """A finished run with undeclared columns: a boolean, and a code that is text only in train."""
+    folder, tables = tmp_path_factory.mktemp("extended"), awkward_tables()
+    for table, codes in ((TRAIN, ["012", "X"]), (TEST, ["012", "7"])):
+        for at, row in enumerate(tables[table]):
+            row |= {"is_online": [True, False, None][at % 3], "branch": codes[at % 2]}
+    input_dir = write_csv_files(folder / "in", {table: tables[table] for table in ALL_TABLES})
+    run_pipeline(spark, input_dir, f"{folder}/out", grid=[Boosting(max_depth=5, trees=3)])
+    return tables, folder / "out"
+
+
+def test_undeclared_columns_become_features(extended_run):
+    widths = json.loads((extended_run[1] / "model" / "feature_order.json").read_text())["widths"]
+    assert (widths["is_online"], widths["branch_onehot_encoded"]) == (1, 3)
+
+
+def test_a_new_process_repeats_the_scores_from_the_model_folder(spark, extended_run, tmp_path):
+    tables, earlier = extended_run
+    some = {table: tables[table] for table in ALL_TABLES if table != TRAIN}
+    data_dir = write_csv_files(tmp_path / "in", some | {TEST: tables[TEST][::2]})
+    write_tables(tmp_path / "in", {DELIVERED_LINES: tables[DELIVERED_LINES]})
+    settings = "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=3 pyspark-shell"
+    subprocess.run(
+        [sys.executable, "-m", "featurekit", "score", earlier / "model", data_dir, tmp_path],
+        cwd=Path(__file__).parents[1],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": settings},
+        check=True,
+        timeout=600,
+    )
+    before, after = (dict(read_scores(spark, str(run)).collect()) for run in (earlier, tmp_path))
+    known = {row["sk_id_curr"] for row in tables[TEST][::2]}
+    assert {key: after[key] for key in known} == {key: before[key] for key in known}
+    assert after.keys() > known and all(0 <= score < math.inf for score in after.values())
+    assert not spark.read.parquet(f"{tmp_path}/delivery/quarantine.parquet").isEmpty()
+
+
+def test_scoring_later_fails_early_without_its_model_or_input(spark, extended_run, tmp_path):
+    data_dir = write_csv_files(tmp_path / "in", {TEST: awkward_tables()[TEST]})
+    with pytest.raises(FileNotFoundError, match="no finished model"):
+        score_with_saved_model(spark, str(tmp_path), data_dir, f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="application_test lacks branch, is_online.*no bureau"):
+        score_with_saved_model(spark, f"{extended_run[1]}/model", data_dir, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_every_fault_of_the_input_is_named_before_anything_is_written(spark, tmp_path):
     tables = {table: awkward_tables()[table] for table in ALL_TABLES if table != BUREAU}
     tables[PAYMENTS] = [{"sk_id_curr": 1, "amt_instalment": 2.0}]
@@ -49,7 +100,8 @@ def test_every_fault_of_the_input_is_named_before_anything_is_written(spark, tmp
 
 
 def test_the_command_line_runs_a_job_on_csv_files(spark, raw_csv_dir, awkward_dir, tmp_path):
-    main(["job", "rollup_pos_cash", raw_csv_dir, "--output-dir", str(tmp_path)])
+    for _ in range(2):
+        main(["job", "rollup_pos_cash", raw_csv_dir, "--output-dir", str(tmp_path)])
     result = spark.read.parquet(f"{tmp_path}/result.parquet")
     assert_matches_sql(result, POS_CASH_FEATURES, awkward_dir)
 

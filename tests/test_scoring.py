@@ -1,15 +1,22 @@
-"""The model jobs on the sample tables, with few trees so that they finish in seconds."""
+"""The model jobs on the sample tables, mostly with few trees so that they finish in seconds."""
 
+import json
 import math
+import os
 from statistics import correlation, fmean, pstdev
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from featurekit.models.boosting import Boosting
 from featurekit.models.validation import settings_grid
-from featurekit.plans import scoring, studies
+from featurekit.plans import scorecards, scoring, studies
+from featurekit.plans.features_sql import FEATURE_TABLE
 from featurekit.plans.tables import TEST, TRAIN
+from tests.compare import connect
+from tests.made_up import awkward_tables, write_tables
 
 QUICK = Boosting(max_depth=3, trees=4)
 QUICK_GRID = settings_grid([2, QUICK.max_depth], [QUICK.max_bins], QUICK)
@@ -75,8 +82,90 @@ def test_all_views_of_the_scores_agree(spark, sample_dir, labels, external_score
     assert any("ext_source" in row.feature for row in reasons if row.sk_id_curr == riskiest)
 
 
-def test_fitted_values(spark, sample_dir, labels):
-    rows = studies.gbt_fit(spark, sample_dir, QUICK).collect()
+def test_a_reason_never_quotes_a_filled_value_as_the_applicants_own(spark, tmp_path):
+    # Risk lies in the middle of this score, which is where its gaps are filled.
+    tables = awkward_tables()
+    for at, row in enumerate(tables[TRAIN] + tables[TEST]):
+        row |= {
+            "ext_source_2": [0.1, 0.5, 0.9, None, math.nan][at % 5],
+            "target": int(at % 5 not in (0, 2)),
+        }
+    reasons = scoring.score_reason_codes(spark, write_tables(tmp_path, tables), QUICK).collect()
+    quoted = {
+        r.sk_id_curr: (r.feature_value, r.was_filled)
+        for r in reasons
+        if r.feature == "ext_source_2"
+    }
+    assert quoted == {
+        row["sk_id_curr"]: ("0.5", False) if row["ext_source_2"] == 0.5 else (None, True)
+        for row in tables[TEST]
+        if row["target"]
+    }
+
+
+def test_calibration_is_the_closest_rising_function(spark, sample_dir, labels, tmp_path):
+    rows = scoring.calibrate_scores(spark, sample_dir, str(tmp_path), QUICK).toPandas()
+    train = rows[rows["split"] == "train"]
+    held_out = studies.out_of_fold_scores(spark, sample_dir, QUICK).select("sk_id_curr", "score")
+    assert dict(zip(train["sk_id_curr"], train["score"])) == dict(held_out.collect())
+    # Isotonic regression by its max-min formula: means over all runs of distinct scores.
+    by_score = train.groupby("score")["label"].agg(["sum", "count"])
+    sums, counts = (np.append(0, by_score[name].cumsum()) for name in ("sum", "count"))
+    means = (sums[1:] - sums[:-1, None]) / np.maximum(counts[1:] - counts[:-1, None], 1)
+    fitted = [means[: at + 1, at:].min(axis=1).max() for at in range(len(by_score))]
+    expected = np.interp(rows["score"], by_score.index, fitted)
+    assert len(rows) > len(labels) and list(
+        rows["probability"]
+    ) == pytest.approx(expected, abs=1e-6)
+    assert (tmp_path / "models" / "0001" / "calibration").is_dir()
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_logistic_scorecard_finds_the_minimum_of_newtons_method(
+    spark, request, tables, tmp_path
+):
+    data_dir = request.getfixturevalue(tables)
+    wide = connect(data_dir).sql(FEATURE_TABLE).df()
+    is_train, is_test = (wide["label"].isin(values).to_numpy(bool) for values in ([0, 1], [-23]))
+    numbers = wide.drop(columns=["sk_id_curr", "label"]).select_dtypes("number").astype(float)
+    deviations = numbers[is_train].std(ddof=0)
+    scaled = ((numbers - numbers[is_train].mean()) / deviations.where(deviations >= 1e-6)).fillna(0)
+    categories = pd.get_dummies(wide.select_dtypes(exclude="number").filter(regex="(?<!_first)$"))
+    x = np.column_stack([scaled, categories, np.ones(len(wide))]).astype(float)
+    known, outcomes = x[is_train], wide["label"][is_train].to_numpy(float)
+    weights, penalty = np.zeros(x.shape[1]), np.append(np.full(x.shape[1] - 1, 0.01), 0)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-known @ weights))
+        curvature = known.T * (p * (1 - p)) @ known / len(p) + np.diag(penalty)
+        weights -= np.linalg.solve(curvature, (p - outcomes) @ known / len(p) + penalty * weights)
+    expected = dict(zip(wide["sk_id_curr"][is_test], 0.5 + np.tanh(x[is_test] @ weights / 2) / 2))
+    found = scorecards.logistic_scorecard(spark, data_dir, str(tmp_path)).collect()
+    assert dict(found) == pytest.approx(expected, abs=1e-4)
+    saved = json.loads((tmp_path / "models" / "0001" / "scorecard.json").read_text())["weights"]
+    assert [saved[name] for name in scaled] == pytest.approx(weights[: scaled.shape[1]], abs=1e-3)
+    assert any(name.startswith("occupation_type=") for name in saved)
+
+
+def test_the_logistic_scorecard_needs_both_outcomes(spark, tmp_path):
+    tables = awkward_tables()
+    tables[TRAIN] = [row | {"target": 0} for row in tables[TRAIN]]
+    rows = scorecards.logistic_scorecard(spark, write_tables(tmp_path, tables)).collect()
+    assert [row.probability for row in rows] == [None] * len(tables[TEST])
+
+
+@pytest.mark.slow
+def test_held_out_scores_rank_ten_thousand_applicants_well(spark):
+    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = studies.out_of_fold_scores(spark, larger).toPandas()
+    defaults = rows["label"].sum()
+    wins = rows["prediction"].rank()[rows["label"] == 1].sum() - defaults * (defaults + 1) / 2
+    assert len(rows) >= 10_000 and wins / defaults / (len(rows) - defaults) >= 0.82
+
+
+def test_fitted_values_of_all_hundred_trees(spark, sample_dir, labels):
+    rows = studies.gbt_fit(spark, sample_dir).collect()
+    assert len(rows) == len(labels) and all(math.isfinite(row.prediction) for row in rows)
+    assert fmean(row.prediction for row in rows) == pytest.approx(fmean(labels.values()), abs=0.01)
     assert {row.sk_id_curr: row.label for row in rows} == labels
     (error,) = {row.rmse for row in rows}
     assert error == pytest.approx(math.sqrt(fmean((r.prediction - r.label) ** 2 for r in rows)))
@@ -124,5 +213,7 @@ def test_elimination_selects_the_lowest_error(spark, sample_dir):
     steps = sorted(studies.backward_feature_elimination(spark, sample_dir, QUICK).collect())
     (selected,) = (step for step in steps if step.is_selected)
     assert selected.mean_rmse == min(step.mean_rmse for step in steps)
-    for before, after in zip(steps, steps[1:]):
-        assert sorted(after.features + after.dropped) == sorted(before.features)
+    best = steps[0]
+    for step in steps[1:]:
+        assert sorted(step.features + step.dropped) == sorted(best.features)
+        best = step if step.mean_rmse <= best.mean_rmse else best
