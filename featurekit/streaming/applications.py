@@ -27,21 +27,21 @@ from featurekit.plans.tables import (
     ids_and_label,
     load_table,
 )
+from featurekit.sources.buckets import BucketedTable
 from featurekit.sources.files import is_finished
-from featurekit.sources.parquet import write_parquet
-from featurekit.sources.scratch import checkpoint
+from featurekit.sources.scratch import materialize
 from featurekit.streaming.runner import RunOptions, append_batches, read_appended, start
 
-_FILL_VALUES, _ROLLUPS, _MODEL, _OUTPUT = "fill_values.json", "rollups.parquet", "model", "output"
+_FILL_VALUES, _ROLLUPS, _MODEL, _OUTPUT = "fill_values.json", "rollups", "model", "output"
 
 
 def store_preparation(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Store the training means and the loan snapshot rollup, unless they are there already."""
-    if is_finished(spark, f"{folder}/{_ROLLUPS}"):
+    if _rollups(spark, folder).is_stored():
         return
     means = FillValues.fit(load_table(spark, data_dir, TRAIN).select(RATIO_INPUTS))
     means.save(spark, f"{folder}/{_FILL_VALUES}")
-    write_parquet(rollup_pos_cash(spark, data_dir), f"{folder}/{_ROLLUPS}", overwrite=True)
+    BucketedTable.create(rollup_pos_cash(spark, data_dir), f"{folder}/{_ROLLUPS}", APPLICANT_ID)
 
 
 def store_scoring(
@@ -52,13 +52,13 @@ def store_scoring(
         return
     first, *others = history_features(load_cleaned(spark, data_dir, HISTORY))
     rollups = join_features(first, others, APPLICANT_ID, how="full")
-    rollups = write_parquet(rollups, f"{folder}/{_ROLLUPS}", overwrite=True)
+    rollups = BucketedTable.create(rollups, f"{folder}/{_ROLLUPS}", APPLICANT_ID)
 
     train = reshape_table(TRAIN, load_table(spark, data_dir, TRAIN))
     fill_values = FillValues.fit(train, ids_and_label(train))
     fill_values.save(spark, f"{folder}/{_FILL_VALUES}")
     labelled = _enrich(train.where(F.isnotnull(LABEL)), fill_values, rollups)
-    model = ScoringModel.fit(checkpoint(labelled), APPLICANT_ID, boosting)
+    model = ScoringModel.fit(materialize(labelled), APPLICANT_ID, boosting)
     model.save(spark, f"{folder}/{_MODEL}")
 
 
@@ -67,7 +67,7 @@ def start_preparation(
 ) -> list[StreamingQuery]:
     """Append each application's ratios, from filled values, and its loan snapshot features."""
     fill_values, rollups = _load_enrichment(applications.sparkSession, folder)
-    columns = [APPLICANT_ID, "days_employed", *RATIOS, *rollups.drop(APPLICANT_ID).columns]
+    columns = list(dict.fromkeys([APPLICANT_ID, "days_employed", *RATIOS, *rollups.columns()]))
 
     def prepare(batch: DataFrame) -> DataFrame:
         return _enrich(batch, fill_values, rollups).select(columns)
@@ -97,10 +97,14 @@ def read_output(spark: SparkSession, folder: str) -> DataFrame:
     return read_appended(spark, f"{folder}/{_OUTPUT}")
 
 
-def _load_enrichment(spark: SparkSession, folder: str) -> tuple[FillValues, DataFrame]:
-    fill_values = FillValues.load(spark, f"{folder}/{_FILL_VALUES}")
-    return fill_values, spark.read.parquet(f"{folder}/{_ROLLUPS}")
+def _rollups(spark: SparkSession, folder: str) -> BucketedTable:
+    return BucketedTable(spark, f"{folder}/{_ROLLUPS}", APPLICANT_ID)
 
 
-def _enrich(applications: DataFrame, fill_values: FillValues, rollups: DataFrame) -> DataFrame:
-    return join_stored(with_ratios(fill_values.transform(applications)), rollups, APPLICANT_ID)
+def _load_enrichment(spark: SparkSession, folder: str) -> tuple[FillValues, BucketedTable]:
+    return FillValues.load(spark, f"{folder}/{_FILL_VALUES}"), _rollups(spark, folder)
+
+
+def _enrich(applications: DataFrame, fill_values: FillValues, rollups: BucketedTable) -> DataFrame:
+    prepared = with_ratios(fill_values.transform(applications))
+    return join_stored(prepared, rollups.buckets_of(applications), APPLICANT_ID)

@@ -6,14 +6,18 @@ A batch is combined before its shuffle, and only the keys that it changed are wr
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurekit.operators.joins import find_hot_keys, lookup_join
 from featurekit.operators.profile import gaps_by_group
+from featurekit.plans.features import feature_inputs
 from featurekit.plans.history import bureau_features, credit_month_features, payment_features
-from featurekit.plans.tables import APPLICANT_ID, CREDIT_ID, ids_and_label
+from featurekit.plans.tables import APPLICANT_ID, BUREAU, CREDIT_ID, ids_and_label
+from featurekit.sources.buckets import BucketedTable
 from featurekit.sources.keyed_table import KeyedTable
 from featurekit.streaming.runner import RunOptions, start, upsert_batches
 
@@ -43,30 +47,30 @@ def start_bureau_rollup(
 
     The stream maintains the statistics per credit. A mean of means cannot be updated from new
     months alone, so each batch then recomputes the applicants who own a changed credit, from the
-    stored statistics of all their credits. No month is read twice.
+    stored statistics of all their credits. No month is read twice. The first run stores ``bureau``
+    in buckets, one per state partition, and a batch reads only those that its keys fall in.
     """
-    spark = months.sparkSession
-    credits = KeyedTable(spark, f"{folder}/credits", [CREDIT_ID])
-    store_credits, features = upsert_batches(credits), stored_features(spark, folder)
-    hot_credits = find_hot_keys(bureau, CREDIT_ID)
-    hot_applicants = find_hot_keys(bureau, APPLICANT_ID)
+    spark, per_credit = months.sparkSession, credit_month_features(months)
+
+    def stored(name: str, rows: DataFrame, key: str) -> BucketedTable:
+        return BucketedTable.create(rows, f"{folder}/{name}", key, options.state_partitions)
+
+    owners = stored("owners", bureau.select(CREDIT_ID, APPLICANT_ID).distinct(), CREDIT_ID)
+    reports = stored("bureau", feature_inputs(BUREAU, bureau), APPLICANT_ID)
+    credits = stored("credits", spark.createDataFrame([], per_credit.schema).limit(0), CREDIT_ID)
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        store_credits(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        written = credits.read_last_written()
-        changed_ids = written.where(F.col("batch_id") == batch_id).select(CREDIT_ID)
-        owners = lookup_join(bureau, changed_ids, CREDIT_ID, "left_semi", hot_credits)
-        owner_ids = owners.select(APPLICANT_ID).distinct().persist()
-        try:
-            # Once it knows their size, Spark can broadcast few owners and leave bureau unshuffled.
-            owner_ids.count()
-            owned = lookup_join(bureau, owner_ids, APPLICANT_ID, "left_semi", hot_applicants)
-            with_months = lookup_join(owned, credits.read(), CREDIT_ID, "inner", hot_credits)
-            features.upsert(bureau_features(with_months), f"batch-{batch_id}")
-        finally:
-            owner_ids.unpersist()
-
-    return [start(credit_month_features(months), write, f"{folder}/checkpoint", options)]
+        with _cached(changed):
+            current = credits.at_version(batch_id).upsert(changed)
+            with _cached(owners.matching(changed).select(APPLICANT_ID).distinct()) as applicants:
+                with _cached(reports.matching(applicants)) as owned:
+                    statistics = current.matching(owned.select(CREDIT_ID).distinct())
+                    hot_credits = find_hot_keys(owned, CREDIT_ID)
+                    rows = lookup_join(owned, statistics, CREDIT_ID, "inner", hot_credits)
+                    features.upsert(bureau_features(rows), f"batch-{batch_id}")
+
+    features = stored_features(spark, folder)
+    return [start(per_credit, write, f"{folder}/checkpoint", options)]
 
 
 def start_card_profile(
@@ -77,3 +81,11 @@ def start_card_profile(
     profile = gaps_by_group(cards, "months_balance", columns)
     write = upsert_batches(stored_profile(cards.sparkSession, folder))
     return [start(profile, write, f"{folder}/checkpoint", options)]
+
+
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

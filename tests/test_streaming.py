@@ -1,5 +1,8 @@
 """Each stream is fed in parts, stopped, made to replay a batch, and compared with a batch job."""
 
+import math
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,16 +18,19 @@ from featurekit.plans.tables import (
     BUREAU_MONTHS,
     CARDS,
     COLUMN_TYPES,
+    CREDIT_ID,
     DELIVERED_LINES,
     PAYMENTS,
+    POS_CASH,
     TEST,
+    TRAIN,
     load_table,
 )
 from featurekit.sources.keyed_table import KeyedTable
 from featurekit.streaming import applications, intake, rollups
 from featurekit.streaming.runner import RunOptions, read_inbox, start, upsert_batches, wait_for
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import awkward_tables, write_rows
+from tests.made_up import awkward_tables, write_rows, write_tables
 
 
 @pytest.fixture
@@ -74,6 +80,51 @@ def test_bureau_rollup_stopped_between_its_two_tables(spark, awkward_dir, job_di
     assert_matches_sql(features, history_sql.BUREAU_FEATURES, awkward_dir)
 
 
+def test_a_batch_with_one_credit_reads_only_its_own_buckets(spark, job_dir, tmp_path):
+    def deliver(name, months):
+        rows = [{"sk_id_bureau": credit, "months_balance": month} for credit, month in months]
+        write_rows(tmp_path / "inbox" / name, BUREAU_MONTHS, rows)
+        stream = read_inbox(spark, f"{tmp_path}/inbox", COLUMN_TYPES[BUREAU_MONTHS])
+        wait_for(rollups.start_bureau_rollup(stream, bureau, job_dir))
+
+    credits = [{"sk_id_bureau": credit, "sk_id_curr": credit // 2} for credit in range(80)]
+    bureau = load_table(spark, write_tables(tmp_path, {BUREAU: credits}), BUREAU)
+    deliver("0.parquet", [(credit, -1) for credit in range(80)])
+    # Every file without a credit of applicant 3 is damaged on purpose: reading it would fail.
+    files = [*tmp_path.glob("job/*/*/rows/bucket=*/*.parquet")]
+    others = [
+        path for path in files if not {6, 7} & set(pq.read_table(path)[CREDIT_ID].to_pylist())
+    ]
+    assert len(others) >= len(files) - 5 > 15
+    for path in [*others, *tmp_path.glob("bureau.parquet/*")]:
+        path.write_text("damaged")
+    deliver("1.parquet", [(6, -9)])
+    features = rollups.stored_features(spark, job_dir).read()
+    means = dict(features.select("sk_id_curr", "bureau_months_balance_mean").collect())
+    assert means == dict.fromkeys(range(40), -1) | {3: -3}
+
+
+def test_a_profile_and_ratios_worked_by_hand(spark, job_dir, tmp_path):
+    def arriving(table, rows):
+        write_tables(tmp_path / "inbox", {table: rows})
+        return read_inbox(spark, f"{tmp_path}/inbox/{table}.parquet", COLUMN_TYPES[table], 1)
+
+    cards = [{"months_balance": -1, "amt_balance": value} for value in (2.0, None, math.nan, 7.0)]
+    wait_for(rollups.start_card_profile(arriving(CARDS, cards), f"{job_dir}/cards"))
+    profile = rollups.stored_profile(spark, f"{job_dir}/cards").read()
+    assert_rows(profile.where("column_name = 'amt_balance'"), [(-1, "amt_balance", 4, 2, 4.5)])
+
+    train = [{"amt_credit": 100.0, "amt_annuity": 10.0}, {"amt_credit": 300.0}]
+    snapshots = [{"sk_id_curr": 1, "sk_dpd": days} for days in (0, 30)]
+    data_dir = write_tables(tmp_path, {TRAIN: train, POS_CASH: snapshots})
+    applications.store_preparation(spark, data_dir, job_dir)
+    new = [{"sk_id_curr": 1, "amt_annuity": 50.0}, {"sk_id_curr": 2, "amt_credit": 30.0}]
+    wait_for(applications.start_preparation(arriving(TEST, new), job_dir))
+    columns = "sk_id_curr", "new_credit_to_annuity_ratio", "pos_sk_dpd_mean"
+    prepared = applications.read_output(spark, job_dir).select(*columns)
+    assert_rows(prepared, [(1, 4.0, 15.0), (2, 3.0, None)])
+
+
 def test_card_profile(spark, awkward_dir, job_dir, feed):
     feed(CARDS, lambda cards: rollups.start_card_profile(cards, job_dir))
     cards = load_table(spark, awkward_dir, CARDS)
