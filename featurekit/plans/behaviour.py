@@ -75,6 +75,8 @@ def rollup_payment_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     days_late = floor_at_zero(F.max("days_entry_payment") - F.max("days_instalment"))
     instalments = (
         blank_missing(load_table(spark, data_dir, PAYMENTS))
+        # One shuffle serves both the next steps, and still spreads an outsized account.
+        .repartition(LOAN_ID, "num_instalment_number")
         .distinct()
         .groupBy(APPLICANT_ID, LOAN_ID, "num_instalment_version", "num_instalment_number")
         .agg(

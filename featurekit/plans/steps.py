@@ -50,9 +50,11 @@ from featurekit.sources.scratch import new_folder
 
 
 def unpaid_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instalments without a payment: a Parquet scan of five columns with the filter pushed down."""
+    """Instalments without a payment, which have neither a day nor an amount: a pruned scan."""
     payments = load_table(spark, data_dir, PAYMENTS)
-    return payments.where(F.isnull("amt_payment")).select(
+    # Parquet's statistics leave out NaN, so a pushed-down comparison with it would lose rows.
+    is_unpaid = is_missing(payments, "days_entry_payment") & is_missing(payments, "amt_payment")
+    return payments.where(is_unpaid).select(
         APPLICANT_ID, LOAN_ID, "days_instalment", "amt_instalment"
     )
 

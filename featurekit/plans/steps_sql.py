@@ -14,7 +14,7 @@ _EXTERNAL_RISK = "1 - list_avg([ext_source_1, ext_source_2, ext_source_3])"
 
 UNPAID_INSTALMENTS = """
 SELECT sk_id_curr, sk_id_prev, days_instalment, amt_instalment FROM installments_payments
-WHERE amt_payment IS NULL
+WHERE isnan(days_entry_payment) IS NOT FALSE AND isnan(amt_payment) IS NOT FALSE
 """
 
 PREVIOUS_WITHOUT_EMPTY_TEXT = f"""

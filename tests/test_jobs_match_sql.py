@@ -1,8 +1,12 @@
 """Every job with an exact result gives what its SQL gives in DuckDB."""
 
+import math
+
 import pytest
 
 from featurekit.plans import (
+    arrears,
+    arrears_sql,
     audits,
     audits_sql,
     behaviour,
@@ -17,6 +21,8 @@ from featurekit.plans import (
     features_sql,
     history,
     history_sql,
+    peers,
+    peers_sql,
     profiles,
     profiles_sql,
     ratios,
@@ -28,11 +34,14 @@ from featurekit.plans import (
     steps,
     steps_sql,
 )
-from featurekit.plans.tables import COLUMN_TYPES
+from featurekit.plans.tables import COLUMN_TYPES, PAYMENTS
 from tests.compare import assert_matches_sql
-from tests.made_up import write_tables
+from tests.made_up import write_rows, write_tables
 
 SQL_OF_JOB = {
+    arrears.arrears_roll_rates: arrears_sql.ROLL_RATES,
+    peers.neighbour_default_rate: peers_sql.NEIGHBOUR_DEFAULT_RATES,
+    encoding.split_shapes: encoding_sql.SPLIT_SHAPES,
     cleaning.impute_test_from_train: cleaning_sql.TEST_FILLED_FROM_TRAIN,
     ratios.applicant_ratio_features: ratios_sql.APPLICANT_RATIOS,
     history.rollup_previous_applications: history_sql.PREVIOUS_FEATURES,
@@ -126,6 +135,7 @@ COLUMN_REPORTS = [
     profiles.column_means,
     profiles.column_modes,
     encoding.category_index,
+    encoding.split_shapes,
     screening.best_split_per_feature,
     scorecards.evaluate_scores,
 ]
@@ -157,3 +167,24 @@ def test_empty_tables_still_get_a_row_per_column(spark, tmp_path, job):
     result = job(spark, data_dir)
     assert not result.isEmpty()
     assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_sorted_scores_come_in_the_order_of_their_ids(spark, awkward_dir):
+    unsorted = [row.sk_id_curr for row in steps.fallback_scores(spark, awkward_dir).collect()]
+    ids = [row.sk_id_curr for row in steps.sorted_fallback_scores(spark, awkward_dir).collect()]
+    assert ids == sorted(unsorted) != unsorted
+
+
+def test_an_unpaid_instalment_has_neither_day_nor_amount(spark, tmp_path):
+    # No column of a file has both NULL and NaN, so its statistics give no hint of the NaN.
+    pairs = [(day, amount) for day in (1.0, math.nan) for amount in (1.0, math.nan)]
+    pairs += [(None, None), (None, 1.0), (1.0, None), (None, math.nan), (math.nan, None)]
+    rows = [
+        {"sk_id_prev": at, "days_entry_payment": day, "amt_payment": amount}
+        for at, (day, amount) in enumerate(pairs)
+    ]
+    for part, some in enumerate([rows[:4], rows[4:7], rows[7:8], rows[8:]]):
+        write_rows(tmp_path / f"{PAYMENTS}.parquet" / f"{part}.parquet", PAYMENTS, some)
+    found = steps.unpaid_instalments(spark, str(tmp_path)).collect()
+    assert sorted(row.sk_id_prev for row in found) == [3, 4, 7, 8]

@@ -5,7 +5,16 @@ import re
 import pytest
 
 from featurekit.operators.impute import measure_gaps
-from featurekit.plans import audits, behaviour, deliveries, features, history, profiles, steps
+from featurekit.plans import (
+    audits,
+    behaviour,
+    deliveries,
+    features,
+    history,
+    profiles,
+    scoring,
+    steps,
+)
 
 pytestmark = pytest.mark.usefixtures("cluster_plans")
 
@@ -26,6 +35,7 @@ def plan_of(spark, sample_dir, capsys):
         (history.rollup_credit_card, 1),
         (behaviour.rollup_recent_windows, 1),
         (behaviour.rollup_as_of_cutoffs, 2),
+        (behaviour.rollup_payment_lateness, 2),
         (history.rollup_bureau_two_level, 3),
         (behaviour.rollup_through_loans, 4),
         (audits.join_loss_audit, 3),
@@ -47,7 +57,10 @@ def test_the_feature_table_scans_each_table_once_and_only_for_used_columns(plan_
 
 
 def test_filters_reach_the_scan(plan_of):
-    assert "PushedFilters: [IsNull(amt_payment)]" in plan_of(steps.unpaid_instalments)
+    plan = plan_of(steps.unpaid_instalments)
+    assert "DataFilters: [isnull(nanvl(days_entry_payment" in plan and "num_instalment" not in plan
+    plan = plan_of(lambda spark, folder: scoring.stored_feature_splits(spark, folder)[1])
+    assert "PushedFilters: [IsNotNull(label), EqualTo(label,-23)]" in plan
 
 
 def test_a_line_is_split_once_even_under_a_filter(plan_of):
