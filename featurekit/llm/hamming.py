@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from featurekit.llm.arrays import ranges
 from featurekit.llm.components import LINKS, connected_components, star_links
 from featurekit.llm.frames import Columns, map_groups, salted_lookup, store
-from featurekit.sources.literals import literal_table
 
 _LANES = 64
 _LOW_LANES = np.array([(1 << count) - 1 for count in range(_LANES + 1)], np.uint64)
@@ -98,10 +97,10 @@ def _pigeonhole_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> D
     """
     pending, masks, finished = distinct.withColumn("parent", F.lit(0).cast("long")), [0], []
     while masks:
-        finer = [(mask, child) for mask in masks for child in _finer_masks(mask, radius)]
         # The masks follow from the radius and the depth, not from the amount of data.
-        table = F.broadcast(literal_table(distinct.sparkSession, finer, "parent long, mask long"))
-        members = pending.join(table, "parent").select("node", "fingerprint", "mask")
+        finer = F.map_from_arrays(F.lit(masks), F.lit([_finer_masks(m, radius) for m in masks]))
+        children = finer.cast("map<long, array<long>>")[F.col("parent")]
+        members = pending.select("node", "fingerprint", F.explode(children).alias("mask"))
         # Two parents can lead to the same mask.
         members = (members.distinct() if finished else members).withColumn(
             "key", F.col("fingerprint").bitwiseAND(F.col("mask"))
