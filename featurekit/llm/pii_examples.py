@@ -80,14 +80,14 @@ def synthetic_examples(
 
 def _pieces(chance: random.Random) -> Iterator[tuple[str, str, str | None]]:
     """The cue, value and kind of what one text holds; look-alikes have no kind."""
-    for kind, repeats in (("name", 5), (None, 8), (None, 1)):
+    for kind, repeats in (("name", 2.5), (None, 4), (None, 0.5)):
         given, family = _word(chance), _word(chance)
         cue = chance.choice(CUES["name"]) if kind else ""
         if kind and chance.random() < 0.3:
             yield chance.choice(["", "", cue]), f"{chance.choice(_GIVEN_NAMES)} {family}", kind
         else:
             yield cue, chance.choice([family, f"{given} {family}"]), kind
-        for _ in range(chance.randint(0, repeats)):
+        for _ in range(int(chance.expovariate(1 / repeats))):
             yield "", chance.choice([family] * 4 + [family.upper(), f"{family}s"]), kind
     kind = chance.choice(list(_FORMS_WITH_CUE))
     forms = _FORMS_WITH_CUE[kind] + _TELLING_FORMS.get(kind, ())
@@ -96,6 +96,8 @@ def _pieces(chance: random.Random) -> Iterator[tuple[str, str, str | None]]:
     yield "", _fill(chance, _TELLING_FORMS[kind]), kind
     for _ in range(3):
         yield "", _fill(chance, _IMPERSONAL_FORMS), None
+    heading = _fill(chance, [" ".join("@" * (1 + int(chance.expovariate(1 / 6))))])
+    yield "", chance.choice([heading, heading.upper()]), None
 
 
 def _fill(chance: random.Random, forms: Sequence[str]) -> str:

@@ -48,13 +48,15 @@ class RandomField:
         labels: np.ndarray,
         label_count: int,
         features: np.ndarray,
-        epochs: int = 60,
-        penalty: float = 0.5,
+        epochs: int = 70,
+        penalty: float = 0.1,
+        sparsity: float = 1.0,
     ) -> RandomField:
         """Maximise the penalised likelihood of the labels by Adam, using only ``features``.
 
         The gradient is what the labels show less what the model expects, with propagated beliefs
-        in place of the exact marginals.
+        in place of the exact marginals. Beside the L2 ``penalty``, ``sparsity`` pulls chance
+        weights to zero; along a chain of many mentions they would add up and outvote a real cue.
         """
         weights = np.zeros((label_count, len(features) + 1), np.float32)
         potentials = np.zeros((len(graph.edges), label_count, label_count), np.float32)
@@ -74,7 +76,7 @@ class RandomField:
                 expected = factor * ((left / np.sum(left * (factor @ right), axis=0)) @ right.T)
                 by_edge[kind] = truth[:, earlier] @ truth[:, later].T - expected
             for part, gain, moment in zip((weights, potentials), (by_feature, by_edge), moments):
-                gradient = gain - penalty * part
+                gradient = gain - penalty * part - sparsity * np.tanh(10 * part)
                 moment += 0.2 * (np.stack([gradient, gradient**2]) - moment)
                 part += 0.4 * (1 - epoch / (epochs + 1)) * moment[0] / (np.sqrt(moment[1]) + 0.1)
         return field
