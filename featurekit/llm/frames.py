@@ -32,11 +32,19 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without a ``key``; of rows that share one, keep the greatest ``content``.
 
-    Only the keys are shuffled unless one of them does repeat.
+    Only the keys are shuffled, unless one does repeat or the table is in fewer pieces than the
+    cluster has cores, as a single small file is.
     """
-    rows = df.where(F.isnotnull(key))
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
-        return rows
+    rows, cores = df.where(F.isnotnull(key)), df.sparkSession.sparkContext.defaultParallelism
+    most_rows, pieces = (
+        rows.select(key, F.spark_partition_id().alias("piece"))
+        .groupBy(key)
+        .agg(F.count("*").alias("rows"), F.min("piece").alias("piece"))
+        .agg(F.zeroifnull(F.max("rows")), F.approx_count_distinct("piece"))
+        .first()
+    )
+    if most_rows <= 1:
+        return rows.repartition(cores, key) if pieces < cores else rows
     rank = F.struct(F.col(content), F.xxhash64(F.to_json(F.struct("*"))))
     return (
         rows.select(key, F.struct("*").alias("row"), rank.alias("rank"))
@@ -77,6 +85,16 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inne
     return lookup_join(rows, lookup, key, how, find_hot_keys(rows, key))
 
 
+def bounded_sample(stored: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows to fit a model on, drawn by their ``key``; the same on every run.
+
+    The rows are thinned out where they lie, so that only about twice as many meet in one task.
+    """
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    share = (2 * size + 100) / max(stored.count(), 1)
+    return stored.where(draw <= share).orderBy(draw, key).limit(size)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

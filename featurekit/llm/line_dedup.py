@@ -59,7 +59,7 @@ def deduplicate_lines(
     text gives an empty one, as does a document that only repeats earlier lines. Columns named in
     ``carry`` are returned in the struct ``carried``, which saves joining the texts again.
     """
-    carried = [F.struct(*carry).alias("carried")] if carry else []
+    carried = [F.struct(*(f"`{name}`" for name in carry)).alias("carried")] if carry else []
     documents = texts_of(docs, *carried)
     texts = documents.select("doc_id", "text")
     occurrences = store(fingerprint_lines(texts))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekit.llm import arrays
-from featurekit.llm.frames import Columns, map_texts, texts_of
+from featurekit.llm.frames import Columns, bounded_sample, map_texts, texts_of
 from featurekit.llm.pii_examples import CUES, Example, synthetic_examples
 from featurekit.llm.skip_chain import Graph, RandomField
 from featurekit.llm.spans import SPANS, RunPattern, Span, beside
@@ -140,9 +140,7 @@ def tagger_for_corpus(docs: DataFrame, prose_lines: int = 1000) -> RandomField:
     """
     hints = "[0-9@]|" + "|".join(rf"\b\Q{cue}\E" for cues in CUES.values() for cue in cues)
     lines = (
-        texts_of(docs)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(prose_lines)
+        bounded_sample(texts_of(docs), "doc_id", prose_lines)
         .where(~F.col("text").rlike(hints))
         .select(F.explode(F.split("text", "\n")).alias("line"))
         .where(F.length("line").between(20, 2000))

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekit.llm import arrays
-from featurekit.llm.frames import Columns, map_texts, store, stored_briefly, texts_of
+from featurekit.llm.frames import (
+    Columns,
+    bounded_sample,
+    map_texts,
+    store,
+    stored_briefly,
+    texts_of,
+)
 from featurekit.llm.logistic import SparseRows, fit_calibration, fit_logistic, sigmoid
 
 _VIEWS = ("content", "metadata")
@@ -124,9 +131,8 @@ def co_train(
     views = {name: _fit(name, training, held_out) for name in _VIEWS}
     for _ in range(settings.exchanges):
         verdicts = _confident_verdicts(features, views, settings.confidence)
-        taught = _sample(
-            verdicts.join(labelled, "doc_id", "left_anti"), features, settings.pseudo_labels
-        )
+        with stored_briefly(verdicts.join(labelled, "doc_id", "left_anti")) as unused:
+            taught = _sample(unused, features, settings.pseudo_labels)
         if not len(taught):
             break
         for teacher, pupil in (_VIEWS, _VIEWS[::-1]):
@@ -164,9 +170,8 @@ def _agreed_labels(labels: DataFrame) -> DataFrame:
 
 def _sample(candidates: DataFrame, features: DataFrame, size: int) -> pa.RecordBatch:
     """Collect ``size`` candidates at most, with their features; the same ones on every run."""
-    order = F.xxhash64("doc_id")
-    chosen = F.broadcast(store(candidates.orderBy(order).limit(size)))
-    table = features.join(chosen, "doc_id").withColumn("order", order).toArrow().sort_by("order")
+    chosen = bounded_sample(candidates, "doc_id", size).withColumn("order", F.xxhash64("doc_id"))
+    table = features.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("order")
     return pa.record_batch([part.combine_chunks() for part in table.columns], table.column_names)
 
 

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from featurekit.llm import arrays
 from featurekit.llm.automata import Automaton, infer_automaton
-from featurekit.llm.frames import Columns, map_batches, map_texts, store, stored_briefly, texts_of
+from featurekit.llm.frames import (
+    Columns,
+    bounded_sample,
+    map_batches,
+    map_texts,
+    store,
+    stored_briefly,
+    texts_of,
+)
 from featurekit.llm.spans import SPANS, Span, beside
 
 # Per kind: its pattern, whose last group is the credential, and the least length of that.
@@ -151,7 +159,7 @@ def _labelled_credentials(scanned: DataFrame, limit: int) -> dict[str, list[str]
     values = scanned.select(F.inline("labelled")).where(F.length("text") <= _LONGEST_EXAMPLE)
     values, samples = store(values.select("kind", "text").distinct()), {}
     for kind in RULE_KINDS:
-        rows = values.where(F.col("kind") == kind).orderBy(F.xxhash64("text")).take(limit)
+        rows = bounded_sample(values.where(F.col("kind") == kind), "text", limit).collect()
         if len(rows) >= _FEWEST_EXAMPLES:
             samples[f"{kind}_like"] = [row.text for row in rows]
     return samples
