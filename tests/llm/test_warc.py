@@ -3,9 +3,12 @@ import hashlib
 import io
 import tracemalloc
 
+import duckdb
 import pytest
 
-from featurekit.llm import queries, warc
+from featurekit.llm import warc
+from featurekit.llm.__main__ import main
+from featurekit.llm.queries_sql import ARCHIVED_PAGES
 from featurekit.sources.literals import literal_table
 from tests.compare import assert_rows
 from tests.llm.made_up import AWKWARD_ROWS, as_read, documents, prose
@@ -26,10 +29,12 @@ def record(payload, more=b""):
     return head + b"content-length: %d\r\n\r\n" % len(payload) + payload + b"\r\n\r\n"
 
 
-def test_the_sample_comes_back_as_it_was_written(spark, sample_dir):
-    pages = as_read(queries.load(spark, sample_dir, "pages").select("page_id", "html").collect())
-    found = queries.archived_pages(spark, sample_dir).collect()
-    assert_rows([row[:5] for row in found], expected_records(pages))
+def test_the_sample_comes_back_as_its_sql_says(spark, sample_dir, tmp_path):
+    main(["archive", sample_dir, str(tmp_path)])
+    assert list(tmp_path.glob("archives/*.warc.gz"))
+    expected = duckdb.read_parquet(f"{sample_dir}/pages.parquet").query("pages", ARCHIVED_PAGES)
+    found = spark.read.parquet(f"{tmp_path}/result.parquet")
+    assert_rows(found.select(expected.columns), expected.fetchall())
 
 
 def test_odd_pages_and_revisits_survive_the_round_trip(spark, cluster_plans, tmp_path):
