@@ -28,9 +28,10 @@ _MOST_CONCURRENT_FITS = 12
 class Boosting:
     """How trees are grown. The loss is always squared error.
 
-    The rows are spread over ``partitions`` tasks: by default one per core of the cluster, and at
-    least two. MLlib samples each partition to place its bins, so like the seed this number shapes
-    the trees. It is saved with a model; give it again to repeat a fit on another cluster.
+    The rows are spread over ``partitions`` tasks. The default is half the cluster's cores, since
+    most jobs run several fits at once, and at least two. MLlib samples each partition to place its
+    bins, so like the seed this number shapes the trees. It is saved with a model; give it again to
+    repeat a fit on another cluster.
     """
 
     max_depth: int = 5
@@ -62,7 +63,8 @@ class TrainingSet:
         entry_columns = vectorizer.entry_columns
         if not entry_columns or labelled.isEmpty():
             raise ValueError("There are no labelled rows with features to learn from")
-        partitions = partitions or max(labelled.sparkSession.sparkContext.defaultParallelism, 2)
+        cores = labelled.sparkSession.sparkContext.defaultParallelism
+        partitions = partitions or max(cores // 2, 2)
         arranged = labelled.repartition(partitions, key).sortWithinPartitions(key)
         rows = checkpoint(vectorizer.transform(arranged).select(key, LABEL, FEATURES))
         return cls(rows, key, entry_columns, partitions)

@@ -88,7 +88,7 @@ class Vectorizer:
             layout["widths"],
             FillValues.load(spark, f"{folder}/fill_values.json"),
             Categories.load(spark, dictionary) if layout["has_categories"] else None,
-            layout.get("exact", True),
+            layout["exact"],
         )
 
 

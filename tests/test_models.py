@@ -136,7 +136,7 @@ def test_elimination_takes_a_smaller_step_when_halving_loses_too_much(spark):
 
 
 def test_training_is_parallel_by_default_and_its_layout_is_saved(spark, labelled, model, tmp_path):
-    assert model.boosting.partitions == max(spark.sparkContext.defaultParallelism, 2)
+    assert model.boosting.partitions == max(spark.sparkContext.defaultParallelism // 2, 2)
     boosting = Boosting(max_depth=1, trees=1, partitions=3)
     ScoringModel.fit(labelled, "id", boosting).save(spark, str(tmp_path))
     assert ScoringModel.load(spark, str(tmp_path)).boosting == boosting
