@@ -32,6 +32,7 @@ from featurekit.plans import (
 )
 from featurekit.plans.card_rollup import StoredCardRollup
 from featurekit.plans.pipeline import STAGE_OUTPUTS, run_pipeline
+from featurekit.sources.csv import write_csv
 from featurekit.sources.parquet import write_parquet
 from featurekit.streaming import applications, intake, rollups
 from featurekit.streaming.runner import RunOptions, read_inbox, wait_for
@@ -103,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument("--depths", type=int, nargs="+", default=scoring.TREE_DEPTHS)
     pipeline.add_argument("--bins", type=int, nargs="+", default=scoring.BIN_COUNTS)
     pipeline.add_argument("--trees", type=int, default=Boosting.trees)
-    pipeline.add_argument("--partitions", type=int, help="training tasks; default: one per core")
+    pipeline.add_argument("--partitions", type=int, help="training tasks; default: half the cores")
 
     score = command("score", _score)
     score.add_argument("model_dir", help="folder of a tuned model, such as a pipeline's 'model'")
@@ -116,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=batch_jobs(), metavar="name", help="as listed by 'jobs'")
     job.add_argument("data_dir", help="folder with the tables, as Parquet or CSV")
     job.add_argument("--output-dir", help="keep result.parquet and all else the job writes here")
+    job.add_argument("--csv", action="store_true", help="store the result as result.csv instead")
 
     merge = command("merge-cards", _merge_cards)
     merge.add_argument("data_dir", help="folder whose card table holds the rows to add")
@@ -161,7 +163,9 @@ def _run_job(options: argparse.Namespace) -> None:
     job = batch_jobs()[options.name]
     writes = "output_dir" in inspect.signature(job).parameters
     result = job(_session(), options.data_dir, *([options.output_dir] if writes else []))
-    if options.output_dir:
+    if options.output_dir and options.csv:
+        write_csv(result, f"{options.output_dir}/result.csv", overwrite=True)
+    elif options.output_dir:
         write_parquet(result, f"{options.output_dir}/result.parquet", overwrite=True)
     else:
         result.show()

@@ -121,9 +121,10 @@ def load_csv(
 ) -> DataFrame:
     """Read ``<table>.csv``. True and false become 1 and 0, and so are cleaned like other numbers.
 
-    A column that is neither declared nor ``known`` gets the same type in both application files.
+    An undeclared column gets the same type in both application files. With ``known`` types from
+    an earlier run, the other file is not read.
     """
-    others = [other for other in APPLICATIONS if table in APPLICATIONS and other != table]
+    others = set(APPLICATIONS) - {table} if table in APPLICATIONS and known is None else ()
     siblings = [find_csv(spark, folder, name) for name in others if _has_csv(spark, folder, name)]
     types = COLUMN_TYPES[table] | dict(known or {})
     return _flags_as_numbers(read_csv(spark, find_csv(spark, folder, table), types, siblings))

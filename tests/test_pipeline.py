@@ -13,7 +13,16 @@ from featurekit.plans.features_sql import FEATURE_TABLE
 from featurekit.plans.history_sql import POS_CASH_FEATURES
 from featurekit.plans.pipeline import read_scores, run_pipeline
 from featurekit.plans.scoring import score_with_saved_model
-from featurekit.plans.tables import ALL_TABLES, BUREAU, DELIVERED_LINES, PAYMENTS, TEST, TRAIN
+from featurekit.plans.tables import (
+    ALL_TABLES,
+    BUREAU,
+    COLUMN_TYPES,
+    DELIVERED_LINES,
+    PAYMENTS,
+    TEST,
+    TRAIN,
+)
+from featurekit.sources.csv import read_csv
 from tests.compare import assert_matches_sql, file_times
 from tests.made_up import awkward_tables, write_csv_files, write_tables
 
@@ -106,6 +115,12 @@ def test_the_command_line_runs_a_job_on_csv_files(spark, raw_csv_dir, awkward_di
     assert_matches_sql(result, POS_CASH_FEATURES, awkward_dir)
 
 
+def test_the_wide_table_can_be_exported_as_csv(spark, awkward_dir, tmp_path):
+    main(["job", "build_feature_table", awkward_dir, "--output-dir", str(tmp_path), "--csv"])
+    exported = read_csv(spark, f"{tmp_path}/result.csv", COLUMN_TYPES[TEST])
+    assert_matches_sql(exported, FEATURE_TABLE, awkward_dir, check_types=False)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
