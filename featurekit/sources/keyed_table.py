@@ -40,20 +40,15 @@ class KeyedTable:
 
     def has_applied(self, change_id: str) -> bool:
         """Whether an upsert under this id has finished."""
-        attempts = (version for version in self._versions() if version.change_id == change_id)
-        return any(is_finished(self.spark, attempt.path) for attempt in attempts)
+        return self._is_among(change_id, self._versions())
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not change the returned rows."""
-        versions = self._current()
+        versions = self._current(self._versions())
         if not versions:
             raise FileNotFoundError(f"No finished version of the table in {self.folder}")
         return self._overlay(*self._load(versions))
 
-    def read_last_written(self) -> DataFrame:
-        """What the last upsert wrote: its own rows, or the full table if it compacted."""
-        return self.spark.read.parquet(self._current()[-1].path)
-
     def upsert(self, rows: DataFrame, change_id: str) -> bool:
         """Replace or insert ``rows``, which hold each key at most once.
 
@@ -61,12 +56,14 @@ class KeyedTable:
         """
         if not _VERSION_NAME.fullmatch(f"0-full-{change_id}"):
             raise ValueError(f"A change id holds letters, digits, '_', '.' and '-': {change_id!r}")
-        if self.has_applied(change_id):
+        versions = self._versions()
+        if self._is_among(change_id, versions):
             return False
-        self._write(rows, "changes" if self._current() else "full", change_id)
+        current, number = self._current(versions), versions[-1].number + 1 if versions else 1
+        current.append(self._write(rows, number, not current, change_id))
         # Compacting from what is stored evaluates the rows just once, as a stream's state needs.
-        if len(self._current()) > self.compact_after:
-            self._write(self.read(), "full", change_id)
+        if len(current) > self.compact_after:
+            self._write(self._overlay(*self._load(current)), number + 1, True, change_id)
         return True
 
     def superseded(self) -> list[str]:
@@ -74,12 +71,18 @@ class KeyedTable:
 
         Their ``_SUCCESS`` files must stay for as long as a repeated change id is to be noticed.
         """
-        oldest_in_use = min((version.number for version in self._current()), default=0)
-        return [version.path for version in self._versions() if version.number < oldest_in_use]
+        versions = self._versions()
+        oldest_in_use = min((version.number for version in self._current(versions)), default=0)
+        return [version.path for version in versions if version.number < oldest_in_use]
 
-    def _write(self, rows: DataFrame, kind: str, change_id: str) -> None:
-        number = 1 + max((version.number for version in self._versions()), default=0)
-        rows.write.parquet(f"{self.folder}/{number:08d}-{kind}-{change_id}")
+    def _write(self, rows: DataFrame, number: int, is_full: bool, change_id: str) -> _Version:
+        path = f"{self.folder}/{number:08d}-{'full' if is_full else 'changes'}-{change_id}"
+        rows.write.parquet(path)
+        return _Version(number, is_full, change_id, path)
+
+    def _is_among(self, change_id: str, versions: Sequence[_Version]) -> bool:
+        attempts = (version for version in versions if version.change_id == change_id)
+        return any(is_finished(self.spark, attempt.path) for attempt in attempts)
 
     def _versions(self) -> list[_Version]:
         """Every version that was started, oldest first."""
@@ -90,10 +93,10 @@ class KeyedTable:
             if match
         )
 
-    def _current(self) -> list[_Version]:
+    def _current(self, versions: Sequence[_Version]) -> list[_Version]:
         """The last finished full version and the finished changes after it, oldest first."""
         current: list[_Version] = []
-        for version in reversed(self._versions()):
+        for version in reversed(versions):
             if is_finished(self.spark, version.path):
                 current.insert(0, version)
                 if version.is_full:
