@@ -1,4 +1,4 @@
-"""Find the documents that contain a benchmark item, verbatim or lightly edited.
+"""Find the documents that contain a benchmark item: verbatim, lightly edited or in part.
 
 Every window of a document that has the size of an item gets a SimHash, and is looked up in a
 multi-index of the items' fingerprints. A hit is verified on the words themselves. The corpus is
@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,9 @@ _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _LONGEST_WINDOW = 224
 
 _WINDOWS_PER_STEP = 8192
-_MATCHES = "doc_id long, item_id long, similarity double, first_word long, passage string"
-
-# An item's id, its words, and the weights of those of its shingles that other items have too.
-_Item = tuple[int, list[str], dict[str, float] | None]
+_MATCHES = """
+    doc_id long, item_id long, similarity double, first_word long, passage string, is_whole boolean
+"""
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,13 @@ class ItemMatching:
     radius: int = 7
     shingle_words: int = 5
     similarity: float = 0.8
+    excerpt_words: int | None = 10
     index_bytes: int = 4 << 20
 
+    def __post_init__(self) -> None:
+        if self.excerpt_words and not self.shingle_words <= self.excerpt_words <= _LONGEST_WINDOW:
+            raise ValueError(f"excerpt_words must be from shingle_words to {_LONGEST_WINDOW}")
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: ItemMatching = ItemMatching()
@@ -66,6 +71,10 @@ def find_contamination(
 
     Windows leave out an eighth of an item or a little more, so that items of similar length share
     a size and an item still matches with an end cut off. Items are indexed by all their windows.
+    A document that quotes just ``excerpt_words`` in a row, as is left when an item's inner lines
+    were removed as repeats, is reported too, but not as ``is_whole``. Such an excerpt is matched
+    like a short item, provided that its shingles weigh at least a half on average.
+
     A benchmark above ``index_bytes`` is searched in parts, one scan each, with the same result.
     """
     texts, items = texts_of(docs), _weighted_items(benchmark, matching.shingle_words)
@@ -97,13 +106,14 @@ class HammingIndex:
     """Multi-index hashing: finds all the stored fingerprints within a radius of a query.
 
     Such a pair differs in at most ``radius // 4`` bits of one of its four 16-bit blocks. Each
-    block has a table in which a fingerprint stands under every value that close to its own.
+    block has a table in which a fingerprint stands under every value that close to its own. Below
+    a radius of 3, one of the first ``radius + 1`` blocks is equal, so only those need a table.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius, self._tables = fingerprints, radius, []
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
+        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T[: radius + 1]:
             values = (block[:, None] ^ flips.astype(np.uint16)).ravel()
             counts = np.bincount(values, minlength=_BLOCK_VALUES)
             entries = (np.argsort(values, kind="stable") // len(flips)).astype(np.int32)
@@ -112,8 +122,8 @@ class HammingIndex:
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The positions of each query and stored fingerprint that are within the radius."""
         found: set[tuple[int, int]] = set()
-        blocks = queries.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp, order="C")
-        for block, (occupied, offsets, entries) in zip(blocks, self._tables):
+        blocks = (part.astype(np.intp) for part in queries.view(np.uint16).reshape(-1, _BLOCKS).T)
+        for (occupied, offsets, entries), block in zip(self._tables, blocks):
             hits = np.flatnonzero(occupied.take(block))
             starts = offsets.take(block[hits])
             counts = offsets.take(block[hits] + 1) - starts
@@ -141,69 +151,107 @@ class _Words:
         return [self._bytes[start:stop].decode() for start, stop in spans]
 
 
+class _Item(NamedTuple):
+    """``weights`` has those of the item's shingles that other items have too."""
+
+    item_id: int
+    words: list[str]
+    weights: dict[str, float]
+
+
 class _Matcher:
-    """A part of the benchmark, indexed by the fingerprints of its items' windows."""
+    """A part of the benchmark, indexed by the fingerprints of its items' windows and excerpts."""
 
-    def __init__(self, items: Sequence[_Item], matching: ItemMatching) -> None:
-        self._items, self._matching = items, matching
-        self._origins: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    def __init__(self, rows: Sequence[tuple], matching: ItemMatching) -> None:
+        self._items = [_Item(item_id, words, weights or {}) for item_id, words, weights in rows]
+        self._matching = matching
+        # By window size, and by whether the windows stand for whole items.
+        self._origins: dict[tuple[int, bool], list[tuple[int, int]]] = defaultdict(list)
         fingerprints = defaultdict(list)
-        for number, (_, words, _) in enumerate(items):
-            data, offsets = arrays.unpack(pa.array(words))
+        for number, item in enumerate(self._items):
+            data, offsets = arrays.unpack(pa.array(item.words))
             hashes = arrays.hash_spans(data, offsets[:-1], offsets[1:])
-            size = window_size(len(words))
-            fingerprints[size].extend(window_fingerprints(hashes, [size]))
-            self._origins[size] += [(number, skipped) for skipped in range(len(words) - size + 1)]
+            for kind, starts in self._windows(item).items():
+                # A repetitive item has equal windows, of which the first is enough.
+                windows = next(window_fingerprints(hashes, kind[:1]))[starts]
+                distinct, firsts = np.unique(windows, return_index=True)
+                fingerprints[kind].append(distinct)
+                self._origins[kind] += [(number, start) for start in starts[firsts].tolist()]
         self._indexes = {
-            size: HammingIndex(np.concatenate(parts), matching.radius)
-            for size, parts in fingerprints.items()
+            (size, is_whole): HammingIndex(np.concatenate(parts), matching.radius * is_whole)
+            for (size, is_whole), parts in fingerprints.items()
         }
 
     def match(self, block: pa.RecordBatch) -> Columns:
         words, doc_ids = _Words(block["text"]), block["doc_id"].to_pylist()
-        proposed, found = defaultdict(set), []
-        for text, first, number in self._candidates(words):
-            proposed[text, number].add(first)
-        for (text, number), firsts in proposed.items():
-            score, first, passage = self._verify(words, text, self._items[number], sorted(firsts))
-            if score >= self._matching.similarity:
-                found.append((doc_ids[text], self._items[number][0], score, first, passage))
+        found = []
+        for (text, number), (alignments, excerpts) in self._candidates(words).items():
+            item = self._items[number]
+            attempts = [(item, sorted(alignments))] if alignments else []
+            for at, skipped in sorted(excerpts):
+                excerpt = item.words[skipped : skipped + self._matching.excerpt_words]
+                attempts.append((item._replace(words=excerpt), [at]))
+            for wanted, firsts in attempts:
+                score, first, passage = self._verify(words, text, wanted, firsts)
+                if score >= self._matching.similarity:
+                    found.append(
+                        (doc_ids[text], item.item_id, score, first, passage, wanted is item)
+                    )
+                    break
         # Of items that share an id, the best comes last and stays.
-        found.sort(key=lambda row: (row[2], -row[3], row[4]))
+        found.sort(key=lambda row: (row[5], row[2], -row[3], row[4]))
         return list(zip(*{row[:2]: row for row in found}.values()))
 
+    def _windows(self, item: _Item) -> dict[tuple[int, bool], np.ndarray]:
+        """The words at which an item's windows of each kind start."""
+        size, excerpt = window_size(len(item.words)), self._matching.excerpt_words
+        windows = {(size, True): np.arange(len(item.words) - size + 1)}
+        if excerpt and excerpt < len(item.words):
+            shingles = _shingles(item.words, self._matching.shingle_words)
+            weights = [item.weights.get(shingle, 1.0) for shingle in shingles]
+            count = excerpt - self._matching.shingle_words + 1
+            means = np.convolve(weights, np.ones(count), "valid") / count
+            windows[excerpt, False] = np.flatnonzero(means >= 0.5)
+        return windows
+
+    def _candidates(self, words: _Words) -> dict[tuple[int, int], tuple[set, set]]:
+        """By text and item: where close windows would put the item's start, and its excerpts."""
+        hashes, text_of_word = words.hashes(), arrays.owners(words.offsets)
+        sizes, found = [size for size, _ in self._indexes], defaultdict(lambda: (set(), set()))
+        for step in range(0, len(hashes), _WINDOWS_PER_STEP):
+            part = hashes[step : step + _WINDOWS_PER_STEP + max(sizes, default=0)]
+            for (size, is_whole), windows in zip(self._indexes, window_fingerprints(part, sizes)):
+                for at, entry in self._indexes[size, is_whole].search(windows[:_WINDOWS_PER_STEP]):
+                    at, (number, skipped) = step + at, self._origins[size, is_whole][entry]
+                    if text_of_word[at] != text_of_word[at + size - 1]:
+                        continue
+                    alignments, excerpts = found[int(text_of_word[at]), number]
+                    if is_whole:
+                        alignments.add(at - skipped)
+                    else:
+                        excerpts.add((at, skipped))
+        return found
+
     def _verify(
         self, words: _Words, text: int, item: _Item, firsts: Sequence[int]
     ) -> tuple[float, int, str]:
         """The best passage from one of the proposed first words, or from a word close to it."""
-        start, end = words.offsets[text : text + 2].tolist()
-        matching, (_, item_words, weights) = self._matching, item
+        (start, end), matching = words.offsets[text : text + 2].tolist(), self._matching
 
         def scored(first: int) -> tuple[float, int, list[str]]:
-            edges = (min(max(at, start), end) for at in (first, first + len(item_words)))
+            edges = (min(max(at, start), end) for at in (first, first + len(item.words)))
             passage = words.between(*edges)
-            score = weighted_similarity(item_words, passage, weights or {}, matching.shingle_words)
+            score = weighted_similarity(item.words, passage, item.weights, matching.shingle_words)
             return score, -first, passage
 
         best = scored(firsts[0])
         for first in firsts[1:]:
             best = max(best, scored(first)) if best[0] < 1 else best
         if matching.similarity / 2 <= best[0] < 1:
-            slack = min(len(item_words) // 4, _LONGEST_WINDOW)
+            slack = min(len(item.words) // 4, _LONGEST_WINDOW)
             best = max(map(scored, range(-best[1] - slack, -best[1] + slack + 1)))
         return best[0], max(-best[1] - start, 0), " ".join(best[2])
 
-    def _candidates(self, words: _Words) -> Iterator[tuple[int, int, int]]:
-        """The text, the word at which the item would start, and the item of every close window."""
-        hashes, text_of_word = words.hashes(), arrays.owners(words.offsets)
-        for step in range(0, len(hashes), _WINDOWS_PER_STEP):
-            part = hashes[step : step + _WINDOWS_PER_STEP + max(self._indexes, default=0)]
-            for size, windows in zip(self._indexes, window_fingerprints(part, self._indexes)):
-                for at, entry in self._indexes[size].search(windows[:_WINDOWS_PER_STEP]):
-                    text, (number, skipped) = text_of_word[step + at], self._origins[size][entry]
-                    if text == text_of_word[step + at + size - 1]:
-                        yield int(text), step + at - skipped, number
-
 
 def weighted_similarity(
     item: Sequence[str], passage: Sequence[str], weights: dict[str, float], shingle_words: int
@@ -213,27 +261,27 @@ def weighted_similarity(
     def weight(shingles: Counter) -> float:
         return math.fsum(count * weights.get(shingle, 1.0) for shingle, count in shingles.items())
 
-    ours, theirs = _shingles(item, shingle_words), _shingles(passage, shingle_words)
+    ours, theirs = (Counter(_shingles(words, shingle_words)) for words in (item, passage))
     if ours.keys().isdisjoint(theirs):
         return 0.0
     return weight(ours & theirs) / weight(ours | theirs)
 
 
-def _shingles(words: Sequence[str], size: int) -> Counter:
-    return Counter(map(" ".join, zip(*(words[skip:] for skip in range(size)))))
+def _shingles(words: Sequence[str], size: int) -> list[str]:
+    return list(map(" ".join, zip(*(words[skip:] for skip in range(size)))))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     def split(block: pa.RecordBatch) -> Columns:
         words = _Words(block["text"])
         lists = list(map(words.between, words.offsets[:-1], words.offsets[1:]))
-        return block["item_id"], lists, [list(_shingles(one, shingle_words)) for one in lists]
+        return block["item_id"], lists, [_shingles(one, shingle_words) for one in lists]
 
     rows = benchmark.select(F.col("item_id").cast("long"), whole_text("text")).dropna()
     items = map_texts(rows, split, "item_id long, words array<string>, shingles array<string>")
     items = store(items.where(F.size("shingles") > 0).withColumn("wording", F.xxhash64("words")))
     wordings = items.dropDuplicates(["wording"])
-    uses = wordings.select("wording", F.explode("shingles").alias("shingle"))
+    uses = wordings.select("wording", F.explode(F.array_distinct("shingles")).alias("shingle"))
     uses = store(uses.withColumn("key", F.xxhash64("shingle")))
     shared = uses.groupBy("key").count().where(F.col("count") > 1)
     entries = F.collect_list(F.struct("shingle", 1 / F.col("count")))

@@ -68,8 +68,23 @@ def test_it_finds_what_verifying_every_window_finds(spark, index_bytes):
             expected[doc_id, doc_id // 10] = best
     found = matches(spark, rows, items.items(), index_bytes=index_bytes)
     assert {doc_id % 10 for doc_id, _ in expected} == {0, 1, 2}
-    assert {pair: row.similarity for pair, row in found.items()} == pytest.approx(expected)
-    assert found[10, 1][3:] == (9, items[1])
+    whole = {pair: row.similarity for pair, row in found.items() if row.is_whole}
+    assert whole == pytest.approx(expected)
+    assert found[10, 1][3:] == (9, items[1], True)
+
+    def runs_of_ten(text):
+        words = text.lower().replace(",", "").split()
+        return {tuple(words[at : at + 10]) for at in range(len(words) - 9)}
+
+    quoting = {(n, n // 10) for n in rows if runs_of_ten(rows[n]) & runs_of_ten(items[n // 10])}
+    assert found.keys() == quoting | whole.keys() > whole.keys()
+
+
+def test_an_item_that_lost_its_inner_lines_is_found_unless_only_whole_ones_count(spark):
+    lines = [prose(1, 4), prose(2, 25), prose(3, 11)]
+    rows, items = {1: f"{prose(4, 7)} {lines[0]}\n{lines[2]}"}, [(1, "\n".join(lines))]
+    assert matches(spark, rows, items)[1, 1][2:] == (1.0, 11, prose(3, 10), False)
+    assert not matches(spark, rows, items, excerpt_words=None)
 
 
 def test_an_instruction_that_many_items_share_does_not_match_alone(spark):
