@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from featurekit.llm import queries
+from featurekit.sources.files import exists
 
 JOBS = {
     "quality": queries.document_quality,
@@ -30,9 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("output_dir", help="folder for result.parquet, and for any archives")
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("featurekit.llm").getOrCreate()
+    if exists(spark, result_path := f"{options.output_dir}/result.parquet"):
+        parser.error(f"{result_path} exists already")
     outputs = [f"{options.output_dir}/archives"] if options.job == "archive" else []
-    result = JOBS[options.job](spark, options.data_dir, *outputs)
-    result.write.parquet(f"{options.output_dir}/result.parquet", mode="overwrite")
+    JOBS[options.job](spark, options.data_dir, *outputs).write.parquet(result_path)
 
 
 if __name__ == "__main__":

@@ -32,8 +32,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without a ``key``; of rows that share one, keep the greatest ``content``.
 
-    Only the keys are shuffled, unless one does repeat or the table is in fewer pieces than the
-    cluster has cores, as a single small file is.
+    Only the keys are shuffled, unless one does repeat or the table is in too few pieces to occupy
+    most of the cluster, as a single small file is.
     """
     rows, cores = df.where(F.isnotnull(key)), df.sparkSession.sparkContext.defaultParallelism
     most_rows, pieces = (
@@ -44,7 +44,7 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") ->
         .first()
     )
     if most_rows <= 1:
-        return rows.repartition(cores, key) if pieces < cores else rows
+        return rows.repartition(cores, key) if 2 * pieces <= cores else rows
     rank = F.struct(F.col(content), F.xxhash64(F.to_json(F.struct("*"))))
     return (
         rows.select(key, F.struct("*").alias("row"), rank.alias("rank"))

@@ -130,8 +130,8 @@ def co_train(
     rows = dict.fromkeys(_VIEWS, training)
     views = {name: _fit(name, training, held_out) for name in _VIEWS}
     for _ in range(settings.exchanges):
-        verdicts = _confident_verdicts(features, views, settings.confidence)
-        with stored_briefly(verdicts.join(labelled, "doc_id", "left_anti")) as unused:
+        guesses = _confident_guesses(features, views, settings.confidence)
+        with stored_briefly(guesses.join(labelled, "doc_id", "left_anti")) as unused:
             taught = _sample(unused, features, settings.pseudo_labels)
         if not len(taught):
             break
@@ -143,7 +143,7 @@ def co_train(
     return views
 
 
-def _confident_verdicts(
+def _confident_guesses(
     features: DataFrame, views: Mapping[str, Classifier], confidence: float
 ) -> DataFrame:
     """What each view is sure of, for the documents where one is and the other is not opposed."""
@@ -156,8 +156,8 @@ def _confident_verdicts(
 
     says = [f"{name}_says" for name in _VIEWS]
     schema = "doc_id long, " + ", ".join(f"{name} int" for name in says)
-    verdicts = map_texts(features, judge, schema, "content")
-    return verdicts.where(F.least(*says) == F.greatest(*says))
+    guesses = map_texts(features, judge, schema, "content")
+    return guesses.where(F.least(*says) == F.greatest(*says))
 
 
 def _agreed_labels(labels: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def test_beliefs_match_enumerating_all_labellings(skips, error):
     edges = np.array([[0, 1, 2, 3], [1, 2, 3, 4]]), np.array(skips, int)
     exact = np.zeros_like(scores)
     for labels in map(np.array, product(range(3), repeat=5)):
-        pairs = sum(potentials[kind][*labels[ends]].sum() for kind, ends in enumerate(edges))
+        pairs = sum(potentials[kind][tuple(labels[ends])].sum() for kind, ends in enumerate(edges))
         exact[labels, range(5)] += np.exp(scores[labels, range(5)].sum() + pairs)
     beliefs = np.exp(propagate(scores, edges, potentials)[0])
     assert beliefs / beliefs.sum(axis=0) == pytest.approx(exact / exact.sum(axis=0), abs=error)
