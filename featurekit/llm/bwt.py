@@ -1,9 +1,12 @@
 """The suffix array of many short strings, built column by column through sequential files.
 
-This is the construction of Bauer, Cox and Rosone, with common prefixes. Pass ``n`` inserts the
-suffix of length ``n`` of every string into the collection's Burrows-Wheeler transform: it reads the
+This is the construction of Bauer, Cox and Rosone, with common prefixes. Each pass inserts the
+next longer suffix of every string into the collection's Burrows-Wheeler transform: it reads the
 last pass's file block by block, merges one symbol per string in, and writes the next file. The
 same scan works out where the next suffixes go and what they share with their neighbours.
+
+The strings are aligned at their starts, and the passes go from the last column to the first. A
+short string thus joins late, and is not copied through passes that have nothing to add to it.
 """
 
 from __future__ import annotations
@@ -53,15 +56,15 @@ def sort_suffixes(
     # A row of the files is one number: the symbol in its low half, the common prefix in the other.
     half = np.min_scalar_type(lengths.max() + 1)
     row_type, name = np.dtype(f"<u{2 * half.itemsize}"), f"{folder}/{uuid.uuid4().hex}"
-    new, size = _Insertions(np.arange(count), np.arange(count), *np.empty((2, 0), int)), 0
-    file_system.open_output_stream(f"{name}.0").close()
-    for column in range(lengths.max() + 1):
-        before = data.take(offsets[new.strings + 1] - column - 1)
-        symbols = np.where(lengths[new.strings] > column, before, START)
+    size, scan = 0, _Scan()
+    file_system.open_output_stream(f"{name}.{lengths.max() + 1}").close()
+    for column in range(lengths.max(), -1, -1):
+        new = scan.next_insertions(np.flatnonzero(lengths >= column), lengths == column)
+        symbols = np.where(column, data.take(offsets[new.strings] + column - 1), START)
         size, scan = size + len(symbols), _Scan()
         with (
-            file_system.open_input_stream(f"{name}.{column}") as source,
-            file_system.open_output_stream(f"{name}.{column + 1}") as target,
+            file_system.open_input_stream(f"{name}.{column + 1}") as source,
+            file_system.open_output_stream(f"{name}.{column}") as target,
         ):
             for start in range(0, size, block_rows):
                 block = np.empty(min(block_rows, size - start), row_type)
@@ -76,11 +79,10 @@ def sort_suffixes(
                 block.view(half)[2 * (new.prefix_rows[changed] - start) + 1] = new.prefixes[changed]
                 target.write(block)
                 scan.add(*_halves(block, half), places, new.strings[added])
-        file_system.delete_file(f"{name}.{column}")
-        new = scan.next_insertions(count)
-    with file_system.open_input_stream(f"{name}.{column + 1}") as source:
+        file_system.delete_file(f"{name}.{column + 1}")
+    with file_system.open_input_stream(f"{name}.0") as source:
         transform, prefixes = _halves(np.frombuffer(source.read(), row_type), half)
-    file_system.delete_file(f"{name}.{column + 1}")
+    file_system.delete_file(f"{name}.0")
     return Suffixes(_locate(transform, offsets)[count:], prefixes[count:])
 
 
@@ -95,7 +97,7 @@ class _Scan:
     def __init__(self) -> None:
         self._seen = np.zeros(256, np.int64)
         self._least_since = np.full(256, -1)
-        self._found: list[tuple[np.ndarray, ...]] = []
+        self._found = [tuple(np.empty((4, 0), np.uint8))]
 
     def add(
         self, symbols: np.ndarray, prefixes: np.ndarray, places: np.ndarray, strings: np.ndarray
@@ -124,12 +126,18 @@ class _Scan:
         self._least_since = np.minimum(self._least_since, prefixes.min())
         self._least_since[present] = least[len(at) :]
 
-    def next_insertions(self, empty_suffixes: int) -> _Insertions:
+    def next_insertions(self, begun: np.ndarray, is_joining: np.ndarray) -> _Insertions:
+        """The first rows hold the empty suffixes of the strings that have begun or join now."""
         symbol, rank, prefixes, strings = map(np.concatenate, zip(*self._found))
-        rows = (empty_suffixes + np.cumsum(self._seen) - self._seen)[symbol] + rank
+        rows = (len(begun) + np.cumsum(self._seen) - self._seen)[symbol] + rank
         changed = np.argsort(symbol, kind="stable")[: np.count_nonzero(symbol != START)]
-        added = changed[strings[changed] >= 0]
-        return _Insertions(rows[added], strings[added], rows[changed], prefixes[changed])
+        added, joining = changed[strings[changed] >= 0], np.flatnonzero(is_joining[begun])
+        return _Insertions(
+            np.append(joining, rows[added]),
+            np.append(begun[joining], strings[added]),
+            rows[changed],
+            prefixes[changed],
+        )
 
 
 def _halves(block: np.ndarray, half: np.dtype) -> tuple[np.ndarray, np.ndarray]:
