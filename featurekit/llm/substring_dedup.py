@@ -86,11 +86,13 @@ def _first_occurrences(stretches: DataFrame, min_bytes: int, crowd: int) -> Data
     """The runs of ``windows`` from ``start`` in ``doc_id`` that have not occurred earlier."""
     spark, parts = stretches.sparkSession, []
     for thirds in (1, 2, 3):
-        distinct = store(
-            stretches.groupBy("anchor", "recurs", "text")
-            .agg(F.min(F.struct("doc_id", "start")).alias("first"))
-            .select("anchor", "recurs", "text", "first.*")
-        )
+        # Storing them first frees the shuffle of whole texts before that of the stretches begins.
+        with stored_briefly(stretches) as copies:
+            distinct = store(
+                copies.groupBy("anchor", "recurs", "text")
+                .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+                .select("anchor", "recurs", "text", "first.*")
+            )
         crowded = store(distinct.groupBy("anchor").count().where(F.col("count") > crowd))
         # An anchor as long as the window stands for one text, so it cannot be crowded.
         if thirds == 3 or crowded.isEmpty():
@@ -188,10 +190,10 @@ def _fresh_windows(
 def _remove(block: pa.RecordBatch, min_bytes: int) -> Columns:
     data, offsets = arrays.unpack(block["text"])
     is_repeat = np.zeros(len(data), bool)
-    for name, verdict in (("suspect", True), ("fresh", False)):
+    for name, flag in (("suspect", True), ("fresh", False)):
         listed, text = block[name].flatten(), block[name].value_parent_indices().to_numpy()
         starts = offsets[text] + listed.field("start").to_numpy()
-        is_repeat[arrays.ranges(starts, listed.field("windows").to_numpy())] = verdict
+        is_repeat[arrays.ranges(starts, listed.field("windows").to_numpy())] = flag
     starts, ends = arrays.runs(is_repeat)
     ends, text = ends + min_bytes - 1, np.searchsorted(offsets, starts, "right") - 1
     joined = np.flatnonzero((starts[1:] <= ends[:-1]) & (text[1:] == text[:-1]))
