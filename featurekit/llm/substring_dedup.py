@@ -44,7 +44,7 @@ _SHORTEST_ANCHOR, _WINDOWS_PER_STEP = 8, 1 << 15
 _STRETCHES = "anchor long, recurs boolean, doc_id long, start int, windows int"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 20_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 2000) -> DataFrame:
     """Per ``doc_id``: its ``n_bytes`` in UTF-8, the ``spans`` removed and the bytes ``kept``.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts earlier: in a smaller
