@@ -33,7 +33,7 @@ def neighbourhoods(nodes: DataFrame, radius: int, bucket_rows: int = 4096) -> Da
         nodes.groupBy("fingerprint").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
     buckets = _pigeonhole_buckets(distinct.drop("copies"), radius, bucket_rows)
-    links = map_groups(buckets, ["mask", "key"], partial(_link_buckets, radius=radius), LINKS)
+    links = map_groups(buckets, ["bucket"], partial(_link_buckets, radius=radius), LINKS)
     return (
         distinct.join(connected_components(links), "node", "left")
         .where(F.isnotnull("component") | (F.col("copies") > 1))
@@ -90,7 +90,7 @@ def _bits(words: np.ndarray) -> np.ndarray:
 
 
 def _pigeonhole_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
-    """Deal fingerprints into buckets ``(mask, key)`` so that every close pair shares one.
+    """Deal fingerprints by the bits in a ``mask``, so that every close pair shares a ``bucket``.
 
     Close fingerprints agree in one of any ``radius + 1`` blocks of bits. The same holds for the
     bits that a bucket leaves free, so a crowded bucket is dealt again by those, until none is.
@@ -102,10 +102,9 @@ def _pigeonhole_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> D
         children = finer.cast("map<long, array<long>>")[F.col("parent")]
         members = pending.select("node", "fingerprint", F.explode(children).alias("mask"))
         # Two parents can lead to the same mask.
-        members = (members.distinct() if finished else members).withColumn(
-            "key", F.col("fingerprint").bitwiseAND(F.col("mask"))
-        )
-        members = members.withColumn("bucket", F.xxhash64("mask", "key"))
+        members = members.distinct() if finished else members
+        agreed_bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
+        members = members.withColumn("bucket", F.xxhash64("mask", agreed_bits))
         crowded = store(members.groupBy("bucket").count().where(F.col("count") > bucket_rows))
         if crowded.isEmpty():
             finished.append(members)
@@ -114,7 +113,7 @@ def _pigeonhole_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> D
         finished.append(sized.where(F.isnull("count")).drop("count"))
         pending = sized.where(F.isnotnull("count")).withColumnRenamed("mask", "parent")
         masks = [row.parent for row in pending.select("parent").distinct().collect()]
-    return reduce(DataFrame.unionByName, finished).drop("bucket")
+    return reduce(DataFrame.unionByName, finished)
 
 
 def _free_bits(mask: int) -> list[int]:
@@ -126,11 +125,14 @@ def _finer_masks(mask: int, radius: int) -> list[int]:
     return [mask | int(np.bitwise_or.reduce(1 << block)) for block in blocks]
 
 
-def _link_buckets(batch: pa.RecordBatch, offsets: np.ndarray, radius: int) -> Columns:
-    nodes, fingerprints, masks = (batch[c].to_numpy() for c in ("node", "fingerprint", "mask"))
-    ends, pairs = np.repeat(offsets[1:], np.diff(offsets)), []
-    for mask, first, count in zip(*np.unique(masks, return_index=True, return_counts=True)):
-        rows = slice(first, first + count)
-        found = close_pairs(fingerprints[rows], ends[rows] - first, _free_bits(int(mask)), radius)
-        pairs.append(nodes[rows][np.stack(found)])
+def _link_buckets(batch: pa.RecordBatch, _: np.ndarray, radius: int) -> Columns:
+    """XXH64 of a long is one to one, so a bucket's rows of one mask differ in free bits only."""
+    masks, pairs = batch["mask"].to_numpy(), []
+    for mask in np.unique(masks).tolist():
+        rows = batch.filter(masks == mask)
+        nodes, fingerprints, buckets = (
+            rows[c].to_numpy() for c in ("node", "fingerprint", "bucket")
+        )
+        ends = np.searchsorted(buckets, buckets, "right")
+        pairs.append(nodes[np.stack(close_pairs(fingerprints, ends, _free_bits(mask), radius))])
     return star_links(*np.concatenate(pairs, axis=1))
