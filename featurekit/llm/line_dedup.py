@@ -37,7 +37,10 @@ from featurekit.llm.hamming import neighbourhoods
 # A line counts once more towards the size of a tile for every so many bytes.
 _BYTES_PER_LOAD = 8192
 
-_WEIGHT_ROWS, _WORDS_PER_STEP = 2048, 4096
+# A line of up to so many bytes has too few words to survive a change in one of them.
+_SHORT_LINE, _GRAM_BYTES = 128, 3
+
+_WEIGHT_ROWS, _FEATURES_PER_STEP = 2048, 512
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ def deduplicate_lines(
         .agg(F.min("first").alias("first"))
         .select("first.doc_id", F.col("first.line_no").alias("kept"))
     )
-    verdicts = (
+    removals = (
         occurrences.select("doc_id", "line_no")
         .unionByName(keepers, allowMissingColumns=True)
         .groupBy("doc_id")
@@ -88,7 +91,7 @@ def deduplicate_lines(
     )
     n_removed = F.zeroifnull(F.array_size("removed")).cast("long")
     shortened = bind(F.split("text", "\n"), lambda parts: _without(parts, F.col("removed")))
-    return documents.join(verdicts, "doc_id", "left").select(
+    return documents.join(removals, "doc_id", "left").select(
         "doc_id",
         F.when(n_removed > 0, shortened).otherwise(F.col("text")).alias("text"),
         F.zeroifnull("n_lines").alias("n_lines"),
@@ -100,12 +103,11 @@ def deduplicate_lines(
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
     """Each line with words, by ``doc_id`` and ``line_no``: its ``digest`` and ``fingerprint``.
 
-    The fingerprint is a weighted SimHash of the words. With equal weights, one changed word in
-    forty flips about five bits. Here a word's vote on each bit has a random, heavy-tailed weight,
-    as in sign stable random projections, and the same change flips fewer than two.
+    The fingerprint is a weighted SimHash of the words, or of a short line's trigrams. With equal
+    weights, one changed word in forty flips about five bits. Here a vote on each bit has a random,
+    heavy-tailed weight, as in sign stable random projections, and that change flips fewer than two.
     """
-    uniform = (arrays.mix(np.arange(_WEIGHT_ROWS * 64)) / 2.0**64).reshape(-1, 64)
-    work = partial(_fingerprint_block, weights=(uniform**-4).astype(np.float32))
+    work = partial(_fingerprint_block, weights=_vote_weights())
     return map_texts(texts, work, "doc_id long, line_no int, digest long, fingerprint long")
 
 
@@ -189,21 +191,42 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, line_offsets, np.searchsorted(line_starts, offsets)
 
 
+def _vote_weights() -> np.ndarray:
+    """Rows with a weight per bit. Each has one from every 64th of the range, so none is loud."""
+    uniform = (arrays.mix(np.arange(_WEIGHT_ROWS * 64)) / 2.0**64).reshape(-1, 64)
+    stratified = (np.argsort(uniform, axis=1) + uniform) / 64
+    # They span sixty powers of ten, which just fit single precision.
+    return np.float32(1e-30 * np.maximum(stratified, 1e-5) ** -12)
+
+
+def _features(
+    data: np.ndarray, line_starts: np.ndarray, line_ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and line of every word in a long line, and of every trigram in a short one."""
+    is_short = line_ends - line_starts <= _SHORT_LINE
+    is_edge = np.append(True, data == arrays.SPACE)
+    is_edge[arrays.ranges(line_starts[is_short], (line_ends - line_starts)[is_short])] = True
+    edges = np.flatnonzero(is_edge)
+    line = arrays.owners(np.searchsorted(edges, np.append(line_starts, len(data))))
+    ends = np.minimum(edges[1:] + (_GRAM_BYTES - 1) * is_short[line], line_ends[line])
+    return arrays.hash_spans(data, edges[:-1], ends), line
+
+
 def _fingerprint_block(block: pa.RecordBatch, weights: np.ndarray) -> Columns:
     data, line_offsets, text_offsets = _normalised(block["text"])
     filled = np.flatnonzero(np.diff(line_offsets))
     line_starts, line_ends = line_offsets[filled], line_offsets[filled + 1]
-    word_offsets = np.concatenate([[0], np.flatnonzero(data == arrays.SPACE) + 1])
-    hashes = arrays.hash_spans(data, word_offsets[:-1], word_offsets[1:] - 1)
-    line_of_word = arrays.owners(np.searchsorted(word_offsets, np.append(line_starts, len(data))))
+    hashes, line = _features(data, line_starts, line_ends)
     weight_rows = (arrays.mix(hashes) % np.uint64(len(weights))).astype(np.intp)
+    # Features that share a row of weights must not cancel exactly, or rounding would decide a bit.
+    scale = np.float32(1 + hashes / 2.0**64)
     votes = np.zeros((len(filled), 64))
-    for start in range(0, len(hashes), _WORDS_PER_STEP):
-        step = slice(start, start + _WORDS_PER_STEP)
-        signs = 2 * np.unpackbits(hashes[step].view(np.uint8)).view(np.int8) - 1
-        cast = weights.take(weight_rows[step], axis=0) * signs.reshape(-1, 64)
-        firsts = np.flatnonzero(np.diff(line_of_word[step], prepend=-1))
-        votes[line_of_word[step][firsts]] += np.add.reduceat(cast, firsts, dtype=np.float64)
+    for start in range(0, len(hashes), _FEATURES_PER_STEP):
+        step = slice(start, start + _FEATURES_PER_STEP)
+        cast = weights.take(weight_rows[step], axis=0)
+        cast *= (2 * np.unpackbits(hashes[step].view(np.uint8)).view(np.int8) - 1).reshape(-1, 64)
+        lines = np.arange(line[step][0], line[step][-1] + 1)
+        votes[lines] += np.where(lines[:, None] == line[step], scale[step], 0.0) @ cast
     text = arrays.owners(text_offsets)[filled]
     return (
         block["doc_id"].to_numpy()[text],

@@ -90,6 +90,13 @@ def test_one_changed_word_in_forty_is_mostly_caught_and_another_order_never(spar
     assert len(left & edited.keys()) <= 30
 
 
+def test_a_typo_in_a_short_line_is_caught_more_often_than_not(spark):
+    originals = {n: prose(n, 12) for n in range(200)}
+    mistyped = {1000 + n: f"{line[:30]}x{line[31:]}" for n, line in originals.items()}
+    left = {n for n, text in remaining(spark, originals | mistyped).items() if text}
+    assert left >= originals.keys() and len(left & mistyped.keys()) < 100
+
+
 def test_odd_tables_lose_only_their_copies(spark):
     assert remaining(spark, AWKWARD_ROWS) == as_read(AWKWARD_ROWS) | {7: ""}
     assert remaining(spark, {1: None, 2: "\n"}) == {1: "", 2: "\n"}
