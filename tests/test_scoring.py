@@ -210,7 +210,7 @@ def test_importance(spark, sample_dir):
 
 
 def test_elimination_selects_the_lowest_error(spark, sample_dir):
-    steps = sorted(studies.backward_feature_elimination(spark, sample_dir, QUICK).collect())
+    steps = sorted(studies.backward_feature_elimination(spark, sample_dir, QUICK, 0.0).collect())
     (selected,) = (step for step in steps if step.is_selected)
     assert selected.mean_rmse == min(step.mean_rmse for step in steps)
     best = steps[0]
