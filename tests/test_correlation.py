@@ -4,12 +4,13 @@ import pytest
 
 from featurekit.operators.correlation import correlation_matrix, label_correlations
 
-CONSTANTS = {f"constant_{at}": value for at, value in enumerate([0.11, 0.83, 0.1, 0.37, 1e9 / 7])}
+# Which constants pick up noise depends on the rows per task, so there are many, 0.11 and 0.83 too.
+CONSTANTS = {f"constant_{cents}": cents / 100 for cents in range(2, 100, 3)}
 
 
-@pytest.fixture
-def table(spark):
-    return spark.range(1003, numPartitions=7).selectExpr(
+@pytest.fixture(params=[3, 7, 11])
+def table(spark, request):
+    return spark.range(1003, numPartitions=request.param).selectExpr(
         "if(id % 5 > 0, sin(id), NULL) AS varied",
         "if(id % 5 > 0, int(sin(id) > 0.3), NULL) AS label",
         "if(id % 5 > 0, 0.83D, id) AS constant_where_paired",
