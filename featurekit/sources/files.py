@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{FINISHED_MARKER}")

@@ -11,17 +11,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurekit.sources.files import is_finished, list_names
+from featurekit.sources.files import is_finished, list_names, size_of
 
-_VERSION_NAME = re.compile(r"(\d+)-(full|changes)-([\w.-]+)")
+_VERSION_NAME = re.compile(r"(\d+)-(full|changes|since\d+)-([\w.-]+)")
+
+# A version is not written anew while it is over so many times as large as all the later ones.
+_MERGE_RATIO = 4
 
 
 class _Version(NamedTuple):
+    """A folder with the rows of the versions from ``since`` to ``number``; 0 means all."""
+
     number: int
-    is_full: bool
+    since: int
     change_id: str
     path: str
 
+    @classmethod
+    def named(cls, name: re.Match, folder: str) -> _Version:
+        number, kind, change_id = name.groups()
+        since = {"full": "0", "changes": number}.get(kind, kind.removeprefix("since"))
+        return cls(int(number), int(since), change_id, f"{folder}/{name[0]}")
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -29,8 +40,9 @@ class KeyedTable:
 
     Every upsert writes a new numbered folder, and readers only see folders that Spark finished,
     so a stop leaves either the old or the new table whole. An upsert writes just its own rows;
-    after ``compact_after`` of those, the full table is written anew to keep reads short.
-    Nothing is overwritten or deleted.
+    after ``compact_after`` of those, they are merged to keep reads short. Older rows are written
+    anew only once the changes since amount to a quarter of them, so the cost of merging follows
+    the changes and not the table. Nothing is overwritten or deleted.
     """
 
     spark: SparkSession
@@ -60,10 +72,11 @@ class KeyedTable:
         if self._is_among(change_id, versions):
             return False
         current, number = self._current(versions), versions[-1].number + 1 if versions else 1
-        current.append(self._write(rows, number, not current, change_id))
+        current.append(self._write(rows, number, number if current else 0, change_id))
         # Compacting from what is stored evaluates the rows just once, as a stream's state needs.
         if len(current) > self.compact_after:
-            self._write(self._overlay(*self._load(current)), number + 1, True, change_id)
+            merged = self._worth_merging(current)
+            self._write(self._overlay(*self._load(merged)), number + 1, merged[0].since, change_id)
         return True
 
     def superseded(self) -> list[str]:
@@ -72,13 +85,22 @@ class KeyedTable:
         Their ``_SUCCESS`` files must stay for as long as a repeated change id is to be noticed.
         """
         versions = self._versions()
-        oldest_in_use = min((version.number for version in self._current(versions)), default=0)
-        return [version.path for version in versions if version.number < oldest_in_use]
+        current = self._current(versions)
+        newest = current[-1].number if current else 0
+        return [old.path for old in versions if old.number < newest and old not in current]
 
-    def _write(self, rows: DataFrame, number: int, is_full: bool, change_id: str) -> _Version:
-        path = f"{self.folder}/{number:08d}-{'full' if is_full else 'changes'}-{change_id}"
+    def _write(self, rows: DataFrame, number: int, since: int, change_id: str) -> _Version:
+        kind = {0: "full", number: "changes"}.get(since, f"since{since}")
+        path = f"{self.folder}/{number:08d}-{kind}-{change_id}"
         rows.write.parquet(path)
-        return _Version(number, is_full, change_id, path)
+        return _Version(number, since, change_id, path)
+
+    def _worth_merging(self, current: list[_Version]) -> list[_Version]:
+        """The newest versions, two at least, without the old ones that dwarf them."""
+        sizes = [size_of(self.spark, version.path) for version in current]
+        while len(sizes) > 2 and sizes[0] > _MERGE_RATIO * sum(sizes[1:]):
+            del sizes[0]
+        return current[-len(sizes) :]
 
     def _is_among(self, change_id: str, versions: Sequence[_Version]) -> bool:
         attempts = (version for version in versions if version.change_id == change_id)
@@ -87,20 +109,15 @@ class KeyedTable:
     def _versions(self) -> list[_Version]:
         """Every version that was started, oldest first."""
         matches = map(_VERSION_NAME.fullmatch, list_names(self.spark, self.folder))
-        return sorted(
-            _Version(int(match[1]), match[2] == "full", match[3], f"{self.folder}/{match[0]}")
-            for match in matches
-            if match
-        )
+        return sorted(_Version.named(match, self.folder) for match in matches if match)
 
     def _current(self, versions: Sequence[_Version]) -> list[_Version]:
-        """The last finished full version and the finished changes after it, oldest first."""
+        """The finished versions that no later one includes, oldest first; that one is full."""
         current: list[_Version] = []
         for version in reversed(versions):
-            if is_finished(self.spark, version.path):
+            is_included = current and version.number >= current[0].since
+            if not is_included and is_finished(self.spark, version.path):
                 current.insert(0, version)
-                if version.is_full:
-                    break
         return current
 
     def _load(self, versions: Sequence[_Version]) -> list[DataFrame]:

@@ -30,6 +30,25 @@ def test_it_behaves_like_a_dictionary_across_compactions(spark, table, tmp_path)
     assert all(newest in path for path in table.read().inputFiles())
 
 
+def test_a_large_table_is_written_anew_only_when_much_of_it_has_changed(spark, table, tmp_path):
+    large = spark.range(20_000).selectExpr("int(id) AS key", "hash(id) AS value")
+    table.upsert(large, "start")
+    expected = dict(large.collect())
+    for step in range(3):
+        changes = {0: step, -step - 1: None}
+        table.upsert(rows(spark, changes), f"step-{step}")
+        expected |= changes
+    assert_rows(table.read(), expected.items())
+    first, *between, merged = sorted(tmp_path.iterdir())
+    assert [*tmp_path.glob("*-full-*")] == [first]
+    assert spark.read.parquet(str(merged)).count() == 4
+    assert table.superseded() == list(map(str, between))
+
+    table.upsert(large.withColumn("value", F.hash("value")), "all")
+    assert all("-full-all" in path for path in table.read().inputFiles())
+    assert table.read().count() == len(expected)
+
+
 def test_a_repeated_change_is_ignored_even_after_compaction(spark, table):
     for step in range(4):
         table.upsert(rows(spark, {1: step}), f"step-{step}")
