@@ -10,16 +10,11 @@ from featurekit.plans.deliveries import (
     latest_applications,
     parse_deliveries,
     rejected_lines,
+    without_accepted_text,
 )
 from featurekit.plans.tables import APPLICANT_ID
 from featurekit.sources.keyed_table import KeyedTable
-from featurekit.streaming.runner import (
-    RunOptions,
-    append_batches,
-    read_appended,
-    start,
-    upsert_batches,
-)
+from featurekit.streaming.runner import RunOptions, relay, start, upsert_batches
 
 
 def start_intake(
@@ -29,15 +24,13 @@ def start_intake(
 
     "Latest" goes by the time of delivery, not by the order of reading, so an old file that turns
     up late never replaces a newer application. ``versions`` counts an applicant's accepted lines.
+    Each line is parsed once, into ``parsed``; the applications and the quarantine come from there.
     """
-    parsed = parse_deliveries(lines)
-    latest = latest_applications(accepted_lines(parsed)).drop("received_at")
+    parsed = without_accepted_text(parse_deliveries(lines))
+    parsing, stored = relay(parsed, f"{folder}/parsed", f"{folder}/checkpoint/parsed", options)
+    latest = latest_applications(accepted_lines(stored)).drop("received_at")
     store = upsert_batches(stored_applications(lines.sparkSession, folder))
-    quarantine = append_batches(f"{folder}/quarantine")
-    return [
-        start(latest, store, f"{folder}/checkpoint/applications", options),
-        start(rejected_lines(parsed), quarantine, f"{folder}/checkpoint/quarantine", options),
-    ]
+    return [parsing, start(latest, store, f"{folder}/checkpoint/applications", options)]
 
 
 def stored_applications(spark: SparkSession, folder: str) -> KeyedTable:
@@ -47,4 +40,4 @@ def stored_applications(spark: SparkSession, folder: str) -> KeyedTable:
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the intake has rejected so far, each with its reason."""
-    return read_appended(spark, f"{folder}/quarantine")
+    return rejected_lines(spark.read.parquet(f"{folder}/parsed"))

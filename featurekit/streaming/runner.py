@@ -24,6 +24,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark passes over a file that was last changed a week before the newest it has read.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -37,12 +40,17 @@ class RunOptions:
     interval: str | None = None
     state_partitions: int | None = None
 
+    def trigger(self) -> dict[str, str | bool]:
+        """The arguments for ``DataStreamWriter.trigger``."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
 
 def read_inbox(
     spark: SparkSession, folder: str, types: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, with declared column types."""
-    reader = spark.readStream.schema(schema_of(types)).option("recursiveFileLookup", True)
+    """Stream the Parquet files that appear in a folder, however old, with declared types."""
+    reader = spark.readStream.schema(schema_of(types))
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -53,7 +61,6 @@ def start(
 ) -> StreamingQuery:
     """Start a query that passes each batch's new or changed rows to ``write_batch``."""
     spark = stream.sparkSession
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
@@ -63,11 +70,26 @@ def start(
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
+            .trigger(**options.trigger())
             .start()
         )
 
 
+def relay(
+    stream: DataFrame, folder: str, checkpoint: str, options: RunOptions
+) -> tuple[StreamingQuery, DataFrame]:
+    """Start a query that appends a stream to a Parquet folder once, and stream that folder on.
+
+    Without an interval this returns when all that has arrived is stored, so that a query which is
+    started next works off all of it.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    query = writer.trigger(**options.trigger()).start(folder, format="parquet")
+    if not options.interval:
+        wait_for([query])
+    return query, stream.sparkSession.readStream.schema(stream.schema).parquet(folder)
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its error."""
     try:

@@ -1,6 +1,8 @@
 """Each stream is fed in parts, stopped, made to replay a batch, and compared with a batch job."""
 
 import math
+import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,6 +46,7 @@ def feed(spark, tmp_path):
         """Deliver the table back to front, with a crash before the second batch is committed.
 
         By then the batch's output is written; ``lose_output`` names a part of it that is not.
+        The last file is a month old when it arrives.
         """
         rows = awkward_tables()[table][::-1]
         third, inbox = len(rows) // 3, tmp_path / "inbox"
@@ -57,6 +60,7 @@ def feed(spark, tmp_path):
         for path in lost:
             path.unlink()
         write_rows(inbox / "2.parquet", table, rows[-third:])
+        os.utime(inbox / "2.parquet", (time.time() - 30 * 86_400,) * 2)
         wait_for(start_queries(read_inbox(spark, str(inbox), COLUMN_TYPES[table], 1)))
 
     return run
@@ -132,8 +136,15 @@ def test_card_profile(spark, awkward_dir, job_dir, feed):
     assert_rows(rollups.stored_profile(spark, job_dir).read(), at_once.collect())
 
 
-def test_intake(spark, awkward_dir, job_dir, feed):
+def test_intake(spark, awkward_dir, job_dir, feed, tmp_path):
     feed(DELIVERED_LINES, lambda lines: intake.start_intake(lines, job_dir))
+    # That replayed a batch of the parsing. Now replay one of the upserts, in a run that stays on.
+    for name in ("1", ".1.crc"):
+        (tmp_path / "job/checkpoint/applications/commits" / name).unlink()
+    lines = read_inbox(spark, f"{tmp_path}/inbox", COLUMN_TYPES[DELIVERED_LINES])
+    for query in intake.start_intake(lines, job_dir, RunOptions("1 second")):
+        query.processAllAvailable()
+        query.stop()
     latest = intake.stored_applications(spark, job_dir).read()
     assert_matches_sql(latest, deliveries_sql.LATEST_APPLICATIONS, awkward_dir)
     quarantined = intake.read_quarantine(spark, job_dir)
