@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from featurekit.concurrency import Item, Result, map_concurrently
-from featurekit.models.vectorizer import FEATURES, Vectorizer
+from featurekit.models.vectorizer import FEATURES, Vectorizer, VectorLayout
 from featurekit.sources.files import is_finished, mark_finished, read_json, write_json
 from featurekit.sources.scratch import checkpoint
 
@@ -48,7 +48,7 @@ class TrainingSet:
 
     rows: DataFrame
     key: str
-    entry_columns: list[str]
+    layout: VectorLayout
     partitions: int
 
     @classmethod
@@ -60,14 +60,13 @@ class TrainingSet:
         They are dealt into ``partitions`` by key and sorted, so the model does not depend on how
         the input happened to be split.
         """
-        entry_columns = vectorizer.entry_columns
-        if not entry_columns or labelled.isEmpty():
+        if not vectorizer.layout.columns or labelled.isEmpty():
             raise ValueError("There are no labelled rows with features to learn from")
         cores = labelled.sparkSession.sparkContext.defaultParallelism
         partitions = partitions or max(cores // 2, 2)
         arranged = labelled.repartition(partitions, key).sortWithinPartitions(key)
         rows = checkpoint(vectorizer.transform(arranged).select(key, LABEL, FEATURES))
-        return cls(rows, key, entry_columns, partitions)
+        return cls(rows, key, vectorizer.layout, partitions)
 
     def where(self, condition: Column) -> TrainingSet:
         """The rows that meet the condition."""
@@ -75,10 +74,12 @@ class TrainingSet:
 
     def with_only(self, columns: Collection[str]) -> TrainingSet:
         """The same rows, their vectors cut down to the entries of the given columns."""
-        kept = [at for at, name in enumerate(self.entry_columns) if name in columns]
+        entries = {name: span for name, span in self.layout.entries.items() if name in columns}
+        kept = [at for span in entries.values() for at in span]
         slicer = VectorSlicer(inputCol="_all", outputCol=FEATURES, indices=kept)
         rows = slicer.transform(self.rows.withColumnRenamed(FEATURES, "_all")).drop("_all")
-        return replace(self, rows=rows, entry_columns=[self.entry_columns[at] for at in kept])
+        layout = VectorLayout({name: len(span) for name, span in entries.items()})
+        return replace(self, rows=rows, layout=layout)
 
     def fit(self, boosting: Boosting) -> GBTRegressionModel:
         """Grow the trees. MLlib checkpoints its running predictions in the shared folder."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from bisect import bisect_right
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,19 @@ from featurekit.sources.files import read_json, write_json
 FEATURES = "features"
 
 
+class VectorLayout:
+    """The ``entries`` of each column that has any, as ranges, so nothing is held per category."""
+
+    def __init__(self, widths: Mapping[str, int]) -> None:
+        self.columns = [name for name, width in widths.items() if width]
+        self._ends = list(accumulate(widths[name] for name in self.columns))
+        self.entries = dict(zip(self.columns, map(range, [0, *self._ends], self._ends)))
+
+    def column_of(self, entry: int) -> str:
+        """The column that an entry of the vector comes from."""
+        return self.columns[bisect_right(self._ends, entry)]
+
+
 @dataclass(frozen=True)
 class Vectorizer:
     """Everything learned that decides a feature vector, so that training and scoring agree.
@@ -51,9 +66,9 @@ class Vectorizer:
         return cls(widths, _mean_fills(df, roles.numerical), categories, exact)
 
     @property
-    def entry_columns(self) -> list[str]:
-        """For each entry of the vector, the column that it comes from."""
-        return [name for name, width in self.widths.items() for _ in range(width)]
+    def layout(self) -> VectorLayout:
+        """Where each column lies in the vector."""
+        return VectorLayout(self.widths)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the feature columns with ``features``. No row is dropped for its gaps."""

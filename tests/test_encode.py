@@ -52,7 +52,8 @@ def test_a_learned_column_must_be_there(train):
 def test_a_saved_vectorizer_keeps_fill_values_categories_and_order(spark, train, test, tmp_path):
     Vectorizer.fit(train, exclude=["id"]).save(spark, str(tmp_path))
     loaded = Vectorizer.load(spark, str(tmp_path))
-    assert loaded.entry_columns == ["count", "nothing", *["kind"] * 4]
+    assert loaded.layout.entries == {"count": range(1), "nothing": range(1, 2), "kind": range(2, 6)}
+    assert list(map(loaded.layout.column_of, range(6))) == ["count", "nothing", *["kind"] * 4]
     reordered = test.select(*reversed(test.columns))
     assert_rows(
         vectors_as_arrays(loaded.transform(reordered)),

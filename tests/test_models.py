@@ -96,7 +96,7 @@ def test_a_saved_model_predicts_the_same_and_is_never_overwritten(spark, labelle
 
 
 def test_importance_adds_up_and_ignores_columns_that_cannot_split(model):
-    shares = column_importances(model.trees, model.vectorizer.entry_columns)
+    shares = column_importances(model.trees, model.vectorizer.layout)
     assert sum(shares.values()) == pytest.approx(1)
     assert max(shares, key=shares.get) == "kind"
     assert shares["flat"] == shares["void"] == 0
