@@ -17,11 +17,16 @@ from typing import NamedTuple
 import numpy as np
 from pyarrow import fs
 
+from featurekit.llm.arrays import offsets_of
+
 # Stands before the first byte of every string. UTF-8 never has this byte.
 START = 0xFF
 
 _BYTES = np.arange(256, dtype=np.uint8)
 
+# Added to the symbol of a row that the current pass has inserted.
+_NEW = 0x100
+
 
 class Suffixes(NamedTuple):
     """The non-empty suffixes in order, ties by string; none runs past the end of its string."""
@@ -44,7 +49,7 @@ def sort_suffixes(
     offsets: np.ndarray,
     file_system: fs.FileSystem,
     folder: str,
-    block_rows: int = 1 << 17,
+    block_rows: int = 1 << 18,
 ) -> Suffixes:
     """Sort the suffixes of the strings between ``offsets``, using work files in ``folder``.
 
@@ -102,29 +107,39 @@ class _Scan:
     def add(
         self, symbols: np.ndarray, prefixes: np.ndarray, places: np.ndarray, strings: np.ndarray
     ) -> None:
-        order = np.argsort(symbols, kind="stable")
-        bounds = np.append(np.searchsorted(symbols, _BYTES, sorter=order), len(order))
-        present = np.flatnonzero(np.diff(bounds))
-        is_new, string_at = np.zeros(len(order), bool), np.empty(len(order), np.int32)
-        is_new[places], string_at[places] = True, strings
-        needed = is_new.take(order)
-        needed[1:] |= needed[:-1].copy()
+        # The transform of text is mostly runs of one symbol, so those are sorted, not their rows.
+        # A new row is a run of its own.
+        is_edge, marked = np.ones(len(symbols) + 1, bool), symbols.astype(np.uint16)
+        np.not_equal(symbols[1:], symbols[:-1], out=is_edge[1:-1])
+        is_edge[places] = is_edge[places + 1] = True
+        marked[places] += _NEW
+        edges = np.flatnonzero(is_edge)
+        runs = marked.take(edges[:-1])
+        order = np.argsort(runs.astype(np.uint8), kind="stable")
+        runs = runs.take(order)
+        rows_before = offsets_of((edges[1:] - edges[:-1]).take(order))
+        bounds = np.append(runs.astype(np.uint8).searchsorted(_BYTES), len(order))
+        present, needed = np.flatnonzero(bounds[1:] > bounds[:-1]), runs >= _NEW
+        needed[1:] |= runs[:-1] >= _NEW
         # The equal symbol before a block's first one may be a new row of an earlier block.
         needed[bounds[present]] = True
         at = np.flatnonzero(needed)
-        place = order[at]
-        symbol = symbols[place]
-        rank = at - bounds[symbol]
+        firsts, runs = at.searchsorted(bounds[present]), runs[at]
+
         # One more range for each symbol, from its last place to the end, is kept for later blocks.
-        starts = np.append(np.where(rank, order[at - 1], -1), order[bounds[present + 1] - 1]) + 1
-        least = _range_minima(prefixes, starts, np.append(place, [len(order)] * len(present)) + 1)
-        shared = least[: len(at)]
-        shared[rank == 0] = np.minimum(shared[rank == 0], self._least_since[present])
-        string = np.where(is_new[place], string_at[place], -1)
-        self._found.append((symbol, self._seen[symbol] + rank, shared + 1, string))
-        self._seen += np.diff(bounds)
+        starts = edges[1:][order[np.append(at, bounds[present + 1]) - 1]]
+        ends = np.append(edges[order[at]], np.full(len(present), len(symbols))) + 1
+        starts[firsts] = 0
+        shared, trailing = np.split(_range_minima(prefixes, starts, ends), [len(at)])
+        shared[firsts] = np.minimum(shared[firsts], self._least_since[present])
         self._least_since = np.minimum(self._least_since, prefixes.min())
-        self._least_since[present] = least[len(at) :]
+        self._least_since[present] = trailing
+
+        symbol, string = runs.astype(np.uint8), np.full(len(at), -1, np.int32)
+        string[np.flatnonzero(runs >= _NEW)] = strings[np.argsort(symbols[places], kind="stable")]
+        rank = rows_before[at] + (self._seen - rows_before[bounds[:-1]]).take(symbol)
+        self._found.append((symbol, rank, shared + 1, string))
+        self._seen += np.diff(rows_before[bounds])
 
     def next_insertions(self, begun: np.ndarray, is_joining: np.ndarray) -> _Insertions:
         """The first rows hold the empty suffixes of the strings that have begun or join now."""
@@ -148,8 +163,10 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     """The least value in each range; the place just past the values counts as very large."""
     padded = np.append(values, np.full(2, np.iinfo(values.dtype).max, values.dtype))
     # reduceat also reduces from each end to the next start, unless that lies before it.
-    edges = np.column_stack([starts[::-1], ends[::-1]]).ravel()
-    return np.minimum.reduceat(padded, edges)[-2::-2].astype(np.int64)
+    least, wide = padded[starts], np.flatnonzero(ends - starts > 1)[::-1]
+    edges = np.column_stack([starts[wide], ends[wide]]).ravel()
+    least[wide] = np.minimum.reduceat(padded, edges)[::2]
+    return least.astype(np.int64)
 
 
 def _locate(transform: np.ndarray, offsets: np.ndarray) -> np.ndarray:
