@@ -1,16 +1,18 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line is normalised to its lower-case words. Two lines link if they are then equal, or if their
-SimHashes are within a radius and their edit similarity is high enough. Of each connected group,
-only the first occurrence stays.
+MinHashes make them candidates and their edit similarity is high enough. Of each connected group,
+only the first occurrence stays. Every link is verified exactly, but the search for candidates can
+miss a pair, above all one whose many edits are scattered over the whole line.
 
 Lines travel as hashes and positions. Equal ones are merged first, and text is fetched only for
-those that the pigeonhole join puts near another line.
+those that the search puts near another line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurekit.llm import arrays
+from featurekit.llm import arrays, minhash
 from featurekit.llm.components import LINKS, connected_components
 from featurekit.llm.edit_distance import similar
 from featurekit.llm.frames import (
@@ -30,24 +32,23 @@ from featurekit.llm.frames import (
     map_texts,
     salted_lookup,
     store,
+    stored_briefly,
     texts_of,
 )
-from featurekit.llm.hamming import neighbourhoods
 
 # A line counts once more towards the size of a tile for every so many bytes.
 _BYTES_PER_LOAD = 8192
 
-# A line of up to so many bytes has too few words to survive a change in one of them.
-_SHORT_LINE, _GRAM_BYTES = 128, 3
-
-_WEIGHT_ROWS, _FEATURES_PER_STEP = 2048, 512
-
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two lines link, and how many a task verifies together, which changes no result."""
+    """When two lines link, and how many a task verifies together, which changes no result.
+
+    The ``radius`` is in bits of a 256-bit sketch; 92 asks for a little over a quarter of the grams
+    to be shared.
+    """
 
-    radius: int = 3
+    radius: int = 92
     similarity: float = 0.8
     tile_lines: int = 2048
 
@@ -65,14 +66,16 @@ def deduplicate_lines(
     carried = [F.struct(*(f"`{name}`" for name in carry)).alias("carried")] if carry else []
     documents = texts_of(docs, *carried)
     texts = documents.select("doc_id", "text")
-    occurrences = store(fingerprint_lines(texts))
-    lines = store(
-        occurrences.groupBy("digest", "fingerprint")
-        .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
-    )
-    near = store(neighbourhoods(lines, matching.radius)).toDF("fingerprint", "cluster")
-    suspects = _with_text(salted_lookup(lines, near, "fingerprint"), texts)
+    with ExitStack() as held:
+        # Fingerprints are nearly as large as the texts, so they are given up as early as possible.
+        with stored_briefly(fingerprint_lines(texts, matching.similarity)) as hashed:
+            occurrences = store(hashed.select("doc_id", "line_no"))
+            distinct = held.enter_context(stored_briefly(_distinct_lines(hashed)))
+        lines = store(distinct.select("node", "first"))
+        near = minhash.candidate_clusters(
+            distinct.drop("first"), matching.radius, matching.similarity, matching.tile_lines
+        )
+    suspects = _with_text(lines.join(near, "node"), texts)
     groups = _verified_groups(suspects, matching)
     keepers = (
         lines.join(groups, "node", "left")
@@ -100,15 +103,21 @@ def deduplicate_lines(
     )
 
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """Each line with words, by ``doc_id`` and ``line_no``: its ``digest`` and ``fingerprint``.
+def fingerprint_lines(texts: DataFrame, similarity: float = LineMatching.similarity) -> DataFrame:
+    """Per ``doc_id`` and ``line_no`` with words: its ``digest``, ``length`` and ``fingerprint``.
 
-    The fingerprint is a weighted SimHash of the words, or of a short line's trigrams. With equal
-    weights, one changed word in forty flips about five bits. Here a vote on each bit has a random,
-    heavy-tailed weight, as in sign stable random projections, and that change flips fewer than two.
+    The fingerprint holds the signatures by which the line can meet others of that ``similarity``.
     """
-    work = partial(_fingerprint_block, weights=_vote_weights())
-    return map_texts(texts, work, "doc_id long, line_no int, digest long, fingerprint long")
+    schema = "doc_id long, line_no int, digest long, length int, fingerprint binary"
+    return map_texts(texts, partial(_fingerprint_block, similarity=similarity), schema)
+
+
+def _distinct_lines(hashed: DataFrame) -> DataFrame:
+    return (
+        hashed.groupBy("digest", "length", "fingerprint")
+        .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+        .select(F.monotonically_increasing_id().alias("node"), "length", "fingerprint", "first")
+    )
 
 
 def _without(parts: Column, removed: Column) -> Column:
@@ -118,7 +127,7 @@ def _without(parts: Column, removed: Column) -> Column:
 
 def _with_text(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = suspects.groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("node", "fingerprint", "cluster", "first.line_no")).alias("wanted")
+        F.collect_list(F.struct("node", "cluster", "first.line_no")).alias("wanted")
     )
     fetched = bind(
         F.split("text", "\n"),
@@ -129,7 +138,7 @@ def _with_text(suspects: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified_groups(suspects: DataFrame, matching: LineMatching) -> DataFrame:
-    """The connected groups of verified links, which all lie within clusters of fingerprints.
+    """The connected groups of verified links, which all lie within clusters of candidates.
 
     A small cluster is one tile. A large one is dealt into tiles twice, at random, which connects
     nearly all of a family of copies in linear time. Only the strays that this leaves outside the
@@ -144,7 +153,7 @@ def _verified_groups(suspects: DataFrame, matching: LineMatching) -> DataFrame:
 
     def verify(tiled: DataFrame) -> DataFrame:
         keys = ["cluster", "row", "column"]
-        rows = tiled.select(*keys, "group", "is_stray", "fingerprint", "text")
+        rows = tiled.select(*keys, "group", "is_stray", "text")
         return map_groups(rows, keys, partial(_verify_tiles, matching=matching), LINKS)
 
     sizes = store(suspects.groupBy("cluster").agg(tiles("columns")))
@@ -191,48 +200,24 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, line_offsets, np.searchsorted(line_starts, offsets)
 
 
-def _vote_weights() -> np.ndarray:
-    """Rows with a weight per bit. Each has one from every 64th of the range, so none is loud."""
-    uniform = (arrays.mix(np.arange(_WEIGHT_ROWS * 64)) / 2.0**64).reshape(-1, 64)
-    stratified = (np.argsort(uniform, axis=1) + uniform) / 64
-    # They span sixty powers of ten, which just fit single precision.
-    return np.float32(1e-30 * np.maximum(stratified, 1e-5) ** -12)
+def _lengths(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The characters of normalised lines, without the space at their end."""
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    return np.diff(offsets - np.searchsorted(continuations, offsets)) - 1
 
 
-def _features(
-    data: np.ndarray, line_starts: np.ndarray, line_ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and line of every word in a long line, and of every trigram in a short one."""
-    is_short = line_ends - line_starts <= _SHORT_LINE
-    is_edge = np.append(True, data == arrays.SPACE)
-    is_edge[arrays.ranges(line_starts[is_short], (line_ends - line_starts)[is_short])] = True
-    edges = np.flatnonzero(is_edge)
-    line = arrays.owners(np.searchsorted(edges, np.append(line_starts, len(data))))
-    ends = np.minimum(edges[1:] + (_GRAM_BYTES - 1) * is_short[line], line_ends[line])
-    return arrays.hash_spans(data, edges[:-1], ends), line
-
-
-def _fingerprint_block(block: pa.RecordBatch, weights: np.ndarray) -> Columns:
+def _fingerprint_block(block: pa.RecordBatch, similarity: float) -> Columns:
     data, line_offsets, text_offsets = _normalised(block["text"])
     filled = np.flatnonzero(np.diff(line_offsets))
-    line_starts, line_ends = line_offsets[filled], line_offsets[filled + 1]
-    hashes, line = _features(data, line_starts, line_ends)
-    weight_rows = (arrays.mix(hashes) % np.uint64(len(weights))).astype(np.intp)
-    # Features that share a row of weights must not cancel exactly, or rounding would decide a bit.
-    scale = np.float32(1 + hashes / 2.0**64)
-    votes = np.zeros((len(filled), 64))
-    for start in range(0, len(hashes), _FEATURES_PER_STEP):
-        step = slice(start, start + _FEATURES_PER_STEP)
-        cast = weights.take(weight_rows[step], axis=0)
-        cast *= (2 * np.unpackbits(hashes[step].view(np.uint8)).view(np.int8) - 1).reshape(-1, 64)
-        lines = np.arange(line[step][0], line[step][-1] + 1)
-        votes[lines] += np.where(lines[:, None] == line[step], scale[step], 0.0) @ cast
+    offsets = np.append(line_offsets[filled], len(data))
+    lengths = _lengths(data, offsets)
     text = arrays.owners(text_offsets)[filled]
     return (
         block["doc_id"].to_numpy()[text],
         filled - text_offsets[text],
-        arrays.hash_spans(data, line_starts, line_ends).view(np.int64),
-        np.packbits(votes > 0).view(np.int64),
+        arrays.hash_spans(data, offsets[:-1], offsets[1:]).view(np.int64),
+        lengths,
+        minhash.signatures(data, offsets, lengths, similarity),
     )
 
 
@@ -240,7 +225,9 @@ def _verify_tiles(batch: pa.RecordBatch, offsets: np.ndarray, matching: LineMatc
     """Links between groups. A tile with strays compares only those with its other lines."""
     data, line_offsets, _ = _normalised(batch["text"])
     lines = [line[:-1].decode() for line in arrays.pack(data, line_offsets).to_pylist()]
-    fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
+    signed = minhash.Signatures(
+        minhash.signatures(data, line_offsets, _lengths(data, line_offsets), matching.similarity)
+    )
     groups, is_stray = batch["group"].to_numpy().copy(), batch["is_stray"].to_numpy(False)
     links = []
     for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
@@ -248,9 +235,9 @@ def _verify_tiles(batch: pa.RecordBatch, offsets: np.ndarray, matching: LineMatc
         strays, others = tile[is_stray[tile]], tile[~is_stray[tile]]
         for row in strays if len(strays) else tile[:-1]:
             rest = others if len(strays) else tile[row - start + 1 :]
-            rest = rest[np.bitwise_count(fingerprints[rest] ^ fingerprints[row]) <= matching.radius]
             # Lines that are connected already need no link, so copies cost one comparison each.
-            for other in rest[groups[rest] != groups[row]]:
+            rest = rest[groups[rest] != groups[row]]
+            for other in signed.candidates(row, rest, matching.radius) if len(rest) else ():
                 if groups[other] != groups[row] and similar(
                     lines[row], lines[other], matching.similarity
                 ):

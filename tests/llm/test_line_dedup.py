@@ -67,16 +67,15 @@ def test_it_matches_comparing_all_pairs_however_clusters_are_tiled(
         lines.append(with_word_changed(" ".join(words), chance.randrange(30), prose(len(lines), 1)))
     rows = {n: "\n".join(chance.choices(lines, k=5)) for n in range(40)}
     hashed = fingerprint_lines(texts_of(documents(spark, rows))).collect()
-    prints = {(row.doc_id, row.line_no): row.fingerprint % 2**64 for row in hashed}
-    text = {(doc_id, line_no): rows[doc_id].split("\n")[line_no] for doc_id, line_no in prints}
-    close = [(a, b) for a, b in combinations(text, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    text = {(row.doc_id, row.line_no): rows[row.doc_id].split("\n")[row.line_no] for row in hashed}
+    pairs = list(combinations(text, 2))
     links = [
         (a, b)
-        for a, b in close
+        for a, b in pairs
         if 5 * edit_distance(text[a], text[b]) <= max(len(text[a]), len(text[b]))
     ]
     kept = sorted(set(smallest_reachable(text, links).values()))
-    assert len(text) == 200 and len(links) < len(close) and len(kept) < len(set(text.values())) / 2
+    assert len(text) == 200 and len(links) < len(pairs) and len(kept) < len(set(text.values())) / 2
     expected = {n: "\n".join(text[place] for place in kept if place[0] == n) for n in rows}
     assert remaining(spark, rows, tile_lines=tile_lines) == expected
 
@@ -97,6 +96,21 @@ def test_a_typo_in_a_short_line_is_caught_more_often_than_not(spark):
     assert left >= originals.keys() and len(left & mistyped.keys()) < 100
 
 
+def test_nine_in_ten_similar_lines_are_caught_however_few_their_words(spark):
+    rows, copies = {}, {}
+    for words in (4, 6, 10, 15, 25):
+        for n in range(1000 * words, 1000 * words + 600, 2):
+            line = prose(n, words)
+            edited = with_word_changed(line, n // 2 % words, prose(n + 1, 1))
+            rows |= {n: line, n + 1: edited}
+            if 5 * edit_distance(line, edited) <= max(len(line), len(edited)):
+                copies.setdefault(words, set()).add(n + 1)
+    removed = {n for n, text in remaining(spark, rows).items() if not text}
+    assert len(copies) == 5 and removed <= set().union(*copies.values())
+    for expected in copies.values():
+        assert len(removed & expected) >= 0.9 * len(expected)
+
+
 def test_odd_tables_lose_only_their_copies(spark):
     assert remaining(spark, AWKWARD_ROWS) == as_read(AWKWARD_ROWS) | {7: ""}
     assert remaining(spark, {1: None, 2: "\n"}) == {1: "", 2: "\n"}
