@@ -111,6 +111,13 @@ def test_nine_in_ten_similar_lines_are_caught_however_few_their_words(spark):
         assert len(removed & expected) >= 0.9 * len(expected)
 
 
+def test_one_inserted_letter_is_caught_at_every_length(spark):
+    lengths = [*range(10, 260), 767, 768, 769, 3071, 3072, 3073]
+    originals = {n: re.sub("[äé]", "y", prose(n, n))[: n - 1] + "z" for n in lengths}
+    longer = {10_000 + n: f"{line[:5]}x{line[5:]}" for n, line in originals.items()}
+    assert remaining(spark, originals | longer) == originals | dict.fromkeys(longer, "")
+
+
 def test_odd_tables_lose_only_their_copies(spark):
     assert remaining(spark, AWKWARD_ROWS) == as_read(AWKWARD_ROWS) | {7: ""}
     assert remaining(spark, {1: None, 2: "\n"}) == {1: "", 2: "\n"}
