@@ -1,7 +1,8 @@
 """Find credentials: plain cases by rule, the rest by grammars inferred from labelled credentials.
 
-Every long run of token characters is a candidate. It is reported if an inferred grammar explains it
-far better than both ordinary explanations do: a word of the corpus, or random characters.
+Every run of eight or more token characters is a candidate. It is reported if an inferred grammar
+explains it far better than both ordinary explanations do: a word of the corpus, or random
+characters.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ from featurekit.llm.frames import (
     map_texts,
     store,
     stored_briefly,
+    text_blocks,
     texts_of,
 )
 from featurekit.llm.spans import SPANS, Span, beside
@@ -45,9 +49,13 @@ _RULES = {
 }
 RULE_KINDS = tuple(_RULES)
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]")
+# Candidates begin at the length of the shortest credential that a rule accepts.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{6,}[A-Za-z0-9+/_-]")
 _LONGEST_EXAMPLE, _FEWEST_EXAMPLES = 256, 10
 
+# Most candidates are common words, so a task remembers so many of its latest verdicts.
+_REMEMBERED = 1 << 18
+
 # Token formats that their issuers publish: the prefix, and the alphabet and length of the rest.
 _BASE62 = string.ascii_letters + string.digits
 PUBLIC_FORMATS = {
@@ -104,28 +112,15 @@ def find_secrets(
     outside the rules' spans is scored, and becomes a span if its ``score`` reaches ``min_bits``.
     By chance that happens to at most one in ``2 ** min_bits`` ordinary candidates per grammar.
     """
-    found = "array<struct<kind: string, start: int, text: string>>"
-    schema = f"doc_id long, ruled {SPANS}, labelled {found}, candidates {found}"
+    texts, schema = texts_of(docs), "kind string, text string, pair long, n long"
     # This table has credentials in the clear, so it is kept no longer than it is needed.
-    with stored_briefly(map_texts(texts_of(docs), _scan, schema)) as scanned:
-        labelled = _labelled_credentials(scanned, max_examples)
-        labelled |= public_format_examples() if examples is None else examples
-        grammars = {name: infer_automaton(values) for name, values in labelled.items()}
-        scorer = FormatScorer(grammars, _word_model(scanned))
-
-        def spans_of(ruled: pa.ListScalar, candidates: pa.ListScalar) -> list[Span]:
-            spans = [Span(**span) for span in ruled.as_py()]
-            for _, start, text in map(dict.values, candidates.as_py()):
-                kind, bits = scorer.best_format(text)
-                if bits >= min_bits:
-                    spans.append(Span(kind, start, start + len(text), bits))
-            return sorted(spans, key=lambda span: span.start)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                yield batch["doc_id"], list(map(spans_of, batch["ruled"], batch["candidates"]))
-
-        return store(map_batches(scanned.drop("labelled"), score, f"doc_id long, spans {SPANS}"))
+    with stored_briefly(map_texts(texts, _training_rows, schema)) as scanned:
+        labelled, word_model = _labelled_credentials(scanned, max_examples), _word_model(scanned)
+    labelled |= public_format_examples() if examples is None else examples
+    grammars = {name: infer_automaton(values) for name, values in labelled.items()}
+    find = partial(_find_spans, scorer=FormatScorer(grammars, word_model), min_bits=min_bits)
+    # Candidates make up much of the text, so reading it again is cheaper than storing them.
+    return store(map_batches(texts, find, f"doc_id long, spans {SPANS}"))
 
 
 def public_format_examples(count: int = 300, seed: int = 0) -> dict[str, list[str]]:
@@ -137,26 +132,57 @@ def public_format_examples(count: int = 300, seed: int = 0) -> dict[str, list[st
     }
 
 
-def _scan(block: pa.RecordBatch) -> Columns:
-    return block["doc_id"], *zip(*map(_scan_text, block["text"].to_pylist()))
+def _find_spans(
+    batches: Iterator[pa.RecordBatch], scorer: FormatScorer, min_bits: float
+) -> Iterator[Columns]:
+    @lru_cache(_REMEMBERED)
+    def verdict(candidate: str) -> tuple[str, float] | None:
+        kind, bits = scorer.best_format(candidate)
+        return (kind, bits) if bits >= min_bits else None
 
+    def spans_of(text: str) -> list[Span]:
+        ruled, learned = [Span(kind, *match.span()) for kind, match in _rule_matches(text)], []
+        for match in _CANDIDATE.finditer(text):
+            if found := verdict(match[0]):
+                learned.append(Span(found[0], *match.span(), found[1]))
+        return sorted([*ruled, *beside(ruled, learned)], key=lambda span: span.start)
 
-def _scan_text(text: str) -> tuple[list[Span], list[tuple], list[tuple]]:
-    """The rules' spans, the candidates within their credentials, and all other candidates."""
-    ruled, labelled = [], []
+    for block in text_blocks(batches):
+        yield block["doc_id"], list(map(spans_of, block["text"].to_pylist()))
+
+
+def _rule_matches(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, shortest) in _RULES.items():
-        for match in pattern.finditer(text):
-            if len(match[1]) >= shortest:
-                ruled.append(Span(kind, *match.span()))
-                labelled += [
-                    (kind, m.start(), m[0]) for m in _CANDIDATE.finditer(text, *match.span(1))
-                ]
+        yield from ((kind, match) for match in pattern.finditer(text) if len(match[1]) >= shortest)
+
+
+def _scan_text(text: str) -> tuple[list[tuple[str, str]], list[str]]:
+    """The candidates within the rules' credentials, with their kinds, and all other candidates."""
+    ruled, labelled = [], []
+    for kind, match in _rule_matches(text):
+        ruled.append(Span(kind, *match.span()))
+        labelled += [(kind, value) for value in _CANDIDATE.findall(text, *match.span(1))]
+    if not ruled:
+        return [], _CANDIDATE.findall(text)
     others = beside(ruled, (Span("", *match.span()) for match in _CANDIDATE.finditer(text)))
-    return ruled, labelled, [(None, span.start, text[span.start : span.end]) for span in others]
+    return labelled, [text[span.start : span.end] for span in others]
+
+
+def _training_rows(block: pa.RecordBatch) -> Columns:
+    """A row for each labelled credential, and one with the count of each byte pair in words."""
+    rows, candidates = [], []
+    for labelled, others in map(_scan_text, block["text"].to_pylist()):
+        rows += [(*credential, None, None) for credential in labelled]
+        candidates += others
+    words = pa.array(candidates, pa.large_string())
+    data, _ = arrays.unpack_lines(words.filter(pc.invert(pc.match_substring_regex(words, "[0-9]"))))
+    counts = np.bincount(np.roll(data, 1).astype(np.int64) * 128 + data)
+    rows += [(None, None, pair, counts[pair]) for pair in np.flatnonzero(counts)]
+    return list(zip(*rows))
 
 
 def _labelled_credentials(scanned: DataFrame, limit: int) -> dict[str, list[str]]:
-    values = scanned.select(F.inline("labelled")).where(F.length("text") <= _LONGEST_EXAMPLE)
+    values = scanned.where(F.length("text") <= _LONGEST_EXAMPLE)
     values, samples = store(values.select("kind", "text").distinct()), {}
     for kind in RULE_KINDS:
         rows = bounded_sample(values.where(F.col("kind") == kind), "text", limit).collect()
@@ -167,14 +193,7 @@ def _labelled_credentials(scanned: DataFrame, limit: int) -> dict[str, list[str]
 
 def _word_model(scanned: DataFrame) -> np.ndarray:
     """A Markov chain on the bytes of all candidates without a digit; a line break ends a word."""
-
-    def count_pairs(block: pa.RecordBatch) -> Columns:
-        data, _ = arrays.unpack_lines(block["text"])
-        return np.unique(np.roll(data, 1).astype(np.int64) * 128 + data, return_counts=True)
-
-    words = scanned.select(F.explode("candidates.text").alias("text"))
-    pairs = map_texts(words.where(~F.col("text").rlike("[0-9]")), count_pairs, "pair long, n long")
     counts = np.full((128, 128), 0.5)
-    for pair, total in pairs.groupBy("pair").sum("n").collect():
+    for pair, total in scanned.where(F.isnotnull("pair")).groupBy("pair").sum("n").collect():
         counts.flat[pair] += total
     return np.log2(counts / counts.sum(axis=1, keepdims=True))

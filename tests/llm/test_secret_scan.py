@@ -65,6 +65,17 @@ def test_bare_tokens_are_found_by_the_formats_of_labelled_ones(spark):
     assert found[len(bare)] == []
 
 
+@pytest.mark.parametrize("length", [8, 15])
+def test_short_credentials_teach_their_format_too(spark, length):
+    tokens = random_strings("zq_K", string.digits, length - 4, 320)
+    texts = [f"é use {token}." for token in tokens[300:]] + ["ordinary sentences 20240131"]
+    texts += [f"password={token}" for token in tokens[:300]]
+    found = dict(find_secrets(documents(spark, list(enumerate(texts)))).collect())
+    for doc_id in range(20):
+        assert [span[:3] for span in found[doc_id]] == [("assign_like", 6, 6 + length)]
+    assert found[20] == []
+
+
 def test_the_sample_matches_the_plain_patterns(spark, sample_dir):
     texts = as_read(queries.load(spark, sample_dir).select("doc_id", "text").collect())
     expected = [plain_report(*document) for document in texts.items()]
