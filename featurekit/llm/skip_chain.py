@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-_TOLERANCE, _MAX_SWEEPS = 0.02, 60
+_TOLERANCE, _UNDAMPED_MOVES = 0.02, 60
 
 
 @dataclass(frozen=True)
@@ -96,25 +96,30 @@ def propagate(
 
     A token only speaks again after its belief has changed, so settled parts of the graph cost
     nothing, and a document's result does not depend on the others in the graph.
+
+    Sweeps go on until no message moves, however far evidence has to travel. A loop can make
+    messages swing for ever, so one that keeps moving takes ever smaller steps until it rests.
     """
     beliefs, changed = scores.copy(), np.ones(scores.shape[1], bool)
     messages = [np.zeros((2, len(scores), pairs.shape[1]), scores.dtype) for pairs in edges]
-    for _ in range(_MAX_SWEEPS):
+    moves = [np.zeros(pairs.shape, scores.dtype) for pairs in edges]
+    while changed.any():
         speaking, changed = changed, np.zeros_like(changed)
-        for pairs, factor, both in zip(edges, np.exp(potentials), messages):
-            for source, target, matrix, sent in zip(pairs, pairs[::-1], (factor.T, factor), both):
+        for pairs, factor, both, counts in zip(edges, np.exp(potentials), messages, moves):
+            directions = zip(pairs, pairs[::-1], (factor.T, factor), both, counts)
+            for source, target, matrix, sent, count in directions:
                 live = np.flatnonzero(speaking[source])
                 heard = both.take(live, axis=2).sum(axis=0) - sent.take(live, axis=1)
                 update = np.log(matrix @ _softmax(beliefs.take(source[live], axis=1) - heard))
                 update -= update[0] + sent.take(live, axis=1)
+                update *= _UNDAMPED_MOVES / np.maximum(count[live], _UNDAMPED_MOVES)
                 moved = np.flatnonzero(np.abs(update).max(axis=0) > _TOLERANCE)
                 live, listeners = live[moved], target[live[moved]]
                 for label, change in enumerate(update.take(moved, axis=1)):
                     sent[label][live] += change
                     beliefs[label][listeners] += change
                 changed[listeners] = True
-        if not changed.any():
-            break
+                count[live] += 1
     return beliefs, messages
 
 

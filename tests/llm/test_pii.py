@@ -72,6 +72,23 @@ def test_beliefs_match_enumerating_all_labellings(skips, error):
     assert beliefs / beliefs.sum(axis=0) == pytest.approx(exact / exact.sum(axis=0), abs=error)
 
 
+def test_one_cue_reaches_the_last_of_hundreds_of_plain_mentions():
+    scores = np.zeros((2, 400))
+    scores[1, 0] = 8
+    skips = np.stack([np.arange(399), np.arange(1, 400)])
+    beliefs, _ = propagate(scores, (skips,), 10 * np.eye(2)[None])
+    exact = 2 * np.arctanh(np.tanh(4) * np.tanh(5) ** np.arange(400))
+    assert beliefs[1] - beliefs[0] == pytest.approx(exact, abs=0.05)
+
+
+def test_messages_come_to_rest_on_loops_that_contradict_themselves():
+    ring = np.arange(7)
+    edges = tuple(np.stack([ring, np.roll(ring, step)]) for step in (1, 2))
+    scores = np.random.default_rng(0).normal(size=(2, 7))
+    beliefs, _ = propagate(scores, edges, np.stack([-4 * np.eye(2)] * 2))
+    assert np.isfinite(beliefs).all()
+
+
 def test_skip_edges_carry_a_name_to_its_distant_mentions(spark, tagger):
     later = f"{FILLER} and then Ökwist left. {FILLER} so ÖKWIST said no to Tarvale again."
     introduced = f"\U0001f600 They asked Dr. Ökwist about Tarvale. {later}"
