@@ -1,13 +1,16 @@
 import random
 import re
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import chain, combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from featurekit.llm.edit_distance import edit_distance, similar
-from featurekit.llm.frames import texts_of
+from featurekit.llm import minhash
+from featurekit.llm.edit_distance import edit_distance, may_be_similar, similar
+from featurekit.llm.frames import store, texts_of
 from featurekit.llm.line_dedup import LineMatching, deduplicate_lines, fingerprint_lines
 from tests.llm.made_up import (
     AWKWARD_ROWS,
@@ -42,6 +45,42 @@ def test_edit_similarity_is_exact(a, insert, at, data):
     assert similar(a, b, 0.75) == (4 * distance <= max(len(a), len(b)))
 
 
+def test_ruling_out_pairs_in_bulk_spares_all_similar_ones():
+    chance, pairs = random.Random(0), []
+    for seed in range(1500):
+        line = edited = prose(seed, chance.choice([1, 4, 10, 20, 60, 200]))
+        for _ in range(edits := chance.choice([1, 2, 8])):
+            at, size = chance.randint(0, len(edited)), chance.randint(0, len(line) // 3 // edits)
+            added, cut = chance.choice([(size, 0), (0, size), (size, size)])
+            edited = edited[:at] + "x" * added + edited[at + cut :]
+        pairs.append((line, edited))
+    lengths = np.array([[len(side) for side in pair] for pair in pairs])
+    starts = lengths.cumsum().reshape(-1, 2) - lengths
+    symbols = np.frombuffer("".join(map("".join, pairs)).encode("latin-1"), np.uint8)
+    left = may_be_similar(symbols, starts.T, lengths.T, 0.8)
+    is_similar = np.array([similar(*pair, 0.8) for pair in pairs])
+    assert left[is_similar].all() and left[~is_similar].mean() < 0.6
+
+
+def test_chance_candidates_do_not_chain_a_corpus_into_one_cluster(spark):
+    chance, words = random.Random(0), prose(0, 60).split()
+    rows = {n: " ".join(chance.sample(words, 8)) for n in range(3000)}
+    hashed = fingerprint_lines(texts_of(documents(spark, rows)))
+    lines = store(hashed.selectExpr("doc_id AS node", "length", "fingerprint"))
+    clusters = defaultdict(set)
+    for node, cluster in minhash.candidate_clusters(lines, 92, 0.8, 2048).collect():
+        clusters[node].add(cluster)
+    assert len(clusters) > 2500 and max(Counter(chain(*clusters.values())).values()) < 500
+
+    table = lines.orderBy("node").toArrow()
+    signed = minhash.Signatures(table["fingerprint"].combine_chunks())
+    pairs = np.stack(np.triu_indices(len(rows), 1))
+    lengths = table["length"].to_numpy()[pairs]
+    pairs = pairs[:, 5 * lengths.min(axis=0) >= 4 * lengths.max(axis=0)]
+    candidates = pairs[:, signed.distances(*pairs, 92) <= 92].T.tolist()
+    assert candidates and all(clusters[one] & clusters[other] for one, other in candidates)
+
+
 def test_the_first_occurrence_stays_as_it_was_written(spark):
     rows = {
         7: "all rights  RESERVED\n\n---\nSomething else.\nsomething else",
