@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from featurekit.llm import minhash
+from featurekit.llm import frames, line_dedup, minhash
 from featurekit.llm.edit_distance import edit_distance, may_be_similar, similar
 from featurekit.llm.frames import store, texts_of
 from featurekit.llm.line_dedup import LineMatching, deduplicate_lines, fingerprint_lines
@@ -81,6 +81,21 @@ def test_chance_candidates_do_not_chain_a_corpus_into_one_cluster(spark):
     assert candidates and all(clusters[one] & clusters[other] for one, other in candidates)
 
 
+def test_fingerprints_and_texts_are_stored_once_however_many_passes_verify(spark, monkeypatch):
+    write, stored = frames.write_parquet, Counter()
+
+    def counting(df, path):
+        stored.update(df.columns)
+        return write(df, path)
+
+    monkeypatch.setattr(frames, "write_parquet", counting)
+    monkeypatch.setattr(line_dedup, "_SMALLEST_PASS", 1, raising=False)
+    originals = {n: prose(n, 40) for n in range(20)}
+    edited = {100 + n: f"{line}x" for n, line in originals.items()}
+    assert remaining(spark, originals | edited) == originals | dict.fromkeys(edited, "")
+    assert stored["fingerprint"] == stored["text"] == 1
+
+
 def test_the_first_occurrence_stays_as_it_was_written(spark):
     rows = {
         7: "all rights  RESERVED\n\n---\nSomething else.\nsomething else",
