@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument("--depths", type=int, nargs="+", default=scoring.TREE_DEPTHS)
     pipeline.add_argument("--bins", type=int, nargs="+", default=scoring.BIN_COUNTS)
     pipeline.add_argument("--trees", type=int, default=Boosting.trees)
-    pipeline.add_argument("--partitions", type=int, help="training tasks; default: half the cores")
+    pipeline.add_argument("--partitions", type=int, help="training tasks; default: by table size")
 
     score = command("score", _score)
     score.add_argument("model_dir", help="folder of a tuned model, such as a pipeline's 'model'")

@@ -146,6 +146,15 @@ def test_training_is_parallel_by_default_and_its_layout_is_saved(spark, labelled
         training.fit(boosting)
 
 
+def test_more_rows_get_more_partitions_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("featurekit.models.boosting._ENTRIES_PER_PARTITION", 2000, raising=False)
+    fewest = max(spark.sparkContext.defaultParallelism // 2, 2)
+    table = spark.range(3000 * fewest).selectExpr("id", "id % 2 AS label", "id % 2 AS a", "1 AS b")
+    model = ScoringModel.fit(table, "id", ONE_SPLIT)
+    assert model.boosting.partitions == 3 * fewest
+    assert validation.rmse(model.predict(table)) == 0
+
+
 def test_booleans_are_features_and_unusable_types_are_named(spark):
     table = spark.range(3).selectExpr("id", "nullif(id, 2) = 1 AS flag", "current_date() AS day")
     with pytest.raises(ValueError, match=r"day \(date\)"):
