@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ from featurekit.plans.tables import (
 RECENT_MONTHS = (3, 12, 36)
 BACKTEST_CUTOFF_DAYS = range(0, -721, -90)
 
+# Nearly every payment is a group of its own, which its task holds in memory.
+_PAYMENTS_PER_TASK = 400_000
+
 
 def rollup_bureau_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's outside credits, debt, months and late months: all, open and settled.
@@ -73,10 +78,12 @@ def rollup_payment_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     Copied rows count once, part payments add up, and an instalment is as late as its last part.
     """
     days_late = floor_at_zero(F.max("days_entry_payment") - F.max("days_instalment"))
+    payments, cores = load_table(spark, data_dir, PAYMENTS), spark.sparkContext.defaultParallelism
+    tasks = max(math.ceil(payments.count() / _PAYMENTS_PER_TASK), cores)
     instalments = (
-        blank_missing(load_table(spark, data_dir, PAYMENTS))
+        blank_missing(payments)
         # One shuffle serves both the next steps, and still spreads an outsized account.
-        .repartition(LOAN_ID, "num_instalment_number")
+        .repartition(tasks, LOAN_ID, "num_instalment_number")
         .distinct()
         .groupBy(APPLICANT_ID, LOAN_ID, "num_instalment_version", "num_instalment_number")
         .agg(

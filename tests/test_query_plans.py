@@ -50,6 +50,16 @@ def test_jobs_shuffle_no_more_than_needed_and_stay_in_the_jvm(plan_of, job, shuf
     assert not re.search("Python|Cartesian|NestedLoop|BroadcastExchange", plan)
 
 
+def test_more_payments_get_more_tasks_instead_of_larger_ones(
+    spark, sample_dir, plan_of, monkeypatch
+):
+    payments = spark.read.parquet(f"{sample_dir}/installments_payments.parquet").count()
+    monkeypatch.setattr(behaviour, "_PAYMENTS_PER_TASK", 100, raising=False)
+    plan = plan_of(behaviour.rollup_payment_lateness)
+    (tasks,) = re.findall(r"hashpartitioning\(sk_id_prev.*, (\d+)\)", plan)
+    assert payments / int(tasks) <= 100
+
+
 def test_the_feature_table_scans_each_table_once_and_only_for_used_columns(plan_of):
     plan = plan_of(features.build_feature_table)
     assert plan.count("FileScan") == 8
