@@ -1,16 +1,18 @@
 """The exact nearest neighbours of every row in a few dimensions, without pairing all rows.
 
-Space is cut into cells of about equal population, one per shuffle partition. A point is first
-looked up in its own cell. The distance found there bounds the true one, so only a point whose ball
-leaves its cell is looked up again, in the cells that the ball touches.
+Space is cut into cells of about equal, bounded population. A point is first looked up in its own
+cell. The distance found there bounds the true one, so only a point whose ball leaves its cell is
+looked up again, in the cells that the ball touches. Only then do lists of neighbours leave a task.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances this close to a point's radius tie.
 TIE = 1e-9
 
-_SAMPLE_PER_CELL, _LEAF_ROWS = 64, 256
+_POINTS_PER_CELL, _SAMPLE_PER_CELL, _LEAF_ROWS = 1 << 17, 64, 128
+_ANSWER = "neighbours int, radius double, neighbour_mean double"
 _FOUND = "array<struct<distance: double, id: long, value: double>>"
 
 
@@ -68,16 +71,20 @@ class _Cells:
     cuts: np.ndarray
 
     @classmethod
-    def fit(cls, points: np.ndarray, cells: float) -> _Cells:
+    def fit(cls, points: np.ndarray, cells: float, balance: float = 2) -> _Cells:
+        """A high ``balance`` prefers cells of equal population, a low one compact cells."""
         size = 2 ** math.ceil(math.log2(max(cells, 1)))
         axes, cuts, parts = np.zeros(size, int), np.zeros(size), {1: points}
         for node in range(1, size):
             if len(part := parts.pop(node)):
-                # The widest axis, unless ties at its median would leave one side nearly empty.
+                # The widest axis, unless ties at its median would leave one side nearly empty. They
+                # may go either way, or a plane of filled values would never part from the rest.
                 medians = np.median(part, axis=0)
-                left = np.mean(part <= medians, axis=0)
-                axes[node] = np.argmax(part.std(axis=0) * np.minimum(left, 1 - left) ** 2)
-                cuts[node] = medians[axes[node]]
+                options = np.stack([medians, np.nextafter(medians, -np.inf)])
+                left = np.mean(part[:, None] <= options, axis=0)
+                merit = part.std(axis=0) * np.minimum(left, 1 - left) ** balance
+                side, axes[node] = np.unravel_index(np.argmax(merit), merit.shape)
+                cuts[node] = options[side, axes[node]]
             goes_left = part[:, axes[node]] <= cuts[node]
             parts[2 * node], parts[2 * node + 1] = part[goes_left], part[~goes_left]
         return cls(axes, cuts)
@@ -94,34 +101,39 @@ class _Cells:
 
 
 def _answer(questions: DataFrame, candidates: DataFrame, count: int, dimensions: int) -> DataFrame:
-    partitions = int(questions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = questions.select("point").union(candidates.select("point"))
-    share = min(_SAMPLE_PER_CELL * partitions / max(points.count(), 1), 1.0)
+    population, cores = max(points.count(), 1), points.sparkSession.sparkContext.defaultParallelism
+    wanted = max(population / _POINTS_PER_CELL, cores)
+    share = min(_SAMPLE_PER_CELL * wanted / population, 1.0)
     sample = points.sample(share, seed=0).toArrow()["point"].combine_chunks()
-    cells = _Cells.fit(_matrix(sample, dimensions), partitions)
+    cells = _Cells.fit(_matrix(sample, dimensions), wanted)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def cells_within(point: pa.Array, reach: pa.Array) -> pa.Array:
         row, cell = cells.touched(_matrix(point, dimensions), reach.to_numpy())
-        return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(point) + 1)), cell)
+        return pa.ListArray.from_arrays(_offsets(row, len(point)), cell.astype(np.int32))
 
-    def search_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _search(pa.concat_batches(batches), count, dimensions)
+    def search(asked: DataFrame, visits: Column, report: Callable, columns: str) -> DataFrame:
+        def search_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return starmap(report, _search(pa.concat_batches(batches), count, dimensions))
 
-    def search(asked: DataFrame, visits: Column) -> DataFrame:
         stored = candidates.withColumn("cell", F.explode(home))
         dealt = asked.withColumn("cell", F.explode(visits)).unionByName(stored, True)
-        schema = f"question string, point array<double>, id long, found {_FOUND}"
-        return dealt.groupBy("cell").applyInArrow(search_cell, schema)
+        schema = f"question string, point array<double>, id long, {columns}"
+        # A task per cell: by their hashes, some tasks would get several cells and others none.
+        by_cell = dealt.repartitionById(len(cells.cuts), "cell").groupBy("cell")
+        return by_cell.applyInArrow(search_cell, schema)
 
     home = cells_within("point", F.lit(0.0))
-    nearby = _summarise(search(questions.withColumn("reach", F.lit(math.inf)), home), count)
+    unbounded = questions.withColumn("reach", F.lit(math.inf))
+    nearby = search(unbounded, home, partial(_with_answers, count=count), _ANSWER)
     reach = F.when(F.col("neighbours") == count, F.col("radius") + 2 * TIE).otherwise(math.inf)
     nearby = materialize(
         nearby.withColumns({"reach": reach, "cells": cells_within("point", reach)})
     )
     is_settled = F.size("cells") == 1
-    further = search(nearby.where(~is_settled), F.col("cells")).groupBy("question")
+    unsettled = nearby.where(~is_settled)
+    further = search(unsettled, F.col("cells"), _with_lists, f"found {_FOUND}").groupBy("question")
     merged = _summarise(further.agg(F.flatten(F.collect_list("found")).alias("found")), count)
     return merged.unionByName(nearby.where(is_settled).select(merged.columns))
 
@@ -146,12 +158,48 @@ def _summarise(searched: DataFrame, count: int) -> DataFrame:
     ).drop("found")
 
 
-def _search(cell: pa.RecordBatch, count: int, dimensions: int) -> Iterator[pa.RecordBatch]:
-    """For each question in a cell, its nearest candidates there within reach, and their ties."""
+def _with_answers(
+    block: pa.RecordBatch, row: np.ndarray, found: pa.StructArray, count: int
+) -> pa.RecordBatch:
+    """What ``_summarise`` gives, for questions whose nearest rows are all in this task."""
+    offsets, distance = _offsets(row, len(block)), found.field("distance").to_numpy()
+    neighbours = np.minimum(np.diff(offsets), count).astype(np.int32)
+    padded = np.full((len(block), np.diff(offsets).max(initial=1)), np.inf)
+    padded[row, np.arange(len(row)) - offsets[row]] = distance
+    radius = np.sort(padded)[np.arange(len(block)), neighbours - 1]
+    is_inside = distance < radius[row] - TIE
+    tied = np.flatnonzero(~is_inside & (distance <= radius[row] + TIE))
+    rank = np.arange(len(tied)) - np.searchsorted(row[tied], row[tied])
+    vacancies = count - np.bincount(row[is_inside], minlength=len(block))
+    taken = np.append(np.flatnonzero(is_inside), tied[rank < vacancies[row[tied]]])
+    values = found.field("value").take(taken)
+    total, unknown = (
+        np.bincount(row[taken], weights.to_numpy(False), len(block))
+        for weights in (values, values.is_null())
+    )
+    mean = pa.array(total / np.maximum(neighbours, 1), mask=(neighbours == 0) | (unknown > 0))
+    return (
+        block.append_column("neighbours", pa.array(neighbours))
+        .append_column("radius", pa.array(radius, mask=neighbours == 0))
+        .append_column("neighbour_mean", mean)
+    )
+
+
+def _with_lists(block: pa.RecordBatch, row: np.ndarray, found: pa.StructArray) -> pa.RecordBatch:
+    return block.append_column("found", pa.ListArray.from_arrays(_offsets(row, len(block)), found))
+
+
+def _search(
+    cell: pa.RecordBatch, count: int, dimensions: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.StructArray]]:
+    """For each question in a cell, its nearest candidates there within reach, and their ties.
+
+    A block of questions comes with its finds, by question and id, and the row that each belongs to.
+    """
     asked, stored = (
         cell.filter(test) for test in (cell["question"].is_valid(), cell["question"].is_null())
     )
-    leaves = _Cells.fit(_matrix(stored["point"], dimensions), len(stored) / _LEAF_ROWS)
+    leaves = _Cells.fit(_matrix(stored["point"], dimensions), len(stored) / _LEAF_ROWS, 0.5)
 
     def by_leaf(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         _, leaf = leaves.touched(_matrix(batch["point"], dimensions), 0.0)
@@ -178,12 +226,18 @@ def _search(cell: pa.RecordBatch, count: int, dimensions: int) -> Iterator[pa.Re
         _, reach = measure(np.arange(max(low, 0), min(high, len(ids))), reach)
         touched = np.unique(leaves.touched(points, reach)[1])
         near = np.concatenate([np.arange(starts[at], starts[at + 1]) for at in touched])
+        gaps = places[near] - np.clip(places[near], points.min(axis=0), points.max(axis=0))
+        near = near[np.sqrt(sum(gaps.T**2)) <= reach.max()]
+        near = near[np.argsort(ids[near])]
         distances, reach = measure(near, reach)
-        row, column = np.nonzero(distances <= reach[:, None])
+        row, column = np.divmod(np.flatnonzero(distances <= reach[:, None]), len(near))
         fields = distances[row, column], ids[near[column]], stored["value"].take(near[column])
         found = pa.StructArray.from_arrays(fields, ["distance", "id", "value"])
-        lists = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(block) + 1)), found)
-        yield block.select(["question", "point", "id"]).append_column("found", lists)
+        yield block.select(["question", "point", "id"]), row, found
+
+
+def _offsets(row: np.ndarray, rows: int) -> np.ndarray:
+    return np.searchsorted(row, np.arange(rows + 1))
 
 
 def _matrix(points: pa.Array, dimensions: int) -> np.ndarray:

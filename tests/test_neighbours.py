@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from featurekit.operators import neighbours
 from featurekit.operators.neighbours import neighbour_means
 from featurekit.sources.literals import literal_table
 from tests.compare import assert_rows
@@ -33,6 +34,26 @@ def test_a_crowded_point_a_line_a_grid_and_outliers(spark, count):
     assert_rows(found(spark, rows, count), by_all_pairs(rows, count))
 
 
+def test_only_points_at_the_edge_of_a_cell_send_lists_of_neighbours(spark, monkeypatch):
+    summarise, listed = neighbours._summarise, []
+
+    def counting(searched, count):
+        listed.append(searched.count())
+        return summarise(searched, count)
+
+    monkeypatch.setattr(neighbours, "_summarise", counting)
+    rows = [(key, float(key), 0.0, key % 3 % 2) for key in range(3000)]
+    assert_rows(found(spark, rows, 3), by_all_pairs(rows, 3))
+    assert sum(listed) < len(rows) / 4
+
+
+def test_a_plane_of_filled_values_gets_cells_of_its_own():
+    points = np.random.default_rng(0).random((40_000, 3))
+    points[::2, 0] = 0.5
+    _, cell = neighbours._Cells.fit(points, 1024).touched(points, 0.0)
+    assert np.isin(cell[1::2], cell[::2]).mean() < 0.1
+
+
 def test_too_few_candidates(spark):
     rows = [(1, 0.0, 0.0, 1), (2, 3.0, 4.0, None)]
     assert_rows(found(spark, rows, 5), [(1, 0, None, None), (2, 1, 5.0, 1.0)])
