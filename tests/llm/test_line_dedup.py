@@ -62,6 +62,13 @@ def test_ruling_out_pairs_in_bulk_spares_all_similar_ones():
     assert left[is_similar].all() and left[~is_similar].mean() < 0.6
 
 
+def test_long_unrelated_lines_are_ruled_out_in_bulk():
+    lines = [prose(seed, 400)[:1000] for seed in range(400)]
+    symbols = np.frombuffer("".join(lines).encode("latin-1"), np.uint8)
+    starts = 1000 * np.arange(400).reshape(2, -1)
+    assert not may_be_similar(symbols, starts, np.full_like(starts, 1000), 0.8).any()
+
+
 def test_chance_candidates_do_not_chain_a_corpus_into_one_cluster(spark):
     chance, words = random.Random(0), prose(0, 60).split()
     rows = {n: " ".join(chance.sample(words, 8)) for n in range(3000)}
