@@ -4,12 +4,18 @@ from collections import Counter, defaultdict
 from itertools import chain, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from featurekit.llm import frames, line_dedup, minhash
-from featurekit.llm.edit_distance import edit_distance, may_be_similar, similar
+from featurekit.llm import arrays, frames, line_dedup, minhash
+from featurekit.llm.edit_distance import (
+    edit_distance,
+    may_be_similar,
+    outlines_may_be_similar,
+    similar,
+)
 from featurekit.llm.frames import store, texts_of
 from featurekit.llm.line_dedup import LineMatching, deduplicate_lines, fingerprint_lines
 from tests.llm.made_up import (
@@ -69,6 +75,38 @@ def test_long_unrelated_lines_are_ruled_out_in_bulk():
     assert not may_be_similar(symbols, starts, np.full_like(starts, 1000), 0.8).any()
 
 
+def test_outlines_spare_every_pair_with_the_most_edits_allowed():
+    chance, lines = random.Random(0), []
+    for length in [*range(5, 193)] * 3:
+        line = edited = prose(len(lines), 80)[:length]
+        for _ in range(length // 5):
+            at = chance.randrange(len(edited))
+            edited = edited[:at] + chance.choice(["", "x", "é"]) + edited[at + 1 :]
+        lines += chance.sample([line, edited], 2)
+    data, offsets = arrays.unpack(pa.array([f"{line} " for line in lines]))
+    lengths = np.array([len(line) for line in lines])
+    packed, _ = arrays.unpack(minhash.short_outlines(data, offsets, lengths))
+    ones, others = packed.view("<u8").reshape(-1, 2, 3, 2).swapaxes(0, 1)
+    assert outlines_may_be_similar(ones, others, lengths.reshape(-1, 2).T, 0.8).all()
+
+
+def test_short_lines_that_meet_by_chance_are_not_fetched(spark, monkeypatch):
+    write, fetched = frames.write_parquet, []
+
+    def counting(df, path):
+        stored = write(df, path)
+        if "text" in df.columns:
+            fetched.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frames, "write_parquet", counting)
+    chance, words = random.Random(0), prose(0, 60).split()
+    rows = {n: " ".join(chance.sample(words, 8)) for n in range(3000)}
+    copies = {3000 + n: f"{rows[n]}x" for n in range(20)}
+    assert remaining(spark, rows | copies) == rows | dict.fromkeys(copies, "")
+    assert 40 <= sum(fetched) < 1000
+
+
 def test_chance_candidates_do_not_chain_a_corpus_into_one_cluster(spark):
     chance, words = random.Random(0), prose(0, 60).split()
     rows = {n: " ".join(chance.sample(words, 8)) for n in range(3000)}
