@@ -51,6 +51,33 @@ def test_edit_similarity_is_exact(a, insert, at, data):
     assert similar(a, b, 0.75) == (4 * distance <= max(len(a), len(b)))
 
 
+def test_a_limit_leaves_every_distance_up_to_it_exact():
+    chance = random.Random(0)
+    for seed in range(150):
+        line = edited = prose(seed, chance.choice([1, 12, 30, 60]))
+        for _ in range(chance.choice([1, 3, 20])):
+            at, added, cut = (chance.randint(0, most) for most in (len(edited), 9, 9))
+            edited = edited[:at] + "é" * added + edited[at + cut :]
+        distance = table_distance(line, edited)
+        for limit in (0, distance // 2, distance - 1, distance, distance + 1, 1000):
+            assert min(edit_distance(line, edited, limit), limit + 1) == min(distance, limit + 1)
+
+
+def test_the_passes_over_the_bands_do_not_read_the_lines_again(spark, monkeypatch):
+    mapped, readings = minhash.map_batches, []
+
+    def counting(df, work, schema):
+        readings.append("fingerprint" in df.columns)
+        return mapped(df, work, schema)
+
+    monkeypatch.setattr(minhash, "map_batches", counting)
+    monkeypatch.setattr(minhash, "_LINES_PER_PASS", 15)
+    originals = {n: prose(n, 5 + 3 * n) for n in range(20)}
+    edited = {100 + n: f"{line}x" for n, line in originals.items()}
+    assert remaining(spark, originals | edited) == originals | dict.fromkeys(edited, "")
+    assert readings == [True, False, False, False]
+
+
 def test_ruling_out_pairs_in_bulk_spares_all_similar_ones():
     chance, pairs = random.Random(0), []
     for seed in range(1500):
@@ -141,6 +168,15 @@ def test_fingerprints_and_texts_are_stored_once_however_many_passes_verify(spark
     assert stored["fingerprint"] == stored["text"] == 1
 
 
+def test_spark_and_the_tasks_agree_on_which_characters_make_words(spark):
+    codes = np.setdiff1d(np.arange(0x110000), [arrays.NEWLINE, *range(0xD800, 0xE000)])
+    texts = pa.array(map(chr, codes), pa.string())
+    _, offsets, _ = line_dedup._normalised(texts)
+    table = spark.createDataFrame(pa.table({"code": codes, "text": texts}))
+    wordless = table.where(~line_dedup._has_words(table.text)).toArrow()["code"]
+    assert sorted(wordless.to_pylist()) == codes[np.diff(offsets) == 0].tolist()
+
+
 def test_the_first_occurrence_stays_as_it_was_written(spark):
     rows = {
         7: "all rights  RESERVED\n\n---\nSomething else.\nsomething else",
