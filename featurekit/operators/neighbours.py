neighbour_default_rate: let nearby points share the rows they find

Symptom: The job shuffled about twenty times the size of its input.
Evidence: Every point near the edge of a cell sent its own list of up to 100 neighbours from each cell it touched; on 150,000 applicants these lists were 102 of 148 MB.
Fix: Up to 512 nearby points go as a party, to which a cell lends each row once, and the exact search runs on the lent rows. Only points that reach into many cells still send lists, so that a party stays bounded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 752 s, shuffle 1.88 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4069 -> 3999 s, shuffle 14.11 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.62 GB, longest task 30 -> 43 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 888 -> 979 s, shuffle 2.03 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -2,25 +2,28 @@
 
 Space is cut into cells of about equal, bounded population. A point is first looked up in its own
 cell. The distance found there bounds the true one, so only a point whose ball leaves its cell is
-looked up again, in the cells that the ball touches. Only then do lists of neighbours leave a task.
+looked up again, in the cells that the ball touches. Points near each other find much the same rows
+there, so they go as a party: a cell lends it each row once, and the party is answered from those.
+Only for a ball that touches many cells do lists of neighbours leave a task.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from featurekit.operators.joins import find_hot_keys, lookup_join
+from featurekit.operators.rows import union_all
 from featurekit.sources.scratch import materialize
 
 # Tasks carry the code that they run, so executors need not have this package installed.
@@ -30,6 +33,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TIE = 1e-9
 
 _POINTS_PER_CELL, _SAMPLE_PER_CELL, _LEAF_ROWS = 1 << 17, 64, 128
+# A party borrows at most the finds of this many questions in 2 ** dimensions cells each.
+_PARTY_SIZE = 512
+_QUESTION = "question string, point array<double>, id long"
+_LENT = "party long, point array<double>, id long, value double"
 _ANSWER = "neighbours int, radius double, neighbour_mean double"
 _FOUND = "array<struct<distance: double, id: long, value: double>>"
 
@@ -100,6 +107,16 @@ class _Cells:
         return row, node - len(self.cuts)
 
 
+class _Finds(NamedTuple):
+    """A block of questions and its finds, by question and id: ``row`` found candidate ``at``."""
+
+    block: pa.RecordBatch
+    candidates: pa.RecordBatch
+    row: np.ndarray
+    at: np.ndarray
+    distance: np.ndarray
+
+
 def _answer(questions: DataFrame, candidates: DataFrame, count: int, dimensions: int) -> DataFrame:
     points = questions.select("point").union(candidates.select("point"))
     population, cores = max(points.count(), 1), points.sparkSession.sparkContext.defaultParallelism
@@ -113,29 +130,49 @@ def _answer(questions: DataFrame, candidates: DataFrame, count: int, dimensions:
         row, cell = cells.touched(_matrix(point, dimensions), reach.to_numpy())
         return pa.ListArray.from_arrays(_offsets(row, len(point)), cell.astype(np.int32))
 
-    def search(asked: DataFrame, visits: Column, report: Callable, columns: str) -> DataFrame:
-        def search_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return starmap(report, _search(pa.concat_batches(batches), count, dimensions))
-
-        stored = candidates.withColumn("cell", F.explode(home))
-        dealt = asked.withColumn("cell", F.explode(visits)).unionByName(stored, True)
-        schema = f"question string, point array<double>, id long, {columns}"
+    def by_cell(asked: DataFrame, visits: Column, stored: DataFrame) -> GroupedData:
+        visitors = asked.withColumn("cell", F.explode(visits)).drop("cells")
+        dealt = visitors.unionByName(stored, True)
         # A task per cell: by their hashes, some tasks would get several cells and others none.
-        by_cell = dealt.repartitionById(len(cells.cuts), "cell").groupBy("cell")
-        return by_cell.applyInArrow(search_cell, schema)
+        return dealt.repartitionById(len(cells.cuts), "cell").groupBy("cell")
+
+    def search(groups: GroupedData, report: Callable, schema: str) -> DataFrame:
+        def search_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return report(_search(pa.concat_batches(batches), count, dimensions))
+
+        return groups.applyInArrow(search_group, schema)
+
+    def answer(groups: GroupedData) -> DataFrame:
+        with_answers = partial(_with_answers, count=count)
+        return search(groups, partial(map, with_answers), f"{_QUESTION}, {_ANSWER}")
 
     home = cells_within("point", F.lit(0.0))
-    unbounded = questions.withColumn("reach", F.lit(math.inf))
-    nearby = search(unbounded, home, partial(_with_answers, count=count), _ANSWER)
+    placed = candidates.withColumn("cell", F.explode(home))
     reach = F.when(F.col("neighbours") == count, F.col("radius") + 2 * TIE).otherwise(math.inf)
+    # Answers come leaf by leaf, so consecutive ones lie close. Any grouping gives the same result.
+    party = F.floor(F.monotonically_increasing_id() / _PARTY_SIZE)
     nearby = materialize(
-        nearby.withColumns({"reach": reach, "cells": cells_within("point", reach)})
+        answer(by_cell(questions.withColumn("reach", F.lit(math.inf)), home, placed))
+        .withColumns({"reach": reach, "cells": cells_within("point", reach)})
+        .withColumns({"party": party, "visits": F.size("cells")})
     )
-    is_settled = F.size("cells") == 1
-    unsettled = nearby.where(~is_settled)
-    further = search(unsettled, F.col("cells"), _with_lists, f"found {_FOUND}").groupBy("question")
-    merged = _summarise(further.agg(F.flatten(F.collect_list("found")).alias("found")), count)
-    return merged.unionByName(nearby.where(is_settled).select(merged.columns))
+    is_settled, is_wide = F.col("visits") == 1, F.col("visits") > 2**dimensions
+    asked_again = *questions.columns, "reach", "cells"
+
+    parties = nearby.where(~is_settled & ~is_wide).select(*asked_again, "party")
+    lent = search(by_cell(parties, F.col("cells"), placed), _lend, _LENT)
+    gathered = parties.drop("cells").unionByName(lent, True).repartition(len(cells.cuts), "party")
+    borrowed = answer(gathered.groupBy("party"))
+
+    # What a party of wide balls borrows would grow with the number of cells, so each goes alone.
+    wide = nearby.where(is_wide).select(*asked_again)
+    visited = [cell for (cell,) in wide.select(F.explode("cells")).distinct().collect()]
+    far_cells = by_cell(wide, F.col("cells"), placed.where(F.col("cell").isin(visited)))
+    further = search(far_cells, partial(map, _with_lists), f"{_QUESTION}, found {_FOUND}")
+    lists = further.groupBy("question").agg(F.flatten(F.collect_list("found")).alias("found"))
+    merged = _summarise(lists, count)
+    answers = merged, borrowed, nearby.where(is_settled)
+    return union_all(part.select(merged.columns) for part in answers)
 
 
 def _summarise(searched: DataFrame, count: int) -> DataFrame:
@@ -158,11 +195,10 @@ def _summarise(searched: DataFrame, count: int) -> DataFrame:
     ).drop("found")
 
 
-def _with_answers(
-    block: pa.RecordBatch, row: np.ndarray, found: pa.StructArray, count: int
-) -> pa.RecordBatch:
+def _with_answers(finds: _Finds, count: int) -> pa.RecordBatch:
     """What ``_summarise`` gives, for questions whose nearest rows are all in this task."""
-    offsets, distance = _offsets(row, len(block)), found.field("distance").to_numpy()
+    block, candidates, row, at, distance = finds
+    offsets = _offsets(row, len(block))
     neighbours = np.minimum(np.diff(offsets), count).astype(np.int32)
     padded = np.full((len(block), np.diff(offsets).max(initial=1)), np.inf)
     padded[row, np.arange(len(row)) - offsets[row]] = distance
@@ -172,30 +208,42 @@ def _with_answers(
     rank = np.arange(len(tied)) - np.searchsorted(row[tied], row[tied])
     vacancies = count - np.bincount(row[is_inside], minlength=len(block))
     taken = np.append(np.flatnonzero(is_inside), tied[rank < vacancies[row[tied]]])
-    values = found.field("value").take(taken)
+    values = candidates["value"].take(at[taken])
     total, unknown = (
         np.bincount(row[taken], weights.to_numpy(False), len(block))
         for weights in (values, values.is_null())
     )
     mean = pa.array(total / np.maximum(neighbours, 1), mask=(neighbours == 0) | (unknown > 0))
     return (
-        block.append_column("neighbours", pa.array(neighbours))
+        block.select(["question", "point", "id"])
+        .append_column("neighbours", pa.array(neighbours))
         .append_column("radius", pa.array(radius, mask=neighbours == 0))
         .append_column("neighbour_mean", mean)
     )
 
 
-def _with_lists(block: pa.RecordBatch, row: np.ndarray, found: pa.StructArray) -> pa.RecordBatch:
-    return block.append_column("found", pa.ListArray.from_arrays(_offsets(row, len(block)), found))
+def _with_lists(finds: _Finds) -> pa.RecordBatch:
+    block, candidates, row, at, distance = finds
+    fields = distance, candidates["id"].take(at), candidates["value"].take(at)
+    found = pa.StructArray.from_arrays(fields, ["distance", "id", "value"])
+    lists = pa.ListArray.from_arrays(_offsets(row, len(block)), found)
+    return block.select(["question", "point", "id"]).append_column("found", lists)
 
 
-def _search(
-    cell: pa.RecordBatch, count: int, dimensions: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.StructArray]]:
-    """For each question in a cell, its nearest candidates there within reach, and their ties.
+def _lend(cell: Iterable[_Finds]) -> Iterator[pa.RecordBatch]:
+    """The candidates of a cell that each party needs, once however many of it found them."""
+    needed: dict[int, np.ndarray] = {}
+    for block, candidates, row, at, _ in cell:
+        parties = block["party"].to_numpy()
+        for party in np.unique(parties).tolist():
+            needed[party] = np.union1d(needed.get(party, at[:0]), at[parties[row] == party])
+    for party, at in needed.items():
+        lent = candidates.select(["point", "id", "value"]).take(at)
+        yield lent.add_column(0, "party", pa.repeat(party, len(at)))
 
-    A block of questions comes with its finds, by question and id, and the row that each belongs to.
-    """
+
+def _search(cell: pa.RecordBatch, count: int, dimensions: int) -> Iterator[_Finds]:
+    """For each question in a cell or party, its nearest candidates there within reach, and ties."""
     asked, stored = (
         cell.filter(test) for test in (cell["question"].is_valid(), cell["question"].is_null())
     )
@@ -231,9 +279,7 @@ def _search(
         near = near[np.argsort(ids[near])]
         distances, reach = measure(near, reach)
         row, column = np.divmod(np.flatnonzero(distances <= reach[:, None]), len(near))
-        fields = distances[row, column], ids[near[column]], stored["value"].take(near[column])
-        found = pa.StructArray.from_arrays(fields, ["distance", "id", "value"])
-        yield block.select(["question", "point", "id"]), row, found
+        yield _Finds(block, stored, row, near[column], distances[row, column])
 
 
 def _offsets(row: np.ndarray, rows: int) -> np.ndarray:

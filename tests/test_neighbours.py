@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from featurekit.operators import neighbours
 from featurekit.operators.neighbours import neighbour_means
@@ -47,6 +48,47 @@ def test_only_points_at_the_edge_of_a_cell_send_lists_of_neighbours(spark, monke
     assert sum(listed) < len(rows) / 4
 
 
+def test_points_at_an_edge_share_the_rows_that_they_find(spark, monkeypatch):
+    apply_in_arrow, searches = GroupedData.applyInArrow, []
+
+    def recording(groups, function, schema):
+        searches.append(apply_in_arrow(groups, function, schema))
+        return searches[-1]
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recording)
+    places = np.random.default_rng(1).random((4000, 2)).tolist()
+    rows = [(key, x, y, key % 3 % 2) for key, (x, y) in enumerate(places)]
+    assert_rows(found(spark, rows, 40), by_all_pairs(rows, 40))
+    sent = (df.selectExpr("explode(found)") if "found" in df.columns else df for df in searches)
+    assert sum(df.count() for df in sent) < 6 * len(rows)
+
+
+def test_points_far_from_all_candidates_send_lists_from_every_cell(spark, monkeypatch):
+    summarise, listed = neighbours._summarise, []
+
+    def counting(searched, count):
+        listed.append(searched.count())
+        return summarise(searched, count)
+
+    monkeypatch.setattr(neighbours, "_summarise", counting)
+    monkeypatch.setattr(neighbours, "_POINTS_PER_CELL", 100)
+    places = np.random.default_rng(2).random((500, 2)).round(1).tolist()
+    rows = [(key, x, y, key % 2) for key, (x, y) in enumerate(places)]
+    rows += [(-key - 1, x + 5 + key / 500, y, None) for key, (x, y) in enumerate(places)]
+    assert_rows(found(spark, rows, 7), by_all_pairs(rows, 7))
+    assert sum(listed) > 0
+
+
+def test_null_and_repeated_keys_copies_and_signed_zeros(spark):
+    places = np.random.default_rng(3).random((300, 2)).tolist()
+    rows = [(key, x, y, key % 2) for key, (x, y) in enumerate(places)]
+    rows += [(key, x, y, None) for key, x, y, _ in rows[:40]] * 2
+    rows += [(key, y, x, None) for key, x, y, _ in rows[30:60]]
+    rows += [(None, 0.5, 0.5, None)] * 2 + [(None, -0.0, 0.0, None), (None, 0.0, -0.0, None)]
+    rows += [(300, -0.0, 0.0, 1), (301, 0.0, 0.0, 0)]
+    assert_rows(found(spark, rows, 9), by_all_pairs(rows, 9))
+
+
 def test_a_plane_of_filled_values_gets_cells_of_its_own():
     points = np.random.default_rng(0).random((40_000, 3))
     points[::2, 0] = 0.5
