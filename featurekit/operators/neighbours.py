neighbour_default_rate: keep the text join key out of the search

Symptom: The remaining shuffles still moved eight times the size of the input.
Evidence: The search carried each point twice, as numbers and as a JSON join key; removing repeated questions alone shuffled 7.2 MB for 150,000 applicants.
Fix: The search carries only the numbers, and the text key is derived again for the last join, which needs it. A negative zero becomes zero first, so both sides of that join spell a point alike.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 752 s, shuffle 1.88 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4069 -> 3999 s, shuffle 14.11 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.62 GB, longest task 30 -> 43 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 888 -> 979 s, shuffle 2.03 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -35,7 +35,7 @@ TIE = 1e-9
 _POINTS_PER_CELL, _SAMPLE_PER_CELL, _LEAF_ROWS = 1 << 17, 64, 128
 # A party borrows at most the finds of this many questions in 2 ** dimensions cells each.
 _PARTY_SIZE = 512
-_QUESTION = "question string, point array<double>, id long"
+_QUESTION = "point array<double>, id long"
 _LENT = "party long, point array<double>, id long, value double"
 _ANSWER = "neighbours int, radius double, neighbour_mean double"
 _FOUND = "array<struct<distance: double, id: long, value: double>>"
@@ -50,7 +50,9 @@ def neighbour_means(
     and ``neighbour_mean`` their mean; both are NULL without any. Ties at the radius go to the
     smallest keys. Keys are unique in ``known``, and no coordinate is missing.
     """
-    point, id_ = F.array(*(F.col(axis).cast("double") for axis in axes)), F.col(key).cast("long")
+    # Adding zero turns -0.0 into 0.0, so that equal points are spelled alike.
+    point = F.array(*(F.col(axis).cast("double") + 0.0 for axis in axes))
+    id_ = F.col(key).cast("long")
     # Of many rows at one point, only the smallest keys can be anybody's neighbours.
     candidates = materialize(
         known.select(id_.alias("id"), point.alias("point"), F.col(value).cast("double"))
@@ -58,14 +60,16 @@ def neighbour_means(
         .where(F.col("rank") <= count + 1)
         .select("id", "point", F.col(value).alias("value"))
     )
+    # As text, a question is the single key that the last join needs. The search does without it.
+    question = F.to_json(F.struct("point", "id"))
     # Rows at one point ask the same question, unless they have to leave themselves out.
     asking = materialize(
         rows.select(F.struct("*").alias("row"), id_.alias("key"), point.alias("point"))
         .join(candidates.select("id"), F.col("key") == F.col("id"), "left")
-        .withColumn("question", F.to_json(F.struct("point", "id")))
+        .withColumn("question", question)
     )
-    questions = materialize(asking.select("question", "point", "id").distinct())
-    answers = _answer(questions, candidates, count, len(axes))
+    questions = materialize(asking.select("point", "id").distinct())
+    answers = _answer(questions, candidates, count, len(axes)).withColumn("question", question)
     joined = lookup_join(asking, answers, "question", "inner", find_hot_keys(asking, "question"))
     return joined.select("row.*", "neighbours", "radius", "neighbour_mean")
 
@@ -169,7 +173,7 @@ def _answer(questions: DataFrame, candidates: DataFrame, count: int, dimensions:
     visited = [cell for (cell,) in wide.select(F.explode("cells")).distinct().collect()]
     far_cells = by_cell(wide, F.col("cells"), placed.where(F.col("cell").isin(visited)))
     further = search(far_cells, partial(map, _with_lists), f"{_QUESTION}, found {_FOUND}")
-    lists = further.groupBy("question").agg(F.flatten(F.collect_list("found")).alias("found"))
+    lists = further.groupBy("point", "id").agg(F.flatten(F.collect_list("found")).alias("found"))
     merged = _summarise(lists, count)
     answers = merged, borrowed, nearby.where(is_settled)
     return union_all(part.select(merged.columns) for part in answers)
@@ -215,7 +219,7 @@ def _with_answers(finds: _Finds, count: int) -> pa.RecordBatch:
     )
     mean = pa.array(total / np.maximum(neighbours, 1), mask=(neighbours == 0) | (unknown > 0))
     return (
-        block.select(["question", "point", "id"])
+        block.select(["point", "id"])
         .append_column("neighbours", pa.array(neighbours))
         .append_column("radius", pa.array(radius, mask=neighbours == 0))
         .append_column("neighbour_mean", mean)
@@ -227,7 +231,7 @@ def _with_lists(finds: _Finds) -> pa.RecordBatch:
     fields = distance, candidates["id"].take(at), candidates["value"].take(at)
     found = pa.StructArray.from_arrays(fields, ["distance", "id", "value"])
     lists = pa.ListArray.from_arrays(_offsets(row, len(block)), found)
-    return block.select(["question", "point", "id"]).append_column("found", lists)
+    return block.select(["point", "id"]).append_column("found", lists)
 
 
 def _lend(cell: Iterable[_Finds]) -> Iterator[pa.RecordBatch]:
@@ -244,9 +248,7 @@ def _lend(cell: Iterable[_Finds]) -> Iterator[pa.RecordBatch]:
 
 def _search(cell: pa.RecordBatch, count: int, dimensions: int) -> Iterator[_Finds]:
     """For each question in a cell or party, its nearest candidates there within reach, and ties."""
-    asked, stored = (
-        cell.filter(test) for test in (cell["question"].is_valid(), cell["question"].is_null())
-    )
+    asked, stored = cell.filter(cell["reach"].is_valid()), cell.filter(cell["reach"].is_null())
     leaves = _Cells.fit(_matrix(stored["point"], dimensions), len(stored) / _LEAF_ROWS, 0.5)
 
     def by_leaf(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:

@@ -48,14 +48,29 @@ def test_only_points_at_the_edge_of_a_cell_send_lists_of_neighbours(spark, monke
     assert sum(listed) < len(rows) / 4
 
 
-def test_points_at_an_edge_share_the_rows_that_they_find(spark, monkeypatch):
-    apply_in_arrow, searches = GroupedData.applyInArrow, []
+@pytest.fixture
+def searches(monkeypatch):
+    """The output of each pass of the search."""
+    apply_in_arrow, outputs = GroupedData.applyInArrow, []
 
     def recording(groups, function, schema):
-        searches.append(apply_in_arrow(groups, function, schema))
-        return searches[-1]
+        outputs.append(apply_in_arrow(groups, function, schema))
+        return outputs[-1]
 
     monkeypatch.setattr(GroupedData, "applyInArrow", recording)
+    return outputs
+
+
+def test_the_search_moves_no_text(spark, searches, capsys):
+    rows = [(key, float(key), 0.0, key % 2) for key in range(40)]
+    assert_rows(found(spark, rows, 3), by_all_pairs(rows, 3))
+    for df in searches:
+        df.explain("formatted")
+    plans = capsys.readouterr().out
+    assert "point:array<double>" in plans and ":string" not in plans
+
+
+def test_points_at_an_edge_share_the_rows_that_they_find(spark, searches):
     places = np.random.default_rng(1).random((4000, 2)).tolist()
     rows = [(key, x, y, key % 3 % 2) for key, (x, y) in enumerate(places)]
     assert_rows(found(spark, rows, 40), by_all_pairs(rows, 40))
