@@ -47,6 +47,11 @@ class BucketedTable:
         """The names of the stored columns."""
         return StructType.fromJson(self._layout()["schema"]).names
 
+    def read(self) -> DataFrame:
+        """All rows of this version."""
+        layout = self._layout()
+        return self._read([str(n) for n in range(layout["buckets"])], layout)
+
     def buckets_of(self, keys: DataFrame) -> DataFrame:
         """All rows of the buckets in which the keys of another table fall."""
         layout = self._layout()

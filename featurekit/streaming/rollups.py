@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,28 +48,42 @@ def start_bureau_rollup(
 
     The stream maintains the statistics per credit. A mean of means cannot be updated from new
     months alone, so each batch then recomputes the applicants who own a changed credit, from the
-    stored statistics of all their credits. No month is read twice. The first run stores ``bureau``
-    in buckets, one per state partition, and a batch reads only those that its keys fall in.
+    stored statistics of all their credits. No month is read twice. The first batch reads ``bureau``
+    once, both for its own rollup and to store it in buckets, one per state partition. A later batch
+    reads only the buckets that its keys fall in.
     """
     spark, per_credit = months.sparkSession, credit_month_features(months)
-
-    def stored(name: str, rows: DataFrame, key: str) -> BucketedTable:
-        return BucketedTable.create(rows, f"{folder}/{name}", key, options.state_partitions)
-
-    owners = stored("owners", bureau.select(CREDIT_ID, APPLICANT_ID).distinct(), CREDIT_ID)
-    reports = stored("bureau", feature_inputs(BUREAU, bureau), APPLICANT_ID)
-    credits = stored("credits", spark.createDataFrame([], per_credit.schema).limit(0), CREDIT_ID)
+    inputs = feature_inputs(BUREAU, bureau)
+    owners = BucketedTable(bureau.sparkSession, f"{folder}/owners", CREDIT_ID)
+    reports = BucketedTable(bureau.sparkSession, f"{folder}/bureau", APPLICANT_ID)
+    credits = BucketedTable(spark, f"{folder}/credits", CREDIT_ID)
+
+    def store(table: BucketedTable, rows: DataFrame) -> None:
+        BucketedTable.create(rows, table.folder, table.key, options.state_partitions)
+
+    def roll_up(owned: DataFrame, statistics: DataFrame, batch_id: int) -> None:
+        rows = lookup_join(owned, statistics, CREDIT_ID, "inner", find_hot_keys(owned, CREDIT_ID))
+        features.upsert(bureau_features(rows), f"batch-{batch_id}")
+
+    def write_first(changed: DataFrame) -> None:
+        """No other credit has months yet, so there are no owners or statistics to look up."""
+        source = reports.read() if reports.is_stored() else inputs
+        with _cached(source, StorageLevel.DISK_ONLY):
+            store(reports, source)
+            store(owners, source.select(CREDIT_ID, APPLICANT_ID).distinct())
+            roll_up(source.dropna(subset=APPLICANT_ID), changed, 0)
 
     def write(changed: DataFrame, batch_id: int) -> None:
         with _cached(changed):
             current = credits.at_version(batch_id).upsert(changed)
+            if batch_id == 0:
+                write_first(changed)
+                return
             with _cached(owners.matching(changed).select(APPLICANT_ID).distinct()) as applicants:
                 with _cached(reports.matching(applicants)) as owned:
-                    statistics = current.matching(owned.select(CREDIT_ID).distinct())
-                    hot_credits = find_hot_keys(owned, CREDIT_ID)
-                    rows = lookup_join(owned, statistics, CREDIT_ID, "inner", hot_credits)
-                    features.upsert(bureau_features(rows), f"batch-{batch_id}")
+                    roll_up(owned, current.matching(owned.select(CREDIT_ID).distinct()), batch_id)
 
+    store(credits, spark.createDataFrame([], per_credit.schema).limit(0))
     features = stored_features(spark, folder)
     return [start(per_credit, write, f"{folder}/checkpoint", options)]
 
@@ -84,8 +99,10 @@ def start_card_profile(
 
 
 @contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
+def _cached(
+    df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     try:
-        yield df.persist()
+        yield df.persist(level)
     finally:
         df.unpersist()

@@ -7,13 +7,14 @@ import time
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from featurekit.cli import main
 from featurekit.models.boosting import Boosting
 from featurekit.operators.profile import gaps_by_group
 from featurekit.plans import deliveries_sql, history_sql
 from featurekit.plans.cleaning import impute_test_from_train
-from featurekit.plans.history import rollup_pos_cash
+from featurekit.plans.history import bureau_features, credits_with_months, rollup_pos_cash
 from featurekit.plans.ratios import with_ratios
 from featurekit.plans.tables import (
     BUREAU,
@@ -108,6 +109,59 @@ def test_a_batch_with_one_credit_reads_only_its_own_buckets(spark, job_dir, tmp_
     assert means == dict.fromkeys(range(40), -1) | {3: -3}
 
 
+@pytest.fixture
+def deliver_months(spark, job_dir, tmp_path):
+    def deliver(bureau, *batches):
+        """Run the bureau rollup over these further lists of credit and month, a batch each."""
+        (inbox := tmp_path / "inbox").mkdir(exist_ok=True)
+        for at, months in enumerate(batches, start=len(os.listdir(inbox))):
+            rows = [{"sk_id_bureau": credit, "months_balance": month} for credit, month in months]
+            write_rows(inbox / f"{at}.parquet", BUREAU_MONTHS, rows)
+        stream = read_inbox(spark, str(inbox), COLUMN_TYPES[BUREAU_MONTHS], 1)
+        wait_for(rollups.start_bureau_rollup(stream, bureau, job_dir, RunOptions(None, 2)))
+
+    return deliver
+
+
+def test_the_bureau_is_read_once_and_then_freed(spark, job_dir, tmp_path, deliver_months):
+    reads, cached = spark.sparkContext.accumulator(0), spark.sparkContext._jsc.getPersistentRDDs
+    counted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    credits = [{"sk_id_bureau": credit, "sk_id_curr": credit // 2} for credit in range(20)]
+    bureau = load_table(spark, write_tables(tmp_path, {BUREAU: credits}), BUREAU)
+    cached_before = set(cached())
+    deliver_months(bureau.where(counted()), [(credit, -1) for credit in range(10)])
+    assert rollups.stored_features(spark, job_dir).read().count() == 5
+    assert reads.value == len(credits)
+    assert set(cached()) <= cached_before
+
+
+def test_a_late_and_repeated_first_batch_with_null_shared_and_unknown_credits(
+    spark, job_dir, tmp_path, deliver_months
+):
+    def assert_as_at_once():
+        months = spark.read.parquet(f"{tmp_path}/inbox")
+        at_once = bureau_features(credits_with_months(bureau, months))
+        assert_rows(rollups.stored_features(spark, job_dir).read(), at_once.collect())
+
+    pairs = [(1, 10), (1, 10), (1, 11), (2, 10), (3, 12), (4, 13), (None, 10), (None, 14)]
+    credits = [
+        {"sk_id_bureau": credit, "sk_id_curr": applicant, "days_credit": -at}
+        for at, (credit, applicant) in enumerate(pairs)
+    ]
+    ownerless = [{"sk_id_bureau": 1}, {"sk_id_bureau": 5}]
+    reported = load_table(spark, write_tables(tmp_path, {BUREAU: credits + ownerless}), BUREAU)
+    bureau = reported.dropna(subset="sk_id_curr")
+    deliver_months(reported)
+    deliver_months(reported, [(1, -1), (1, -1), (1, -4), (3, None), (5, -1), (9, -1), (None, -2)])
+    assert_as_at_once()
+    # A stop in the first batch, after the bureau is stored but before its owners are.
+    for lost in ("checkpoint/commits/*0*", "owners/0/_SUCCESS", "features/*/_SUCCESS"):
+        for path in [*tmp_path.glob(f"job/{lost}")]:
+            path.unlink()
+    deliver_months(reported, [(2, -7), (None, -3)])
+    assert_as_at_once()
+
+
 def test_a_profile_and_ratios_worked_by_hand(spark, job_dir, tmp_path):
     def arriving(table, rows):
         write_tables(tmp_path / "inbox", {table: rows})
